@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termcast.domain import COHORT, STUDENT
-from termcast.functions.credits import credits_at, has_outcome
+from termcast.functions.credits import credits_at, has_outcome, term_rate
 from termcast.functions.metrics import accuracy, rmse
 from termcast.functions.notes import feature_name, largest_contributions
 from termcast.functions.numbers import clip, settled
@@ -57,6 +57,22 @@ def error_by_segment(scored: DataFrame, segments: Mapping[str, str] = SEGMENTS)
     )
 
 
+def calibration(forecasts: DataFrame, step_pct: int = 5) -> DataFrame:
+    """Forecast against outcome in bands of the forecast rate, each from `from_pct` up to the next; 1 is in the last."""
+    band = F.least(F.floor(settled(F.col("pred_pass_rate") * 100 / step_pct)), F.lit(99 // step_pct))
+    return (
+        forecasts.where(has_outcome())
+        .groupBy((band * step_pct).cast("int").alias("from_pct"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("pred_pass_rate").alias("mean_forecast"),
+            F.avg(term_rate()).alias("mean_actual"),
+            F.sum("pred_tc_hoanthanh").alias("credits_forecast"),
+            F.sum("tc_hoanthanh").alias("credits_completed"),
+        )
+    )
+
+
 def sweep_blend_weights(scored: DataFrame, percents: Sequence[int] = range(0, 101, 10)) -> DataFrame:
     """The RMSE in credits of mixing `raw_rate`, at each weight, with the baseline `prev_rate`.
 

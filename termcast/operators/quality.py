@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termcast.domain import COHORT, PANEL_KEY, STUDENT, TERM
 from termcast.functions.numbers import holds, or_else
-from termcast.functions.terms import start_year
+from termcast.functions.terms import start_year, term_key
 from termcast.operators.history import AFTER_TERM
 from termcast.operators.panel import has_student, with_term
 from termcast.operators.quantiles import quantiles, value_counts
@@ -15,6 +15,7 @@ from termcast.operators.skew import attach
 from termcast.sources.scratch import checkpoint, materialize
 
 HIGHEST_GRADE = 4
+MAX_LOAD = 40
 OUTLIER_REACH = 1.5
 MIN_TERMS_FOR_QUARTILES = 4
 
@@ -60,6 +61,34 @@ def unusual_loads(panel: DataFrame) -> DataFrame:
     return flagged_rows(attach(loads, checkpoint(of_term), [TERM]), (*PANEL_KEY, "tc_dangky"), rules)
 
 
+def check_columns(rows: DataFrame, usable: Mapping[str, Column]) -> DataFrame:
+    """One row per expected column: is it `present`, and how many values are missing or fail its `usable` test."""
+
+    def report(name: str) -> Column:
+        present = name in rows.columns
+        filled = holds(F.col(name).cast("string") != "") if present else F.lit(False)
+        unusable = filled & ~holds(usable[name]) if present else F.lit(False)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(present).alias("present"),
+            F.count("*").alias("n_rows"),
+            F.count_if(~filled).alias("n_missing"),
+            F.count_if(unusable).alias("n_unusable"),
+        )
+
+    return rows.agg(F.array(*map(report, usable)).alias("reports")).select(F.inline("reports"))
+
+
+def check_requests(requests: DataFrame, max_load: int = MAX_LOAD) -> DataFrame:
+    """Count padded ids, invalid term labels and credits that aren't a number from 1 to `max_load`."""
+    usable = {
+        STUDENT: F.col(STUDENT) == F.trim(STUDENT),
+        "hoc_ky": term_key().isNotNull(),
+        "tc_dangky": F.col("tc_dangky").try_cast("double").between(1, max_load),
+    }
+    return check_columns(requests, usable)
+
+
 def _tagged_union(**sides: DataFrame) -> DataFrame:
     """All frames in one, with each row's keyword in `side`. One aggregation of it replaces outer joins."""
     union, *others = (frame.withColumn("side", F.lit(side)) for side, frame in sides.items())

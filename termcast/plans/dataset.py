@@ -12,8 +12,8 @@ from termcast.operators.features import build_features
 from termcast.operators.incremental import stored_panel
 from termcast.operators.panel import build_panel, build_students, choose_term, known_terms, valid_postings
 from termcast.operators.requests import with_fresh_features, with_snapshot_features
-from termcast.sources.schemas import ADMISSION, MODEL_NODES, RECORDS, REQUESTS, UPLOADS, require_columns
-from termcast.sources.tables import Inputs, read_table
+from termcast.sources.schemas import ADMISSION, MODEL_NODES, RECORDS, REQUESTS, UPLOADS, Table, require_columns
+from termcast.sources.tables import Inputs, read_table, stream_table
 
 # A folder that holds the input tables, or a fuller description of where they are.
 Source = str | Inputs
@@ -46,6 +46,9 @@ class Dataset:
     def nodes(self) -> DataFrame:
         return read_table(self.spark, self.inputs, MODEL_NODES)
 
+    def stream(self, table: Table) -> DataFrame:
+        return stream_table(self.spark, self.inputs, table)
+
     @property
     def deliveries(self) -> dict[str, DataFrame]:
         """The three raw tables that the registrar delivers, by name."""

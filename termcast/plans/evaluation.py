@@ -11,6 +11,7 @@ from termcast.functions.terms import term_label
 from termcast.models.scoring import with_raw_rate, with_scores
 from termcast.operators import evaluation
 from termcast.operators.baselines import backtest_naive
+from termcast.operators.forecasts import with_forecast
 from termcast.operators.history import previous_term
 from termcast.operators.panel import labelled
 from termcast.plans.dataset import Dataset, Source
@@ -55,6 +56,14 @@ def error_by_segment(
     return evaluation.error_by_segment(with_raw_rate(data.features_in(valid_term), data.model(model)))
 
 
+def forecast_calibration(
+    spark: SparkSession, source: Source, model: str = LIVE_MODEL, valid_term: str = HOLDOUT_TERM, step_pct: int = 5
+) -> DataFrame:
+    """Forecast against actual completion on the holdout, by band of the forecast: can its level be trusted?"""
+    data = Dataset(spark, source)
+    return evaluation.calibration(with_forecast(data.features_in(valid_term), data.model(model)), step_pct)
+
+
 def naive_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """The errors of the three model-free baselines in every past term: the bar that a model must beat."""
     errors = backtest_naive(Dataset(spark, source).panel)

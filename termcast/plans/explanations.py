@@ -81,6 +81,14 @@ def global_importance(
     return ranked.select("feature", "n_splits", "gain_share", "mean_abs", "gain_rank", "attribution_rank", "in_top10")
 
 
+def attribution_summary(
+    spark: SparkSession, source: Source, model: str = LIVE_MODEL, valid_term: str = HOLDOUT_TERM
+) -> DataFrame:
+    """Which way, and how far, each feature moves forecasts on the holdout; importance alone shows no direction."""
+    data = Dataset(spark, source)
+    return explanations.attribution_directions(with_attributions(data.features_in(valid_term), data.model(model)))
+
+
 def approx_global_importance(
     spark: SparkSession, source: Source, model: str = LIVE_MODEL, seed: int = SEED
 ) -> DataFrame:

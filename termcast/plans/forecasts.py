@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termcast.domain import LIVE_MODEL, NEXT_TERM, SNAPSHOT_TERM, STUDENT
+from termcast.domain import FEATURES, LIVE_MODEL, NEXT_TERM, PANEL_KEY, SNAPSHOT_TERM, STUDENT
 from termcast.operators.baselines import PeerRates, with_naive_forecasts
 from termcast.operators.features import build_features
 from termcast.operators.forecasts import blend_with_last_term, route_by_history, with_forecast
 from termcast.operators.history import AFTER_TERM, completion_record
+from termcast.operators.legacy_history import with_legacy_credit_history
 from termcast.operators.requests import with_fresh_features, with_history, with_snapshot_features
 from termcast.plans.dataset import Dataset, Source
 from termcast.sources.output import Output
 from termcast.sources.scratch import materialize
 
+_FORECAST_COLUMNS = ("request_id", STUDENT, "raw_rate", "pred_pass_rate", "pred_tc_hoanthanh")
+
 
 def credit_forecast(
     spark: SparkSession,
@@ -24,8 +27,17 @@ def credit_forecast(
     """Forecast each request's pass rate and credits from the snapshot term, and write `submission.csv`."""
     data = Dataset(spark, source)
     forecasts = with_forecast(data.snapshot_requests(snapshot_term), data.model(model))
-    kept = forecasts.select("request_id", STUDENT, "raw_rate", "pred_pass_rate", "pred_tc_hoanthanh")
-    return Output(spark, output, "credit_forecast").submission(kept)
+    return Output(spark, output, "credit_forecast").submission(forecasts.select(*_FORECAST_COLUMNS))
+
+
+def credit_forecast_compat(
+    spark: SparkSession, source: Source, model: str = LIVE_MODEL, snapshot_term: str = SNAPSHOT_TERM
+) -> DataFrame:
+    """The snapshot forecast from the credit history of older reports, to reconcile their forecasts with today's."""
+    data = Dataset(spark, source)
+    features = with_legacy_credit_history(materialize(data.features.select(*PANEL_KEY, *FEATURES, "tc_hoanthanh")))
+    rows = with_snapshot_features(data.requests, features, data.term(snapshot_term))
+    return with_forecast(rows, data.model(model)).select(*_FORECAST_COLUMNS)
 
 
 def asof_forecast(

@@ -68,6 +68,11 @@ def key_integrity(spark: SparkSession, source: Source) -> DataFrame:
     return quality.key_problems(data.records, data.admission, data.requests)
 
 
+def request_validation(spark: SparkSession, source: Source, max_load: int = quality.MAX_LOAD) -> DataFrame:
+    """Count the missing and unusable values in the requests, which forecasts would pass over in silence."""
+    return quality.check_requests(Dataset(spark, source).requests, max_load).drop("present")
+
+
 def snapshot_coverage(spark: SparkSession, source: Source, snapshot_term: str = SNAPSHOT_TERM) -> DataFrame:
     """How many requests the snapshot term serves, and why the others would be scored from zeros."""
     data = Dataset(spark, source)

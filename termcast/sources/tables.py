@@ -20,13 +20,15 @@ class Inputs:
     A table is `<folder>/<name>.parquet` or `<folder>/<name>.csv`, each a file or a folder of files,
     unless `paths` names another place for it. `feature_store` names a stored feature table to use
     instead of computing the features again. `multiline_csv=False` promises that no CSV value holds
-    a line break, which lets Spark split a large file among tasks.
+    a line break, which lets Spark split a large file among tasks. `files_per_batch` limits the size
+    of a batch when a table is read as a stream.
     """
 
     folder: str
     paths: Mapping[str, str] = field(default_factory=dict)
     feature_store: str | None = None
     multiline_csv: bool = True
+    files_per_batch: int = 1000
 
     def locate(self, spark: SparkSession, table: Table) -> str:
         if table.name in self.paths:
@@ -58,6 +60,12 @@ def read_table(spark: SparkSession, inputs: Inputs, table: Table) -> DataFrame:
         raise OSError(f"Unreadable input file: {path}") from error
 
 
+def stream_table(spark: SparkSession, inputs: Inputs, table: Table) -> DataFrame:
+    """The Parquet files that arrive in the table's folder, as a stream with the declared schema."""
+    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", inputs.files_per_batch)
+    return reader.parquet(inputs.locate(spark, table))
+
+
 def _conform(frame: DataFrame, table: Table, path: str) -> DataFrame:
     """Cast to the declared types. An absent row id follows the order in the file; the rest are null."""
     require_columns(frame, table.required, path)

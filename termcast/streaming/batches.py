@@ -1,17 +1,10 @@
-"""Reading a landing folder as a stream, and handling a stream batch by batch."""
+"""Handling a stream batch by batch, with outputs that are safe to write twice."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from termcast.sources.schemas import Table
-
-
-def read_landing(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in a folder, with the table's declared schema."""
-    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
 
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every: str | None

@@ -49,20 +49,18 @@ def keep_watchlist(
     """Keep the students whose standing request is of high risk in `watchlist_table`.
 
     The standing request is a student's latest. It is a streaming aggregate, so an older request that
-    arrives late loses to it, and each batch scores only the students that it mentions.
+    arrives late loses to it, and each batch scores only the students that it mentions. Their standing
+    requests are logged in `revisions`.
     """
     panel, students = materialize(panel.select(*PANEL_KEY, *RESULTS)), materialize(students)
     latest = F.max(F.struct("requested_at", "request_id", "hoc_ky", "tc_dangky"))
     standing = requests.where(has_student()).groupBy(STUDENT).agg(latest.alias("request")).select(STUDENT, "request.*")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            their_panel, their_admission = (table.join(batch, STUDENT, "left_semi") for table in (panel, students))
-            forecasts = with_forecast(with_fresh_features(batch, their_panel, their_admission, next_term), model)
-            entries = forecasts.select(STUDENT, "request_id", "tc_dangky", "pred_pass_rate")
-            watchlist_table(batch.sparkSession, folder).upsert(entries, remove=~is_high_risk())
-        finally:
-            batch.unpersist()
+        revised = append_batch(batch, f"{folder}/revisions", batch_id)
+        their_panel, their_admission = (table.join(revised, STUDENT, "left_semi") for table in (panel, students))
+        forecasts = with_forecast(with_fresh_features(revised, their_panel, their_admission, next_term), model)
+        entries = forecasts.select(STUDENT, "request_id", "tc_dangky", "pred_pass_rate")
+        watchlist_table(batch.sparkSession, folder).upsert(entries, remove=~is_high_risk())
 
     return for_each_batch(standing, revise, folder, every)
