@@ -6,6 +6,7 @@ from typing import Self
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 
 @dataclass(frozen=True, eq=False)
@@ -28,11 +29,12 @@ class TreeEnsemble:
     n_damaged: int
 
     @classmethod
-    def from_nodes(cls, nodes: pd.DataFrame, features: Sequence[str]) -> Self:
+    def from_nodes(cls, table: pa.Table, features: Sequence[str]) -> Self:
         """Build from one model's rows of a node table.
 
         A damaged node, which is neither a whole split nor a leaf with a value, becomes a leaf worth 0.
         """
+        nodes = table.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
         nodes = nodes.sort_values(["tree_no", "node_depth", "node_id"], ignore_index=True)
         feature = pd.Index([name.upper() for name in features]).get_indexer(nodes.feature)
         unknown = nodes.feature[(feature < 0) & nodes.feature.notna()].unique()

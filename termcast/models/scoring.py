@@ -9,8 +9,6 @@ import logging
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +29,7 @@ def load_ensemble(nodes: DataFrame, features: Sequence[str] = FEATURES, max_node
     table = nodes.drop("model_name", "gain").limit(max_nodes + 1).toArrow()
     if not 0 < table.num_rows <= max_nodes:
         raise ValueError(f"A model must have from 1 to {max_nodes} nodes")
-    model = TreeEnsemble.from_nodes(table.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get), features)
+    model = TreeEnsemble.from_nodes(table, features)
     if model.n_damaged:
         log.warning("%d nodes of the model are incomplete and count as leaves worth 0", model.n_damaged)
     return model

@@ -8,7 +8,8 @@ WITH cells AS (
            CASE WHEN cell.kind IN ('INTEGER', 'DOUBLE') THEN content::DOUBLE END AS number
     FROM cells
 )
-SELECT column_name, count(*) AS n_rows, count(*) - count(content) AS n_missing, count(DISTINCT content) AS n_distinct,
+SELECT column_name, count(*) AS n_rows, count(*) - count(content) AS n_missing,
+       count(DISTINCT number) + count(DISTINCT content) FILTER (number IS NULL) AS n_distinct,
        min(number) AS min_value, max(number) AS max_value, avg(number) AS mean_value
 FROM cleaned
 GROUP BY column_name

@@ -8,7 +8,11 @@ from pyspark.sql import SparkSession
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if file_system.getUri().getScheme() == "file":
+        # Hadoop's local checksum files would make a settings file unreadable once it is edited by hand.
+        file_system = file_system.getRawFileSystem()
+    return file_system, location
 
 
 def exists(spark: SparkSession, path: str) -> bool:

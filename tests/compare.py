@@ -1,11 +1,15 @@
-"""Comparing Spark results with plain SQL that DuckDB runs over the same files."""
+"""Comparing Spark results with expected rows, and with plain SQL that DuckDB runs over the same files."""
 
+import csv
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pytest
 
+from termcast.plans.plain_sql import statement
 from termcast.sources.schemas import ADMISSION, MODEL_NODES, RECORDS, REQUESTS, UPLOADS
 
 
@@ -18,6 +22,23 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sql_frame(name: str, folder: str) -> pd.DataFrame:
+    return run_sql(statement(name), folder).to_pandas()
+
+
+def read_export(folder: Path) -> list[dict]:
+    """The records of a folder of headed CSV files in name order, as Python's own reader sees them."""
+    rows = []
+    for file in sorted(folder.glob("part-*")):
+        with file.open(encoding="utf-8", newline="") as text:
+            rows += csv.DictReader(text)
+    return rows
+
+
+def rmse(actual, predicted) -> float:
+    return float(np.sqrt(np.mean((actual - predicted) ** 2)))
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Same names, types and rows in any order. Columns other than doubles must tell different rows apart."""
     assert [(field.name, _kind(field.type)) for field in actual.schema] == [
@@ -46,3 +67,13 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
 
 def _kind(kind: pa.DataType) -> str:
     return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
+
+
+def rows_of(frame, *columns: str) -> list[tuple]:
+    """The frame's rows, or just the given columns, as tuples in a fixed order."""
+    chosen = frame.select(*columns) if columns else frame
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def approx_rows(rows: list[tuple], tolerance: float = 1e-6) -> list:
+    return [pytest.approx(row, abs=tolerance) for row in rows]
