@@ -1,7 +1,8 @@
-"""The two ways in which NumPy code meets a DataFrame: a value per row, or a sum over all rows.
+"""The two ways in which NumPy code meets a DataFrame: values per row, or a sum over all rows.
 
-Both hand it one Arrow batch at a time, as an array with a row per column, so memory use doesn't
-grow with the size of a partition. The columns must be doubles without nulls.
+Both hand it one Arrow batch at a time, so memory use doesn't grow with the size of a partition. A batch
+is an array of doubles with one row per input column, or per element of an array column of fixed length.
+Inputs must not hold nulls.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -10,38 +11,36 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-BatchFunction = Callable[[np.ndarray], np.ndarray]
 
+def with_computed(
+    rows: DataFrame, inputs: Sequence[Column], function: Callable[[np.ndarray], Sequence[np.ndarray]], ddl: str
+) -> DataFrame:
+    """Add the columns of `ddl`. The function returns an array for each, laid out like its batch."""
+    schema = StructType.fromDDL(ddl)
 
-def _stacked(columns: Iterable[pa.Array]) -> np.ndarray:
-    return np.stack([column.to_numpy() for column in columns])
-
-
-def number_per_row(function: BatchFunction, inputs: Sequence[Column]) -> Column:
-    """A double column from a function that returns one number per row of its batch."""
-
-    @F.arrow_udf("double")
-    def numbers(*columns: pa.Array) -> pa.Array:
-        return pa.array(function(_stacked(columns)))
+    @F.arrow_udf(schema)
+    def computed(*columns: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([_as_column(result) for result in function(_stacked(columns))], schema.names)
 
     # The mark keeps the optimizer from copying the call into filters, where it would run again.
-    return numbers.asNondeterministic()(*inputs)
+    packed = rows.withColumn("_computed", computed.asNondeterministic()(*inputs))
+    return packed.withColumns({name: F.col("_computed")[name] for name in schema.names}).drop("_computed")
 
 
-def array_per_row(function: BatchFunction, inputs: Sequence[Column]) -> Column:
-    """An array<double> column from a function that returns one column per row of its batch."""
+def once_per_distinct_row(function: Callable[[np.ndarray], Sequence[np.ndarray]]) -> Callable:
+    """Wrap a costly function for `with_computed`, so that equal rows of a batch share one computation."""
 
-    @F.arrow_udf("array<double>")
-    def arrays(*columns: pa.Array) -> pa.Array:
-        result = function(_stacked(columns))
-        width, n_rows = result.shape
-        return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, result.T.ravel())
+    def wrapped(columns: np.ndarray) -> list[np.ndarray]:
+        as_bytes = np.ascontiguousarray(columns.T).view(f"V{columns.itemsize * len(columns)}").ravel()
+        _, first, place = np.unique(as_bytes, return_index=True, return_inverse=True)
+        return [result.take(place, axis=-1) for result in function(columns.take(first, axis=1))]
 
-    return arrays.asNondeterministic()(*inputs)
+    return wrapped
 
 
-def summed(rows: DataFrame, function: BatchFunction) -> DataFrame:
+def summed(rows: DataFrame, function: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """Add up the vectors that the function returns for all batches, as rows of `position` and `total`."""
 
     def partition_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,6 +53,21 @@ def summed(rows: DataFrame, function: BatchFunction) -> DataFrame:
     return parts.groupBy("position").agg(F.sum("part").alias("total"))
 
 
-def collect_sum(rows: DataFrame, function: BatchFunction) -> np.ndarray:
+def collect_sum(rows: DataFrame, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The vector of `summed`. Only that one vector is collected, however many partitions there are."""
     return np.array([total for _, total in sorted(summed(rows, function).collect())])
+
+
+def _stacked(columns: Iterable[pa.Array]) -> np.ndarray:
+    parts = [
+        column.flatten().to_numpy().reshape(len(column), -1).T if pa.types.is_list(column.type) else column.to_numpy()
+        for column in columns
+    ]
+    return np.ascontiguousarray(np.vstack(parts), dtype=float)
+
+
+def _as_column(result: np.ndarray) -> pa.Array:
+    if result.ndim == 1:
+        return pa.array(result)
+    length, n_rows = result.shape
+    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * length, result.T.ravel())

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -28,40 +27,6 @@ class TreeEnsemble:
     cover: np.ndarray
     n_damaged: int
 
-    @classmethod
-    def from_nodes(cls, table: pa.Table, features: Sequence[str]) -> Self:
-        """Build from one model's rows of a node table.
-
-        A damaged node, which is neither a whole split nor a leaf with a value, becomes a leaf worth 0.
-        """
-        nodes = table.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
-        nodes = nodes.sort_values(["tree_no", "node_depth", "node_id"], ignore_index=True)
-        feature = pd.Index([name.upper() for name in features]).get_indexer(nodes.feature)
-        unknown = nodes.feature[(feature < 0) & nodes.feature.notna()].unique()
-        if len(unknown):
-            raise ValueError(f"The model splits on unknown features: {', '.join(unknown)}")
-
-        places = pd.MultiIndex.from_frame(nodes[["tree_no", "node_id"]])
-        left, right = (
-            places.get_indexer(pd.MultiIndex.from_frame(nodes[["tree_no", side]])) for side in ("left_id", "right_id")
-        )
-        is_split = (feature >= 0) & (left >= 0) & (right >= 0) & nodes.threshold.notna().to_numpy()
-        own = np.arange(len(nodes))
-        tree_numbers, roots = np.unique(nodes.tree_no.to_numpy(), return_index=True)
-        return cls(
-            features=tuple(features),
-            tree_numbers=tree_numbers,
-            roots=roots,
-            depths=np.maximum.reduceat(nodes.node_depth.to_numpy(), roots),
-            split_feature=np.where(is_split, feature, 0),
-            threshold=nodes.threshold.fillna(0.0).to_numpy(),
-            left=np.where(is_split, left, own),
-            right=np.where(is_split, right, own),
-            value=(nodes.tree_weight * nodes.leaf_value).fillna(0.0).to_numpy(),
-            cover=nodes.cover.to_numpy(dtype=float),
-            n_damaged=int((~is_split & nodes.leaf_value.isna()).sum()),
-        )
-
     def is_leaf(self, node: int) -> bool:
         return self.left[node] == node
 
@@ -76,11 +41,50 @@ class TreeEnsemble:
         feature_start = self.split_feature * n_rows
         children = np.column_stack([self.right, self.left]).ravel()
         for root, depth in zip(self.roots, self.depths):
-            node = np.full(n_rows, root)
-            for _ in range(depth):
-                goes_left = values[feature_start[node] + rows] <= self.threshold[node]
-                node = children[2 * node + goes_left]
-            yield self.value[node]
+            node = pick(children, 2 * root + (columns[self.split_feature[root]] <= self.threshold[root]))
+            for _ in range(depth - 1):
+                goes_left = pick(values, pick(feature_start, node) + rows) <= pick(self.threshold, node)
+                node = pick(children, node + node + goes_left)
+            yield pick(self.value, node)
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
         return sum(self.tree_outputs(columns))
+
+
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`values[places]` for places known to be in range; without the range check it takes half the time."""
+    return values.take(places, mode="clip")
+
+
+def build_ensemble(table: pa.Table, features: Sequence[str]) -> TreeEnsemble:
+    """The ensemble of one model's rows of a node table.
+
+    A damaged node, which is neither a whole split nor a leaf with a value, becomes a leaf worth 0.
+    """
+    nodes = table.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
+    nodes = nodes.sort_values(["tree_no", "node_depth", "node_id"], ignore_index=True)
+    feature = pd.Index([name.upper() for name in features]).get_indexer(nodes.feature)
+    unknown = nodes.feature[(feature < 0) & nodes.feature.notna()].unique()
+    if len(unknown):
+        raise ValueError(f"The model splits on unknown features: {', '.join(unknown)}")
+
+    def ids(column: str) -> pd.MultiIndex:
+        return pd.MultiIndex.from_frame(nodes[["tree_no", column]])
+
+    left, right = (ids("node_id").get_indexer(ids(side)) for side in ("left_id", "right_id"))
+    is_split = (feature >= 0) & (left >= 0) & (right >= 0) & nodes.threshold.notna().to_numpy()
+    own = np.arange(len(nodes))
+    tree_numbers, roots = np.unique(nodes.tree_no.to_numpy(), return_index=True)
+    return TreeEnsemble(
+        features=tuple(features),
+        tree_numbers=tree_numbers,
+        roots=roots,
+        depths=np.maximum.reduceat(nodes.node_depth.to_numpy(), roots),
+        split_feature=np.where(is_split, feature, 0),
+        threshold=nodes.threshold.fillna(0.0).to_numpy(),
+        left=np.where(is_split, left, own),
+        right=np.where(is_split, right, own),
+        value=(nodes.tree_weight * nodes.leaf_value).fillna(0.0).to_numpy(),
+        cover=nodes.cover.to_numpy(dtype=float),
+        n_damaged=int((~is_split & nodes.leaf_value.isna()).sum()),
+    )

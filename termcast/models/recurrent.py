@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from termcast.domain import COHORT, METHOD_CODES, SEED
 from termcast.functions.credits import real_load
-from termcast.models.batches import collect_sum, number_per_row
+from termcast.functions.numbers import or_else
+from termcast.models.batches import collect_sum, with_computed
 from termcast.operators.sequences import SEQUENCE_LENGTH
 
 # The usual value and spread of each input. Scaled inputs are clipped, so mistyped values can't swamp the rest.
@@ -26,24 +27,27 @@ _CONTEXT_SCALES = {"tc_dangky": (17, 5), COHORT: (2020, 3), "diem_trungtuyen": (
 _CONTEXT_SIZE = len(_CONTEXT_SCALES) + len(METHOD_CODES)
 _ROWS_PER_STEP = 256
 
+EPOCHS = 6
+
 
 def _inputs() -> list[Column]:
-    """The registered credits, the context, and per step of the sequence its values and its mask."""
+    """The registered credits, the context with usual values for missing ones, the sequences and their mask."""
+    numbers = [or_else(name, usual) for name, (usual, _) in _CONTEXT_SCALES.items()]
+    methods = [F.col("ptxt").eqNullSafe(code).cast("int") for code in METHOD_CODES]
+    return [real_load(), *numbers, *methods, *map(F.col, _STEP_SCALES), F.col("mask")]
 
-    def scaled(value: str, centre: float, spread: float) -> str:
-        return f"least(greatest(coalesce((double({value}) - {centre}) / {spread}, 0D), -4D), 4D)"
 
-    values = [scaled(name, *scale) for name, scale in _CONTEXT_SCALES.items()]
-    values += [f"double(ptxt <=> '{code}')" for code in METHOD_CODES]
-    for step in range(SEQUENCE_LENGTH):
-        values += [scaled(f"{name}[{step}]", *scale) for name, scale in _STEP_SCALES.items()]
-        values.append(f"double(mask[{step}])")
-    return [real_load().cast("double"), *map(F.expr, values)]
+def _scaled(columns: np.ndarray) -> np.ndarray:
+    """A batch of `_inputs` as the network takes it: only the credits in the first row keep their unit."""
+    scales = [*_CONTEXT_SCALES.values(), *[(0, 1)] * len(METHOD_CODES)]
+    scales += [scale for scale in (*_STEP_SCALES.values(), (0, 1)) for _ in range(SEQUENCE_LENGTH)]
+    usual, spread = np.array(scales).T[:, :, None]
+    return np.vstack([columns[0], ((columns[1:] - usual) / spread).clip(-4, 4)])
 
 
 @dataclass(frozen=True, eq=False)
 class RecurrentNet:
-    """All weights in one vector. Methods take the columns of `_inputs`, one array row each."""
+    """All weights in one vector. Methods take a batch from `_scaled`."""
 
     hidden: int
     weights: np.ndarray
@@ -59,16 +63,17 @@ class RecurrentNet:
         layers = [draw.normal(0, 0.5 / np.sqrt(shape[1]), shape) for shape in cls._shapes(hidden)]
         return cls(hidden, _flattened(layers))
 
-    def _layers(self) -> list[np.ndarray]:
+    def _layers(self, precision: np.dtype) -> list[np.ndarray]:
         shapes = self._shapes(self.hidden)
-        parts = np.split(self.weights, np.cumsum([rows * columns for rows, columns in shapes])[:-1])
+        parts = np.split(self.weights.astype(precision), np.cumsum([rows * columns for rows, columns in shapes])[:-1])
         return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
     def _forward(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
-        cell, middle, output = self._layers()
-        n_rows = columns.shape[1]
-        state, bias, trace = np.zeros((self.hidden, n_rows)), np.ones(n_rows), []
-        for step in np.split(columns[1 + _CONTEXT_SIZE :], SEQUENCE_LENGTH):
+        cell, middle, output = self._layers(columns.dtype)
+        bias = np.ones_like(columns[0])
+        state, trace = np.zeros((self.hidden, len(bias)), columns.dtype), []
+        for first_row in range(1 + _CONTEXT_SIZE, 1 + _CONTEXT_SIZE + SEQUENCE_LENGTH):
+            step = columns[first_row::SEQUENCE_LENGTH]
             into_cell, is_real = np.vstack([state, step]), step[-1]
             fresh = np.tanh(cell @ into_cell)
             state = state + is_real * (fresh - state)
@@ -83,7 +88,7 @@ class RecurrentNet:
 
     def gradient(self, columns: np.ndarray, label: np.ndarray) -> np.ndarray:
         """The gradient of half the mean squared error, by backpropagation through time."""
-        cell, middle, output = self._layers()
+        cell, middle, output = self._layers(columns.dtype)
         rate, into_output, into_middle, trace = self._forward(columns)
         at_output = ((columns[0] * rate - label) * columns[0] * 2 * rate * (1 - rate) / len(label))[None, :]
         at_middle = (output[:, :-1].T @ at_output) * (1 - into_output[:-1] ** 2)
@@ -110,10 +115,10 @@ def _flattened(layers: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def fit_recurrent(
-    train: DataFrame, hidden: int = 12, epochs: int = 6, step_size: float = 0.05, seed: int = SEED
+    train: DataFrame, hidden: int = 12, epochs: int = EPOCHS, step_size: float = 0.05, seed: int = SEED
 ) -> RecurrentNet:
     """Learn from materialized rows with earlier sequences, admission values and non-null `tc_hoanthanh`."""
-    examples = train.select(*_inputs(), F.col("tc_hoanthanh").cast("double"))
+    examples = train.select(*_inputs(), "tc_hoanthanh")
     net = RecurrentNet.initial(hidden, seed)
     for epoch in range(epochs):
         net = _averaged_epoch(examples, net, step_size * (1 - epoch / epochs))
@@ -122,7 +127,7 @@ def fit_recurrent(
 
 def _averaged_epoch(examples: DataFrame, net: RecurrentNet, step_size: float) -> RecurrentNet:
     def weighted_copy(columns: np.ndarray) -> np.ndarray:
-        trained = net.trained_on(columns[:-1], columns[-1], step_size)
+        trained = net.trained_on(np.float32(_scaled(columns[:-1])), np.float32(columns[-1]), step_size)
         return np.append(trained.weights, 1.0) * columns.shape[1]
 
     total = collect_sum(examples, weighted_copy)
@@ -131,7 +136,7 @@ def _averaged_epoch(examples: DataFrame, net: RecurrentNet, step_size: float) ->
     return replace(net, weights=total[:-1] / total[-1])
 
 
-def recurrent_forecast(net: RecurrentNet) -> Column:
-    """The network's forecast of completed credits for rows like those that it learned from."""
+def with_recurrent_forecast(rows: DataFrame, net: RecurrentNet) -> DataFrame:
+    """Add the network's `prediction` of completed credits to rows like those that it learned from."""
     # A matrix product's last bits depend on a row's place in the batch; equal inputs should forecast alike.
-    return number_per_row(lambda columns: net.predict(columns).round(6), _inputs())
+    return with_computed(rows, _inputs(), lambda batch: [net.predict(_scaled(batch)).round(6)], "prediction double")

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termcast.domain import FEATURES
-from termcast.models.batches import array_per_row, number_per_row, summed
-from termcast.models.ensemble import TreeEnsemble
-from termcast.models.shapley import expected_value, shapley_values
+from termcast.functions.numbers import quoted
+from termcast.models.batches import once_per_distinct_row, summed, with_computed
+from termcast.models.ensemble import TreeEnsemble, build_ensemble
+from termcast.models.shapley import expected_value, largest_first, shapley_values
 from termcast.operators.features import model_inputs
 
 log = logging.getLogger(__name__)
@@ -29,16 +30,18 @@ def load_ensemble(nodes: DataFrame, features: Sequence[str] = FEATURES, max_node
     table = nodes.drop("model_name", "gain").limit(max_nodes + 1).toArrow()
     if not 0 < table.num_rows <= max_nodes:
         raise ValueError(f"A model must have from 1 to {max_nodes} nodes")
-    model = TreeEnsemble.from_nodes(table, features)
+    model = build_ensemble(table, features)
     if model.n_damaged:
         log.warning("%d nodes of the model are incomplete and count as leaves worth 0", model.n_damaged)
     return model
 
 
 def with_scores(rows: DataFrame, models: Mapping[str, TreeEnsemble]) -> DataFrame:
-    """Add each model's unclipped output under its name. The features go to Python once for all of them."""
-    return rows.withColumns(
-        {name: number_per_row(model.predict, model_inputs(rows, model.features)) for name, model in models.items()}
+    """Add each model's unclipped output under its name. All must take the same features."""
+    (features,) = {model.features for model in models.values()}
+    ddl = ", ".join(f"{quoted(name)} double" for name in models)
+    return with_computed(
+        rows, model_inputs(rows, features), lambda columns: [model.predict(columns) for model in models.values()], ddl
     )
 
 
@@ -47,15 +50,19 @@ def with_raw_rate(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
 
 
 def with_attributions(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
-    """Add `raw_rate` and its parts: `expected_value`, and `attributions` in feature order."""
-    inputs = model_inputs(rows, model.features)
-    return rows.withColumns(
-        {
-            "raw_rate": number_per_row(model.predict, inputs),
-            "expected_value": F.lit(expected_value(model)),
-            "attributions": array_per_row(lambda columns: shapley_values(model, columns), inputs),
-        }
-    )
+    """Add `raw_rate` and its parts, `expected_value` and `attributions` in feature order.
+
+    `ranking` lists the features' positions from the largest attribution, of either sign, to the smallest.
+    """
+
+    @once_per_distinct_row
+    def explain(columns: np.ndarray) -> tuple[np.ndarray, ...]:
+        attributions = shapley_values(model, columns)
+        return model.predict(columns), attributions, largest_first(attributions)
+
+    ddl = "raw_rate double, attributions array<double>, ranking array<int>"
+    explained = with_computed(rows, model_inputs(rows, model.features), explain, ddl)
+    return explained.withColumn("expected_value", F.lit(expected_value(model)))
 
 
 def staged_errors(rows: DataFrame, model: TreeEnsemble, label: str) -> DataFrame:

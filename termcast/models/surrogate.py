@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termcast.domain import SEED
-from termcast.models.batches import array_per_row
+from termcast.models.batches import once_per_distinct_row, with_computed
 from termcast.models.ensemble import TreeEnsemble
 from termcast.operators.features import model_inputs
 
@@ -43,27 +43,20 @@ def with_surrogate(
         neighbour[used[~mask]] = typical_column[used[~mask]]
         return model.predict(neighbour)
 
-    def fit(columns: np.ndarray) -> np.ndarray:
-        distinct, place = np.unique(columns, axis=1, return_inverse=True)
-        outputs = np.stack([neighbour_output(distinct, mask) for mask in masks])
+    @once_per_distinct_row
+    def fit(columns: np.ndarray) -> tuple[np.ndarray, ...]:
+        outputs = np.stack([neighbour_output(columns, mask) for mask in masks])
         changes = outputs - outputs[0]
         solution = solver @ changes
         unexplained = closeness @ (changes - design @ solution) ** 2
         variance = closeness @ (changes - closeness @ changes) ** 2
         fidelity = 1 - np.divide(unexplained, variance, out=np.zeros_like(variance), where=variance > 0)
-        weights = np.zeros(distinct.shape)
+        weights = np.zeros(columns.shape)
         weights[used] = solution[1:]
-        return np.vstack([outputs[0], outputs[0] + solution[0], fidelity, weights])[:, place.ravel()]
+        return outputs[0], outputs[0] + solution[0], fidelity, weights
 
-    fitted = F.col("_fitted")
-    parts = {
-        "raw_rate": fitted[0],
-        "intercept": fitted[1],
-        "fidelity": fitted[2],
-        "weights": F.slice(fitted, 4, len(model.features)),
-    }
-    packed = rows.withColumn("_fitted", array_per_row(fit, model_inputs(rows, model.features)))
-    return packed.withColumns(parts).drop("_fitted")
+    ddl = "raw_rate double, intercept double, fidelity double, weights array<double>"
+    return with_computed(rows, model_inputs(rows, model.features), fit, ddl)
 
 
 def _masks(n_features: int, count: int, seed: int) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termcast.domain import ADMISSION_VALUES, CODES, COHORT, LAST_TRAINING_COHORT, STUDENT
 from termcast.functions.numbers import number_or_zero
 from termcast.operators import history
-from termcast.operators.encoding import Vocabularies, with_code_vectors
+from termcast.operators.encoding import Vocabularies, with_encoded_codes
 from termcast.operators.history import AFTER_TERM, BEFORE_TERM, Past
 from termcast.operators.imputation import fill_scores
 from termcast.session import map_concurrently
@@ -84,6 +84,7 @@ class DirectFeatures:
         latest = history.last_rows(with_direct_numbers(panel, self.students, AFTER_TERM))
         return latest.select(STUDENT, *CODES, *DIRECT_NUMBERS).drop("tc_dangky")
 
-    def with_vectors(self, rows: DataFrame) -> DataFrame:
-        """Add the `DIRECT_VECTORS`."""
-        return with_code_vectors(rows, self.vocabularies)
+    def with_vectors(self, rows: DataFrame, sparse: bool = False) -> DataFrame:
+        """Add the `DIRECT_VECTORS`, as arrays or for MLlib. They are wide, so do this after the last shuffle."""
+        encode = self.vocabularies.with_sparse_indicators if sparse else self.vocabularies.with_indicators
+        return with_encoded_codes(rows, encode, "vector")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termcast.domain import COHORT, STUDENT
 from termcast.functions.credits import credits_at, has_outcome, term_rate
 from termcast.functions.metrics import accuracy, rmse
-from termcast.functions.notes import feature_name, largest_contributions
+from termcast.functions.notes import attribution_at, feature_name
 from termcast.functions.numbers import clip, settled
 from termcast.models.ensemble import TreeEnsemble
 from termcast.models.scoring import staged_errors, with_attributions, with_scores
@@ -127,7 +127,7 @@ def best_and_worst_cases(rows: DataFrame, model: TreeEnsemble, k: int = 5) -> Da
         .withColumn("rank_no", F.row_number().over(Window.partitionBy("kind").orderBy("order", STUDENT)))
         .where(F.col("rank_no") <= k)
     )
-    top = largest_contributions("attributions", 1)[0]
+    top = F.col("ranking")[0]
     return with_attributions(chosen, model).withColumns(
-        {"top_feature": feature_name(top["position"]), "top_attribution": top["attribution"]}
+        {"top_feature": feature_name(top), "top_attribution": attribution_at(top)}
     )

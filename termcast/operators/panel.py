@@ -46,21 +46,24 @@ def labelled(panel: DataFrame, *columns: Column | str) -> DataFrame:
     return panel.select(STUDENT, term_label().alias("hoc_ky"), *columns)
 
 
+def _valid_entries(admission: DataFrame) -> DataFrame:
+    return admission.where(has_student()).withColumns({score: finite(score) for score in SCORES})
+
+
+def build_students(admission: DataFrame) -> DataFrame:
+    """The values of each student's last admission entry, so that joining them never multiplies rows."""
+    return latest_per_key(_valid_entries(admission), [STUDENT], ["admission_id"]).select(STUDENT, *ADMISSION_VALUES)
+
+
 def admission_per_student(admission: DataFrame) -> DataFrame:
     """Each student's last admission entry, their number of entries, and whether those disagree."""
-    entries = admission.where(has_student()).withColumns({score: finite(score) for score in SCORES})
     values = F.struct(*ADMISSION_VALUES)
-    return entries.groupBy(STUDENT).agg(
-        F.max("admission_id").alias("admission_id"),
-        *(F.expr(f"max_by({column}, admission_id) AS {column}") for column in ADMISSION_VALUES),
+    per_student = _valid_entries(admission).groupBy(STUDENT).agg(
+        F.max(F.struct("admission_id", *ADMISSION_VALUES)).alias("entry"),
         F.count("*").alias("n_entries"),
         (F.min(values) != F.max(values)).alias("conflicting"),
     )
-
-
-def build_students(admission: DataFrame) -> DataFrame:
-    """One row of admission values per student, so that joining them never multiplies rows."""
-    return admission_per_student(admission).select(STUDENT, *ADMISSION_VALUES)
+    return per_student.select(STUDENT, "entry.*", "n_entries", "conflicting")
 
 
 def with_admission(rows: DataFrame, students: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ def rejected_postings(records: DataFrame) -> DataFrame:
     )
     superseded = F.when(F.col("kept_record_id") != F.col("record_id"), "superseded")
     return (
-        lookup(with_term(records), regraded, PANEL_KEY)
+        lookup(records.withColumn(TERM, term_key()), regraded, PANEL_KEY)
         .withColumn("reason", F.coalesce(posting_fault(), superseded))
         .dropna(subset="reason")
         .groupBy(*records.columns, "reason", "kept_record_id")
@@ -107,6 +110,12 @@ def known_terms(postings: DataFrame) -> list[int]:
     return sorted(row[TERM] for row in postings.select(TERM).distinct().collect())
 
 
+def posted_terms(records: DataFrame) -> list[int]:
+    """The `known_terms` of raw postings. Each distinct label is parsed only once."""
+    labels = records.where(has_student()).select("hoc_ky").distinct()
+    return known_terms(with_term(labels).dropna())
+
+
 def latest_term(terms: list[int]) -> int:
     if not terms:
         raise ValueError("The history has no valid term")
@@ -119,5 +128,5 @@ def choose_term(records: DataFrame, preferred: str) -> int:
     # Usually the label occurs as written, which a pushed-down filter finds without a full scan.
     if key is not None and not records.where(has_student() & (F.col("hoc_ky") == preferred)).isEmpty():
         return key
-    terms = known_terms(valid_postings(records))
+    terms = posted_terms(records)
     return key if key in terms else latest_term(terms)

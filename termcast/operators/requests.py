@@ -76,11 +76,10 @@ def history_as_of(targets: DataFrame, panel: DataFrame, features: Mapping[str, C
     """
     features = {**features, **history.term_count(AFTER_TERM)}
     periods = panel.select(
-        F.col(STUDENT).alias("_student"),
-        F.col(TERM).alias("_after"),
+        *PANEL_KEY,
         F.lead(TERM).over(AFTER_TERM.timeline).alias("_until"),
         *(value.alias(name) for name, value in features.items()),
-    )
+    ).withColumnsRenamed({STUDENT: "_student", TERM: "_after"})
     in_period = F.expr(f"{STUDENT} = _student AND {TERM} > _after AND ({TERM} <= _until OR _until IS NULL)")
     found = targets.select(*PANEL_KEY).distinct().join(periods, in_period, "left")
     return found.select(*PANEL_KEY, *features).fillna({"n_previous": 0})

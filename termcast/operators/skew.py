@@ -17,6 +17,12 @@ _MAX_SALTED_KEYS = 10_000
 _MIN_ROWS_PER_TASK = 4_000
 
 
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a scan of few but costly rows over the cluster. A scan with enough partitions is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the highest `order` columns, taken whole.
 
@@ -30,19 +36,19 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Left-join facts to a table of any size that has one row per key.
 
-    The facts' keys are counted first, so they should be cheap to scan. Rows of a key with more than
-    `hot_rows` rows, null included, are spread over several salts, and only that key's table row is
-    copied to each of them. The result is evenly partitioned, ready for costly work per row.
+    The facts are first counted by the first key, so they should be cheap to scan. Where one value, null
+    included, has more than `hot_rows` rows, these are spread over several salts, and only that value's
+    table rows are copied to each salt. The result is evenly partitioned, ready for costly work per row.
     """
     keys = list(keys)
     total = facts.count()
     partitions = min(shuffle_partitions(facts.sparkSession), 1 + total // _MIN_ROWS_PER_TASK)
-    salts = _salts_of_hot_keys(facts, keys, hot_rows, total / partitions) if total > hot_rows else None
+    salts = _salts_of_hot_keys(facts, keys[0], hot_rows, total / partitions) if total > hot_rows else None
     if salts is None:
         return facts.repartition(partitions, *keys).join(table, keys, "left")
 
     def with_salt_count(rows: DataFrame) -> DataFrame:
-        key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+        key_hash = F.xxhash64(F.col(keys[0]).cast(facts.schema[keys[0]].dataType))
         return rows.withColumn("_key", key_hash).join(F.broadcast(salts), "_key", "left").fillna({"_salts": 1})
 
     # Unlike a random number, this salt is the same when a lost task is run again.
@@ -54,11 +60,11 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], hot_rows: in
     return salted_facts.repartition(partitions, *on).join(salted_table, on, "left").drop("_salt")
 
 
-def _salts_of_hot_keys(facts: DataFrame, keys: list[str], hot_rows: int, task_rows: float) -> DataFrame | None:
+def _salts_of_hot_keys(facts: DataFrame, key: str, hot_rows: int, task_rows: float) -> DataFrame | None:
     """Hashes of the hot keys, with enough salts that each takes an eighth of a task; None without any."""
-    counts = facts.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > hot_rows)
+    counts = facts.groupBy(F.xxhash64(key)).count().where(F.col("count") > hot_rows)
     heaviest = counts.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)
-    salts = [(key, math.ceil(8 * rows / task_rows)) for key, rows in heaviest if 8 * rows > task_rows]
+    salts = [(hashed, math.ceil(8 * rows / task_rows)) for hashed, rows in heaviest if 8 * rows > task_rows]
     return small_table(facts.sparkSession, salts, "_key bigint, _salts bigint") if salts else None
 
 

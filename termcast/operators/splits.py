@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termcast.domain import STUDENT, TERM
 from termcast.functions.credits import pass_rate
-from termcast.functions.terms import format_term, term_label
+from termcast.functions.terms import format_term
 
 
 def holdout_split(valid_term: int) -> Column:
@@ -46,12 +46,11 @@ def fold_terms(terms: Sequence[int], folds: int = 5) -> list[int]:
 
 def with_folds(panel: DataFrame, valid_terms: Sequence[int]) -> DataFrame:
     """Repeat each row for every fold that it belongs to, with `fold`, `valid_term` and `split`."""
-    cutoffs = F.posexplode(F.lit(list(valid_terms)).cast("array<int>")).alias("fold", "valid_term")
-    in_fold = panel.select("*", cutoffs).where(F.col(TERM) <= F.col("valid_term"))
-    return in_fold.withColumns(
-        {
-            "fold": F.col("fold") + 1,
-            "split": strict_split(F.col("valid_term")),
-            "valid_term": term_label("valid_term"),
-        }
-    )
+    cutoffs = F.posexplode(F.lit(list(valid_terms)).cast("array<int>")).alias("_place", "_cutoff")
+    labels = F.lit([format_term(term) for term in valid_terms]).cast("array<string>")
+    parts = {
+        "fold": F.col("_place") + 1,
+        "valid_term": F.get(labels, "_place"),
+        "split": strict_split(F.col("_cutoff")),
+    }
+    return panel.select("*", cutoffs).withColumns(parts).where("split != 'unused'").drop("_place", "_cutoff")

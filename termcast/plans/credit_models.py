@@ -7,14 +7,14 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termcast.domain import CODES, COHORT, HOLDOUT_TERM, PANEL_KEY, STUDENT, TERM
+from termcast.domain import COHORT, CREDITS, HOLDOUT_TERM, PANEL_KEY, STUDENT, TERM
 from termcast.functions.credits import real_load, within_load
 from termcast.functions.metrics import accuracy
 from termcast.functions.terms import parse_term, term_label
 from termcast.models import linear, selection
 from termcast.models.boosting import fit_with_early_stopping, with_vector
 from termcast.models.intervals import CreditIntervals
-from termcast.models.recurrent import fit_recurrent, recurrent_forecast
+from termcast.models.recurrent import EPOCHS, fit_recurrent, with_recurrent_forecast
 from termcast.models.settings import COMPARISON, DIRECT, QUICK_TREES
 from termcast.operators.baselines import PeerRates
 from termcast.operators.direct_features import (
@@ -30,7 +30,6 @@ from termcast.operators.sequences import with_earlier_sequences
 from termcast.operators.skew import lookup
 from termcast.operators.splits import strict_split, train_and_valid
 from termcast.plans.dataset import Dataset, Source
-from termcast.plans.training_run import materialized_matrix
 from termcast.sources.output import Output
 from termcast.sources.scratch import materialize, small_table
 
@@ -49,20 +48,20 @@ def _split(rows: DataFrame, valid_term: str) -> DataFrame:
 
 def _examples(spark: SparkSession, source: Source, valid_term: str) -> DataFrame:
     """The features of the pass-rate model as vectors, with `split`."""
-    matrix = materialized_matrix(_usable(Dataset(spark, source).features, valid_term))
-    return with_vector(_split(matrix, valid_term))
+    rows = with_vector(_usable(Dataset(spark, source).features, valid_term))
+    return _split(materialize(rows.select(*PANEL_KEY, *CREDITS, "features")), valid_term)
 
 
 def _with_direct_vector(rows: DataFrame, direct: DirectFeatures) -> DataFrame:
-    return with_vector(direct.with_vectors(rows), DIRECT_NUMBERS, DIRECT_VECTORS)
+    return with_vector(direct.with_vectors(rows, sparse=True), DIRECT_NUMBERS, DIRECT_VECTORS)
 
 
 def _fit_direct(
     panel: DataFrame, direct: DirectFeatures, out: Output, valid_term: str, max_trees: int | None
 ) -> tuple[GBTRegressionModel, DataFrame]:
     """The early-stopped model, and the validation rows with its forecast, whose accuracy is reported."""
-    numbers = _usable(direct.of_terms(panel), valid_term).select(*PANEL_KEY, LABEL, *CODES, *DIRECT_NUMBERS)
-    rows = _with_direct_vector(_split(materialize(numbers), valid_term), direct)
+    vectors = _with_direct_vector(_usable(direct.of_terms(panel), valid_term), direct)
+    rows = _split(materialize(vectors.select(*PANEL_KEY, *CREDITS, "features")), valid_term)
     model = fit_with_early_stopping(rows, DIRECT.capped(max_trees), LABEL)
     judged = model.transform(rows.where("split = 'valid'")).withColumn(FORECAST, within_load("prediction"))
     out.report("holdout_metrics", judged.agg(*accuracy(LABEL, FORECAST)).first().asDict())
@@ -178,12 +177,12 @@ def robust_credit_model(
 
 
 def sequence_credit_model(
-    spark: SparkSession, source: Source, valid_term: str = HOLDOUT_TERM, epochs: int = 6
+    spark: SparkSession, source: Source, valid_term: str = HOLDOUT_TERM, epochs: int = EPOCHS
 ) -> DataFrame:
     """Forecast the validation term with a recurrent network that reads each student's raw terms in order."""
     data = Dataset(spark, source)
     sequences = with_earlier_sequences(data.panel).drop("posted_at", "record_id", "gpa", "cpa")
     rows = materialize(_usable(sequences, valid_term).join(data.students, STUDENT, "left"))
     train, valid = train_and_valid(_split(rows, valid_term))
-    forecast = within_load(recurrent_forecast(fit_recurrent(train, epochs=epochs)))
-    return labelled(valid, "seq_len", LABEL, forecast.alias(FORECAST))
+    forecasts = with_recurrent_forecast(valid, fit_recurrent(train, epochs=epochs))
+    return labelled(forecasts, "seq_len", LABEL, within_load("prediction").alias(FORECAST))

@@ -10,8 +10,9 @@ from termcast.models.ensemble import TreeEnsemble
 from termcast.models.scoring import load_ensemble
 from termcast.operators.features import build_features
 from termcast.operators.incremental import stored_panel
-from termcast.operators.panel import build_panel, build_students, choose_term, known_terms, valid_postings
+from termcast.operators.panel import build_panel, build_students, choose_term, posted_terms, valid_postings
 from termcast.operators.requests import with_fresh_features, with_snapshot_features
+from termcast.operators.skew import on_all_cores
 from termcast.sources.schemas import ADMISSION, MODEL_NODES, RECORDS, REQUESTS, UPLOADS, Table, require_columns
 from termcast.sources.tables import Inputs, read_table, stream_table
 
@@ -40,7 +41,7 @@ class Dataset:
 
     @cached_property
     def uploads(self) -> DataFrame:
-        return read_table(self.spark, self.inputs, UPLOADS)
+        return on_all_cores(read_table(self.spark, self.inputs, UPLOADS), UPLOADS.row_id)
 
     @cached_property
     def nodes(self) -> DataFrame:
@@ -79,7 +80,7 @@ class Dataset:
 
     @cached_property
     def terms(self) -> list[int]:
-        return known_terms(self.postings)
+        return posted_terms(self.records)
 
     def term(self, preferred: str) -> int:
         """The preferred term if the history has it, else its latest. Fails on a history without terms."""

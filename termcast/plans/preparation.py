@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termcast.domain import CODES, COHORT, HOLDOUT_TERM, LAST_TRAINING_COHORT, PANEL_KEY, SCORES, STUDENT, TERM
 from termcast.functions.credits import pass_rate
-from termcast.functions.terms import parse_term, term_label
+from termcast.functions.terms import parse_term
 from termcast.operators import encoding, imputation, splits
 from termcast.operators.direct_features import DIRECT_NUMBERS, DIRECT_VECTORS, DirectFeatures, fit_code_vocabularies
 from termcast.operators.encoding import Scaler, Vocabularies
@@ -46,13 +46,14 @@ def one_hot_fitted(
     stored = Output(spark, output, "one_hot_fitted").path("vocabularies")
     if not files.exists(spark, f"{stored}/_SUCCESS"):
         fit_code_vocabularies(students, last_cohort).save(stored)
-    return encoding.with_code_vectors(students, Vocabularies.load(spark, stored)).select(STUDENT, *DIRECT_VECTORS)
+    encoded = encoding.with_encoded_codes(students, Vocabularies.load(spark, stored).with_indicators, "vector")
+    return encoded.select(STUDENT, *DIRECT_VECTORS)
 
 
 def label_encode(spark: SparkSession, source: Source) -> DataFrame:
     """Each student's method and subject group as their positions among the sorted codes."""
     students = Dataset(spark, source).students.select(STUDENT, *CODES)
-    indexed = encoding.with_code_indexes(students, Vocabularies.fit(students, CODES))
+    indexed = encoding.with_encoded_codes(students, Vocabularies.fit(students, CODES).with_index, "index")
     return indexed.select(STUDENT, "ptxt_index", "tohop_index")
 
 
@@ -104,5 +105,6 @@ def strict_time_split(spark: SparkSession, source: Source, valid_term: str = HOL
 def rolling_origin_folds(spark: SparkSession, source: Source, folds: int = 5) -> DataFrame:
     """Cross-validation folds in time: each validates on one regular term and trains on all before it."""
     data = Dataset(spark, source)
-    rows = splits.with_folds(data.postings.select(*PANEL_KEY).distinct(), splits.fold_terms(data.terms, folds))
-    return rows.select("fold", STUDENT, term_label().alias("hoc_ky"), "valid_term", "split")
+    keys = labelled(data.postings.select(*PANEL_KEY).distinct(), TERM)
+    rows = splits.with_folds(keys, splits.fold_terms(data.terms, folds))
+    return rows.select("fold", STUDENT, "hoc_ky", "valid_term", "split")

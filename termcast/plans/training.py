@@ -7,7 +7,7 @@ settings ask for.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termcast.domain import HOLDOUT_TERM, SEED, SNAPSHOT_TERM, STUDENT
+from termcast.domain import HOLDOUT_TERM, SEED, SNAPSHOT_TERM, STUDENT, TERM
 from termcast.models import selection, tuning
 from termcast.models.boosting import with_vector
 from termcast.models.settings import BASELINE, QUICK_TREES, QUICK_TRIALS
@@ -16,9 +16,10 @@ from termcast.operators.panel import known_terms, labelled
 from termcast.operators.requests import with_snapshot_features
 from termcast.operators.splits import fold_terms
 from termcast.plans.dataset import Dataset, Source
-from termcast.plans.training_run import TrainingRun, materialized_matrix
+from termcast.plans.training_run import TrainingRun
 from termcast.session import map_concurrently
 from termcast.sources.output import Output
+from termcast.sources.scratch import materialize
 
 
 def holdout_evaluate(
@@ -66,9 +67,9 @@ def rolling_origin_validation(
     spark: SparkSession, source: Source, folds: int = 5, max_trees: int | None = QUICK_TREES
 ) -> DataFrame:
     """Refit the baseline for each of several successive terms, to see whether its accuracy holds over time."""
-    matrix = materialized_matrix(Dataset(spark, source).features)
+    matrix = materialize(with_vector(Dataset(spark, source).features).select(TERM, "features", "pass_rate"))
     terms = fold_terms(known_terms(matrix), folds)
-    return selection.validate_over_time(with_vector(matrix), terms, BASELINE.capped(max_trees), "pass_rate")
+    return selection.validate_over_time(matrix, terms, BASELINE.capped(max_trees), "pass_rate")
 
 
 def train_and_submit(

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from termcast.models import linear
-from termcast.models.recurrent import RecurrentNet, fit_recurrent, recurrent_forecast
+from termcast.models.recurrent import RecurrentNet, fit_recurrent, with_recurrent_forecast
 from termcast.operators.sequences import with_earlier_sequences
 from termcast.plans import credit_models
 from termcast.plans.credit_models import LINEAR_FEATURES
@@ -139,7 +139,7 @@ def test_the_networks_gradient_equals_finite_differences():
     draw = np.random.default_rng(0)
     net, label = RecurrentNet.initial(hidden=3, seed=1), draw.random(6)
     columns = draw.normal(size=(13 + 8 * 5, 6))
-    columns[17::5] = np.arange(8)[:, None] < np.array([0, 1, 3, 5, 8, 8])
+    columns[-8:] = np.arange(8)[:, None] < np.array([0, 1, 3, 5, 8, 8])
 
     def loss(weights):
         return np.mean((replace(net, weights=weights).predict(columns) - label) ** 2) / 2
@@ -160,7 +160,8 @@ def test_the_network_learns_from_order_alone(spark):
         " nam_tuyensinh int, ptxt string, diem_trungtuyen double, diem_chuan double"
     )
     third_terms = materialize(with_earlier_sequences(small_table(spark, rows, ddl)).where("term = 3"))
-    found = third_terms.select("tc_hoanthanh", recurrent_forecast(fit_recurrent(third_terms))).distinct().collect()
+    forecasts = with_recurrent_forecast(third_terms, fit_recurrent(third_terms))
+    found = forecasts.select("tc_hoanthanh", "prediction").distinct().collect()
     assert sorted(found) == [pytest.approx((6, 6), abs=1), pytest.approx((18, 18), abs=1)]
 
 

@@ -14,7 +14,7 @@ from termcast.functions.numbers import clip
 from termcast.functions.terms import format_term, parse_term, term_key, term_label
 from termcast.operators.features import model_inputs
 from termcast.sources.scratch import small_table
-from tests.samples import INF, NAN
+from tests.samples import INF
 
 
 def evaluate(spark, kind, values, expression):
@@ -75,19 +75,22 @@ def test_short_numbers_match_printf(spark):
     assert evaluate(spark, "double", [*values, None], notes.short_number(F.col("x"))) == expected
 
 
-def test_contributions_rank_by_size_then_feature_order(spark):
-    attributions = [0.1, NAN, -0.3, 0.3 + 1e-12, -INF, -0.1]
-    top = notes.largest_contributions("x", 6)
-    assert evaluate(spark, "array<double>", [attributions], top["position"]) == [[2, 3, 0, 5, 1, 4]]
-    assert evaluate(spark, "array<double>", [[0.2, -0.1, -0.1 - 1e-12]], notes.most_negative_feature("x")) == ["SO_NAM_HOC"]
+def test_the_most_negative_feature_ignores_noise(spark):
+    rows = small_table(spark, [([0.2, -0.1, -0.1 - 1e-12],)], "attributions array<double>")
+    assert rows.select(notes.most_negative_feature()).first()[0] == "SO_NAM_HOC"
 
 
 def test_note_wording_can_be_replaced(spark):
+    ddl = "attributions array<double>, ranking array<int>"
+    rows = small_table(spark, [([-1e-12, 12.3456789, -0.25, -INF, 0.0], [1, 2, 0, 3, 4])], ddl)
     english = notes.Wording("Why:", "Credits: %s", "raises it by", "lowers it by")
-    note = notes.explanation_note("x", F.lit(18.5), 3, english)
-    assert evaluate(spark, "array<double>", [[-1e-12, 12.3456789, -0.25]], note) == [
-        "Why:\nCredits: 18.5\nSO_NAM_HOC raises it by 12.345679\n"
-        "COVID_ONLINE_THPT lowers it by 0.250000\nTC_DANGKY raises it by 0.000000"
+    assert rows.select(notes.explanation_note(F.lit(18.5), 4, english)).first()[0].split("\n") == [
+        "Why:",
+        "Credits: 18.5",
+        "SO_NAM_HOC raises it by 12.345679",
+        "COVID_ONLINE_THPT lowers it by 0.250000",
+        "TC_DANGKY raises it by 0.000000",
+        "COVID_ONLINE_DH raises it by 0.000000",
     ]
 
 

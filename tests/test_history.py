@@ -3,12 +3,13 @@
 import random
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from termcast.domain import FEATURES, PANEL_KEY
 from termcast.functions.terms import format_term
 from termcast.operators import history
-from termcast.operators.direct_features import DIRECT_NUMBERS, DirectFeatures
+from termcast.operators.direct_features import DIRECT_NUMBERS, DIRECT_VECTORS, DirectFeatures
 from termcast.operators.features import build_features
 from termcast.operators.legacy_history import with_legacy_credit_history
 from termcast.operators.panel import build_panel, choose_term, labelled
@@ -66,6 +67,13 @@ def test_direct_features_of_the_next_term_are_those_of_a_further_row(data):
     assert rows_of(direct.of_next_term(data.panel), *columns) == rows_of(extended, *columns)
 
 
+def test_sparse_indicators_equal_the_arrays(data):
+    direct = DirectFeatures.fit(data.students)
+    sparse = direct.with_vectors(data.students, sparse=True)
+    as_arrays = sparse.select("ma_so_sv", *(vector_to_array(sparse[name]) for name in DIRECT_VECTORS))
+    assert rows_of(as_arrays) == rows_of(direct.with_vectors(data.students), "ma_so_sv", *DIRECT_VECTORS)
+
+
 def test_a_missing_grade_is_skipped_by_the_mean_but_not_by_the_lag(spark):
     panel = one_student(spark, [(3.0, 1, 1), (None, 1, 1), (2.0, 1, 1)]).withColumns(history.grade_history())
     assert rows_of(panel, "term", "lag1_gpa", "hist_avg_gpa", "trend_gpa")[-1][1:] == (0, 3, -3)

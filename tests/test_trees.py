@@ -9,9 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termcast.models.ensemble import TreeEnsemble
+from termcast.models.ensemble import TreeEnsemble, build_ensemble
 from termcast.models.scoring import load_ensemble, with_attributions
-from termcast.models.shapley import expected_value, shapley_values
+from termcast.models.shapley import expected_value, largest_first, shapley_values
 from termcast.models.surrogate import with_surrogate
 from termcast.plans import explanations
 from termcast.sources.schemas import MODEL_NODES
@@ -43,7 +43,7 @@ def random_nodes(seed: int, trees: int, max_depth: int) -> list[dict]:
 
 
 def ensemble_of(nodes: list[dict]) -> TreeEnsemble:
-    return TreeEnsemble.from_nodes(samples.arrow_table(MODEL_NODES, [tuple(node.values()) for node in nodes]), NAMES)
+    return build_ensemble(samples.arrow_table(MODEL_NODES, [tuple(node.values()) for node in nodes]), NAMES)
 
 
 def payoff(nodes: list[dict], row: dict, known: set) -> float:
@@ -97,6 +97,11 @@ def test_a_rows_attributions_do_not_depend_on_its_batch():
         assert (shapley_values(model, columns[:, :size]) == together[:, :size]).all()
 
 
+def test_contributions_rank_by_size_then_feature_order():
+    attributions = np.array([[0.1, samples.NAN, -0.3, 0.3 + 1e-12, -samples.INF, -0.1]]).T
+    assert largest_first(attributions).ravel().tolist() == [2, 3, 0, 5, 1, 4]
+
+
 def test_damaged_nodes_count_as_empty_leaves(spark, caplog):
     nodes = samples.frame(spark, MODEL_NODES, samples.TWO_TREES).replace(16.0, None, "threshold")
     rows = small_table(spark, [(0.5, 3.0)], "hist_pass_rate double, lag1_gpa double")
