@@ -27,6 +27,7 @@ from termcast.plans import (
 )
 from termcast.session import build_session
 from termcast.sources.output import Output
+from termcast.sources.scratch import scratch_scope
 from termcast.sources.tables import Inputs
 
 Job = Callable[..., DataFrame]
@@ -109,8 +110,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark, job = build_session(args.master), jobs[args.job]
     inputs = Inputs(args.data, dict(args.input), args.feature_store, multiline_csv=not args.single_line_csv)
     given = {**(_FULL_SIZE if getattr(args, "full", False) else {}), **vars(args)}
-    result = job(spark, inputs, **{name: given[name] for name in _own_parameters(job) if name in given})
-    if args.output:
-        Output(spark, args.output, args.job).table(f"{args.job}.parquet", result)
-    else:
-        result.show()
+    with scratch_scope(spark):
+        result = job(spark, inputs, **{name: given[name] for name in _own_parameters(job) if name in given})
+        if args.output:
+            Output(spark, args.output, args.job).table(f"{args.job}.parquet", result)
+        else:
+            result.show()

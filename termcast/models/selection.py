@@ -50,7 +50,8 @@ def validate_over_time(rows: DataFrame, valid_terms: Sequence[int], settings: Bo
 
     def judge(term: int) -> tuple:
         fold = rows.withColumn("split", strict_split(term))
-        return format_term(term), *mean_baseline(fold, label), settings.n_estimators, validation_rmse(fold, settings, label)
+        baseline = mean_baseline(fold, label)
+        return format_term(term), *baseline, settings.n_estimators, validation_rmse(fold, settings, label)
 
     results = map_concurrently(rows.sparkSession, judge, valid_terms)
     return small_table(

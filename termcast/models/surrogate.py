@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from termcast.domain import SEED
 from termcast.models.batches import once_per_distinct_row, with_computed

@@ -69,7 +69,7 @@ class PeerRates:
         columns = rows.columns
         rates, levels = [], []
         for level, group in PEER_LEVELS.items():
-            rows = self.means.attach(rows, group)
+            rows = self.means.with_group_mean(rows, group)
             rates.append(F.when(F.col(group).isNotNull(), F.col(f"{group}_mean")))
             levels.append(F.when(rates[-1].isNotNull(), level))
         return rows.select(

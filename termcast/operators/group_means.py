@@ -38,7 +38,7 @@ class GroupMeans:
     def overall_mean(self) -> Column:
         return F.lit(self.mean).cast("double")
 
-    def attach(self, rows: DataFrame, column: str) -> DataFrame:
+    def with_group_mean(self, rows: DataFrame, column: str) -> DataFrame:
         """Add `<column>_count` and `<column>_mean` of the row's category; null for one that wasn't seen."""
         own = self.groups.where(F.col("column") == column).select(
             "_category", F.col("n").alias(f"{column}_count"), F.try_divide("t", "n").alias(f"{column}_mean")

@@ -1,5 +1,7 @@
 """Filling missing scores and grades."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from termcast.domain import COHORT, GRADES, PANEL_KEY, SCORES, STUDENT
 from termcast.operators.history import BEFORE_TERM
 from termcast.operators.quantiles import medians
 from termcast.operators.skew import attach
-from termcast.sources.scratch import materialize
+from termcast.sources.scratch import checkpoint, materialize
 
 _FILLED_FLAGS = {"diem_trungtuyen": "score_filled", "diem_chuan": "cutoff_filled"}
 
@@ -15,14 +17,25 @@ _FILLED_FLAGS = {"diem_trungtuyen": "score_filled", "diem_chuan": "cutoff_filled
 _MEDIAN_ACCURACY = 1000
 
 
-def fill_scores(students: DataFrame) -> DataFrame:
-    """Fill missing admission scores with the cohort's exact median; `score_filled` and `cutoff_filled` say so."""
+def _means(rows: DataFrame, groups: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    return checkpoint(rows.groupBy(*groups).agg(*(F.avg(name).alias(f"{name}_mean") for name in measures)))
+
+
+def fill_scores(students: DataFrame, statistic: str = "median") -> DataFrame:
+    """Fill missing admission scores with the cohort's exact "median" or "mean".
+
+    `score_filled` and `cutoff_filled` say where a value was filled in.
+    """
+    summaries = {"median": medians, "mean": _means}
+    if statistic not in summaries:
+        raise ValueError(f"The statistic must be one of {list(summaries)}")
     flags, filled = {}, {}
-    for score in SCORES:
-        flags[_FILLED_FLAGS[score]] = F.col(score).isNull() & F.col(f"{score}_median").isNotNull()
-        filled[score] = F.coalesce(score, f"{score}_median")
-    joined = attach(students, medians(students, [COHORT], SCORES), [COHORT])
-    return joined.withColumns(flags).withColumns(filled).select(*students.columns, *flags)
+    for score, flag in _FILLED_FLAGS.items():
+        fill_value = F.col(f"{score}_{statistic}")
+        flags[flag] = F.col(score).isNull() & fill_value.isNotNull()
+        filled[score] = F.coalesce(score, fill_value)
+    joined = attach(students, summaries[statistic](students, [COHORT], SCORES), [COHORT])
+    return joined.withColumns({**flags, **filled}).select(*students.columns, *flags)
 
 
 def fill_grades(panel: DataFrame, students: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Keeping stored tables current as postings arrive late, twice or out of order.
 
-Whether a posting changes anything follows from its content alone, so a load can be applied again,
-after a stop or by mistake, without harm.
+Whether a posting changes anything follows from its `posted_at` and `record_id` alone, so a load can be
+applied again, after a stop or by mistake, without harm.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +12,7 @@ from termcast.functions.numbers import or_else
 from termcast.functions.terms import term_label
 from termcast.operators import history
 from termcast.operators.features import build_features, history_features
-from termcast.operators.history import AFTER_TERM
+from termcast.operators.history import AFTER_TERM, BEFORE_TERM
 from termcast.operators.panel import PANEL_COLUMNS, POSTING_ORDER, build_panel
 from termcast.sources.keyed_table import KeyedTable
 from termcast.sources.schemas import require_columns
@@ -24,67 +24,64 @@ def stored_panel(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, PANEL_KEY)
 
 
-def effective_postings(stored: DataFrame | None, records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """The panel rows of a load that are new or later than the stored ones.
-
-    `change` is "inserted" or "replaced". The stored columns named in `carry` come along.
-    """
-    incoming = build_panel(records)
-    if stored is None:
-        return incoming.withColumn("change", F.lit("inserted"))
-    order, held = F.struct(*POSTING_ORDER), F.col("_held")
-    compared = incoming.join(stored.select(*PANEL_KEY, *carry, order.alias("_held")), list(PANEL_KEY), "left")
-    change = F.when(held.isNull(), "inserted").when(order > held, "replaced")
-    return compared.withColumn("change", change).dropna(subset="change").drop("_held")
-
-
 def merge_load(table: KeyedTable, records: DataFrame, load_no: int) -> None:
     """Merge a load of postings into a stored panel, writing only the rows that it changes.
 
     `first_load` is the load that inserted a row, and `last_load` the one that brought its current posting.
     """
-    stored = table.read_if_any()
-    first_load = F.lit(load_no) if stored is None else or_else("first_load", load_no)
-    changes = effective_postings(stored, records, carry=("first_load",))
+    changes, first_load = build_panel(records), F.lit(load_no)
+    if (stored := table.read_if_any()) is not None:
+        order, held = F.struct(*POSTING_ORDER), F.col("_held")
+        compared = changes.join(stored.select(*PANEL_KEY, "first_load", order.alias("_held")), list(PANEL_KEY), "left")
+        changes, first_load = compared.where(held.isNull() | (order > held)), or_else("first_load", load_no)
     table.upsert(changes.select(*PANEL_COLUMNS, first_load.alias("first_load"), F.lit(load_no).alias("last_load")))
 
 
-def changed_histories(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """The whole panel of the students in `effective_postings`; `change` is null in their other rows."""
-    if stored is None:
-        return changes
-    theirs = stored.select(*PANEL_COLUMNS).join(changes, STUDENT, "left_semi")
-    newest_first = Window.partitionBy(STUDENT).orderBy(TERM, F.desc("change"))
-    both = changes.unionByName(theirs, allowMissingColumns=True)
-    replaced = F.lag(TERM).over(newest_first).eqNullSafe(F.col(TERM))
-    return both.withColumn("_replaced", replaced).where("NOT _replaced").drop("_replaced")
+def renewed_histories(stored: DataFrame | None, records: DataFrame) -> DataFrame:
+    """The whole panel, after a load of postings, of the students that the load mentions.
 
-
-def next_term_history(panel: DataFrame) -> DataFrame:
-    """Per student, `n_terms`, `last_term` and the history features going into whatever term comes next."""
+    `change` is "inserted" or "replaced" where the load's posting counts, "downstream" in the student's
+    later rows, and null elsewhere. The stored panel is scanned once, and not shuffled for a small load.
+    """
+    rows = build_panel(records).withColumn("_stored", F.lit(False))
+    if stored is not None:
+        theirs = stored.select(*PANEL_COLUMNS).join(records.select(STUDENT).distinct(), STUDENT, "left_semi")
+        rows = rows.unionByName(theirs.withColumn("_stored", F.lit(True)))
+
+    # A term has one or two rows here. The later one wins, and the stored one if both are the same posting.
+    in_order = Window.partitionBy(STUDENT).orderBy(TERM, *POSTING_ORDER, "_stored")
+    loses, has_rival = (neighbour(TERM).over(in_order).eqNullSafe(F.col(TERM)) for neighbour in (F.lead, F.lag))
+    change = F.when(~F.col("_stored"), F.when(has_rival, "replaced").otherwise("inserted"))
+    winners = rows.withColumns({"_loses": loses, "change": change}).where("NOT _loses")
+    downstream = F.when(F.count("change").over(BEFORE_TERM.rows()) > 0, "downstream")
+    return winners.select(*PANEL_COLUMNS, F.coalesce("change", downstream).alias("change"))
+
+
+def next_term_history(panel: DataFrame, *kept: str) -> DataFrame:
+    """Per student: `n_terms`, `last_term`, the history features going into the next term, and `kept` of the last."""
     features = history_features(AFTER_TERM)
     latest = history.last_rows(panel.withColumns({**features, **history.term_count(AFTER_TERM)}))
-    return latest.select(STUDENT, F.col("n_previous").alias("n_terms"), term_label().alias("last_term"), *features)
+    n_terms, last_term = F.col("n_previous").alias("n_terms"), term_label().alias("last_term")
+    return latest.select(STUDENT, n_terms, last_term, *features, *kept)
 
 
 def store_features(table: KeyedTable, features: DataFrame) -> None:
-    """Make the result of `build_features` the stored feature table, in place of an earlier one."""
+    """Make the result of `build_features` the stored feature table, in place of an earlier one.
+
+    Each file is sorted by term, so that a job which wants one term skips the pages of the others.
+    """
     require_columns(features, (*PANEL_COLUMNS, *FEATURES, "pass_rate"), "the feature table")
-    table.replace(features)
+    table.replace(features.sortWithinPartitions(TERM))
 
 
 def refresh_features(table: KeyedTable, records: DataFrame, students: DataFrame) -> DataFrame:
     """Apply new postings to a stored feature table and return the renewed rows with their `change`.
 
-    Only students with an effective posting are recomputed, and only their rows from the first changed
-    term on are written; those whose own posting stays are "downstream". The result equals a rebuild as
-    long as the other students' admission values haven't changed.
+    Only students with new postings are recomputed, and only their rows from the first changed term on are
+    written. The result equals a rebuild as long as the admission values haven't changed.
     """
     stored = table.read()
-    changes = materialize(effective_postings(stored, records))
-    features = build_features(changed_histories(stored, changes), students)
-    is_due = F.count("change").over(AFTER_TERM.rows()) > 0
-    due = features.withColumn("_due", is_due).where("_due")
-    renewed = materialize(due.select(*stored.columns, or_else("change", "downstream").alias("change")))
+    features = build_features(renewed_histories(stored, records), students)
+    renewed = materialize(features.dropna(subset="change").select(*stored.columns, "change"))
     table.upsert(renewed.drop("change"))
     return renewed

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termcast.domain import ADMISSION_VALUES, CREDITS, PANEL_KEY, RESULTS, SCORES, STUDENT, TERM
 from termcast.functions.numbers import finite, holds
-from termcast.functions.terms import term_key, term_label, try_parse_term
+from termcast.functions.terms import term_key, term_label
 from termcast.operators.skew import latest_per_key, lookup
 
 # Of several postings for one student and term, the highest in this order counts.
@@ -122,11 +122,6 @@ def latest_term(terms: list[int]) -> int:
     return max(terms)
 
 
-def choose_term(records: DataFrame, preferred: str) -> int:
-    """The key of the preferred term if the history has it, else of its latest term."""
-    key = try_parse_term(preferred)
-    # Usually the label occurs as written, which a pushed-down filter finds without a full scan.
-    if key is not None and not records.where(has_student() & (F.col("hoc_ky") == preferred)).isEmpty():
-        return key
-    terms = posted_terms(records)
-    return key if key in terms else latest_term(terms)
+def has_posting_under(records: DataFrame, label: str) -> bool:
+    """Whether some student has a posting with exactly this label. The scan stops at the first."""
+    return not records.where(has_student() & (F.col("hoc_ky") == label)).isEmpty()

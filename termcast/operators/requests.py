@@ -81,7 +81,7 @@ def history_as_of(targets: DataFrame, panel: DataFrame, features: Mapping[str, C
         *(value.alias(name) for name, value in features.items()),
     ).withColumnsRenamed({STUDENT: "_student", TERM: "_after"})
     in_period = F.expr(f"{STUDENT} = _student AND {TERM} > _after AND ({TERM} <= _until OR _until IS NULL)")
-    found = targets.select(*PANEL_KEY).distinct().join(periods, in_period, "left")
+    found = targets.select(*PANEL_KEY).distinct().join(periods.hint("merge"), in_period, "left")
     return found.select(*PANEL_KEY, *features).fillna({"n_previous": 0})
 
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termcast.session import shuffle_partitions
@@ -11,6 +11,7 @@ from termcast.sources.scratch import small_table
 
 HOT_KEY_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_KEYS = 500_000
 
 # Only the heaviest keys are salted. Any other holds under 1/10,000 of the rows and joins as it is.
 _MAX_SALTED_KEYS = 10_000
@@ -39,16 +40,20 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], hot_rows: in
     The facts are first counted by the first key, so they should be cheap to scan. Where one value, null
     included, has more than `hot_rows` rows, these are spread over several salts, and only that value's
     table rows are copied to each salt. The result is evenly partitioned, ready for costly work per row.
+
+    If the facts are few, 8-byte hashes of their keys are broadcast to filter the table. Spark moves that
+    filter down to the scans, so a handful of requests costs only the histories of their own students.
     """
-    keys = list(keys)
-    total = facts.count()
+    keys, total = list(keys), facts.count()
+    key_hash = F.xxhash64(F.col(keys[0]).cast(facts.select(keys[0]).schema[0].dataType))
+    if total <= MAX_BROADCAST_KEYS:
+        table = table.where(key_hash.isin(F.broadcast(facts.select(key_hash))))
     partitions = min(shuffle_partitions(facts.sparkSession), 1 + total // _MIN_ROWS_PER_TASK)
-    salts = _salts_of_hot_keys(facts, keys[0], hot_rows, total / partitions) if total > hot_rows else None
+    salts = _salts_of_hot_keys(facts, key_hash, hot_rows, total / partitions) if total > hot_rows else None
     if salts is None:
         return facts.repartition(partitions, *keys).join(table, keys, "left")
 
     def with_salt_count(rows: DataFrame) -> DataFrame:
-        key_hash = F.xxhash64(F.col(keys[0]).cast(facts.schema[keys[0]].dataType))
         return rows.withColumn("_key", key_hash).join(F.broadcast(salts), "_key", "left").fillna({"_salts": 1})
 
     # Unlike a random number, this salt is the same when a lost task is run again.
@@ -60,9 +65,9 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], hot_rows: in
     return salted_facts.repartition(partitions, *on).join(salted_table, on, "left").drop("_salt")
 
 
-def _salts_of_hot_keys(facts: DataFrame, key: str, hot_rows: int, task_rows: float) -> DataFrame | None:
+def _salts_of_hot_keys(facts: DataFrame, key_hash: Column, hot_rows: int, task_rows: float) -> DataFrame | None:
     """Hashes of the hot keys, with enough salts that each takes an eighth of a task; None without any."""
-    counts = facts.groupBy(F.xxhash64(key)).count().where(F.col("count") > hot_rows)
+    counts = facts.groupBy(key_hash).count().where(F.col("count") > hot_rows)
     heaviest = counts.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)
     salts = [(hashed, math.ceil(8 * rows / task_rows)) for hashed, rows in heaviest if 8 * rows > task_rows]
     return small_table(facts.sparkSession, salts, "_key bigint, _salts bigint") if salts else None

@@ -11,12 +11,12 @@ from termcast.functions.terms import format_term
 
 
 def holdout_split(valid_term: int) -> Column:
-    """"valid" for one term and "train" for all others, even later ones."""
+    """A row's side: "valid" in one term and "train" in all others, even later ones."""
     return F.when(F.col(TERM) == valid_term, "valid").otherwise("train")
 
 
 def strict_split(valid_term: int | Column) -> Column:
-    """"train" before the term, "valid" in it and "unused" after it, so no model learns from the future."""
+    """A row's side: "train" before the term, "valid" in it and "unused" after it, so no model sees the future."""
     term = F.col(TERM)
     return F.when(term < valid_term, "train").when(term == valid_term, "valid").otherwise("unused")
 

@@ -36,10 +36,17 @@ def current_admission(spark: SparkSession, source: Source) -> DataFrame:
     return admission_per_student(Dataset(spark, source).admission)
 
 
-def rejected_records(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Put every posting that doesn't reach the panel into the table `quarantine`, with the reason."""
-    rejected = rejected_postings(Dataset(spark, source).records)
-    stored = Output(spark, output, "rejected_records").table("quarantine", rejected)
+def rejected_records(
+    spark: SparkSession, source: Source, output: str | None = None, max_faulty: int | None = None
+) -> DataFrame:
+    """Put every posting that doesn't reach the panel into the table `quarantine`, with the reason.
+
+    With `max_faulty`, the job then fails if more postings than that lack a student or a valid term.
+    """
+    out = Output(spark, output, "rejected_records")
+    stored = out.table("quarantine", rejected_postings(Dataset(spark, source).records))
+    if max_faulty is not None and (faulty := stored.where("reason != 'superseded'").count()) > max_faulty:
+        raise ValueError(f"{faulty} postings lack a student or a valid term, see {out.path('quarantine')}")
     return stored.select("record_id", STUDENT, "hoc_ky", "reason", "kept_record_id", "deliveries")
 
 

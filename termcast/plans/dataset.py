@@ -6,11 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termcast.domain import FEATURES, TERM
+from termcast.functions.terms import try_parse_term
 from termcast.models.ensemble import TreeEnsemble
 from termcast.models.scoring import load_ensemble
 from termcast.operators.features import build_features
 from termcast.operators.incremental import stored_panel
-from termcast.operators.panel import build_panel, build_students, choose_term, posted_terms, valid_postings
+from termcast.operators.panel import (
+    PANEL_COLUMNS,
+    build_panel,
+    build_students,
+    has_posting_under,
+    known_terms,
+    latest_term,
+    posted_terms,
+    valid_postings,
+)
 from termcast.operators.requests import with_fresh_features, with_snapshot_features
 from termcast.operators.skew import on_all_cores
 from termcast.sources.schemas import ADMISSION, MODEL_NODES, RECORDS, REQUESTS, UPLOADS, Table, require_columns
@@ -64,7 +74,7 @@ class Dataset:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return build_panel(self.records)
+        return self.features.select(*PANEL_COLUMNS) if self.inputs.feature_store else build_panel(self.records)
 
     @cached_property
     def students(self) -> DataFrame:
@@ -72,7 +82,7 @@ class Dataset:
 
     @cached_property
     def features(self) -> DataFrame:
-        if self.inputs.feature_store is None:
+        if not self.inputs.feature_store:
             return build_features(self.panel, self.students)
         stored = stored_panel(self.spark, self.inputs.feature_store).read()
         require_columns(stored, FEATURES, self.inputs.feature_store)
@@ -80,11 +90,14 @@ class Dataset:
 
     @cached_property
     def terms(self) -> list[int]:
-        return posted_terms(self.records)
+        return known_terms(self.features) if self.inputs.feature_store else posted_terms(self.records)
 
     def term(self, preferred: str) -> int:
         """The preferred term if the history has it, else its latest. Fails on a history without terms."""
-        return choose_term(self.records, preferred)
+        key = try_parse_term(preferred)
+        if key is not None and not self.inputs.feature_store and has_posting_under(self.records, preferred):
+            return key
+        return key if key in self.terms else latest_term(self.terms)
 
     def features_in(self, preferred_term: str) -> DataFrame:
         return self.features.where(F.col(TERM) == self.term(preferred_term))

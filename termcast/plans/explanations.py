@@ -49,9 +49,8 @@ def annotated_forecast(
 ) -> DataFrame:
     """Write every request to `annotated.csv` with its forecast and a note on the k features that moved it most."""
     data, out = Dataset(spark, source), Output(spark, output, "annotated_forecast")
-    annotated = explanations.with_annotated_forecast(
-        data.snapshot_requests(snapshot_term), data.model(model), F.col("tc_dangky"), explanations.checked_note_length(k)
-    )
+    rows, k = data.snapshot_requests(snapshot_term), explanations.checked_note_length(k)
+    annotated = explanations.with_annotated_forecast(rows, data.model(model), F.col("tc_dangky"), k)
     stored = out.table("annotated", annotated.select(*data.requests.columns, *explanations.ANSWER_COLUMNS))
     out.csv("annotated", stored)
     return stored

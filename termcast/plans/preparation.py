@@ -17,10 +17,10 @@ from termcast.sources.output import Output
 from termcast.sources.scratch import materialize
 
 
-def impute_by_cohort(spark: SparkSession, source: Source) -> DataFrame:
-    """Admission scores with the missing ones filled by the cohort's median, and flagged."""
+def impute_by_cohort(spark: SparkSession, source: Source, statistic: str = "median") -> DataFrame:
+    """Admission scores with the missing ones filled by the cohort's median or mean, and flagged."""
     scores = Dataset(spark, source).students.select(STUDENT, COHORT, *SCORES)
-    return imputation.fill_scores(scores)
+    return imputation.fill_scores(scores, statistic)
 
 
 def forward_fill(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,10 +43,12 @@ def one_hot_fitted(
     The first run stores the codes as `vocabularies`; later runs into the same folder encode with those.
     """
     students = Dataset(spark, source).students.select(STUDENT, COHORT, *CODES)
-    stored = Output(spark, output, "one_hot_fitted").path("vocabularies")
-    if not files.exists(spark, f"{stored}/_SUCCESS"):
-        fit_code_vocabularies(students, last_cohort).save(stored)
-    encoded = encoding.with_encoded_codes(students, Vocabularies.load(spark, stored).with_indicators, "vector")
+    out = Output(spark, output, "one_hot_fitted")
+    if files.exists(spark, out.path("vocabularies/_SUCCESS")):
+        entries = spark.read.parquet(out.path("vocabularies"))
+    else:
+        entries = out.table("vocabularies", fit_code_vocabularies(students, last_cohort).entries)
+    encoded = encoding.with_encoded_codes(students, Vocabularies(entries).with_indicators, "vector")
     return encoded.select(STUDENT, *DIRECT_VECTORS)
 
 
@@ -73,7 +75,8 @@ def standard_scale(spark: SparkSession, source: Source, valid_term: str = HOLDOU
     rows = materialize(Dataset(spark, source).features.select(*PANEL_KEY, *columns, "tc_hoanthanh"))
     scaler = Scaler.fit(rows.where(F.col(TERM) < parse_term(valid_term)), columns)
     log_credits = F.when(F.col("tc_hoanthanh") >= 0, F.log1p("tc_hoanthanh"))
-    return labelled(rows, *(scaler.z_score(name).alias(f"z_{name}") for name in columns), log_credits.alias("log_credits"))
+    z_scores = [scaler.z_score(name).alias(f"z_{name}") for name in columns]
+    return labelled(rows, *z_scores, log_credits.alias("log_credits"))
 
 
 def padded_sequences(spark: SparkSession, source: Source, length: int = SEQUENCE_LENGTH) -> DataFrame:

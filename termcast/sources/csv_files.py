@@ -19,11 +19,11 @@ _DIALECT = {
 _MISSING_NUMBERS = ("", "na", "n/a", "#n/a", "<na>", "nat", "null", "none")
 
 
-def write_csv(frame: DataFrame, folder: str) -> None:
-    """Write one headed file per partition, with upper-case names, in place of an earlier export."""
+def write_csv(frame: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Write one headed file per partition, with upper-case names."""
     headed = frame.toDF(*(name.upper() for name in frame.columns))
     writer = headed.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
-    writer.csv(folder, mode="overwrite")
+    writer.csv(folder, mode=mode)
 
 
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

@@ -17,12 +17,17 @@ class KeyedTable:
     write therefore leaves the table as it was, and an upsert costs only its own rows. Nothing is ever
     deleted: folders before the newest full one are for the owner's retention policy to clear.
     There must be one writer at a time.
+
+    Of the rows written for one key, that with the highest `order` columns counts, then that written last.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 20):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = (), compact_after: int = 50
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.order = list(order)
         self.compact_after = compact_after
 
     def read(self) -> DataFrame:
@@ -42,8 +47,9 @@ class KeyedTable:
             return rows
         marked = rows.withColumns({"_version": F.lit(0), "_removed": F.lit(False)})
         changes = self.spark.read.schema(marked.schema).parquet(*folders[1:])
-        newest_first = Window.partitionBy(self.keys).orderBy(F.desc("_version"))
-        renewed = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1 AND NOT _removed")
+        rivals = changes.unionByName(marked.join(changes, self.keys, "left_semi")) if self.order else changes
+        best_first = Window.partitionBy(self.keys).orderBy(*map(F.desc, [*self.order, "_version"]))
+        renewed = rivals.withColumn("_rank", F.row_number().over(best_first)).where("_rank = 1 AND NOT _removed")
         return renewed.select(rows.columns).unionByName(rows.join(changes, self.keys, "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:

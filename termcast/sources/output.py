@@ -3,9 +3,11 @@
 import logging
 from typing import Any
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from termcast.domain import STUDENT
+from termcast.session import shuffle_partitions
 from termcast.sources import files
 from termcast.sources.csv_files import write_csv
 from termcast.sources.scratch import new_folder
@@ -14,9 +16,10 @@ log = logging.getLogger(__name__)
 
 
 class Output:
-    """Results go to fixed names inside the folder, so a rerun replaces them and touches nothing else.
+    """Each result has a fixed name inside the folder. Without a folder, the run gets a new one.
 
-    Without a folder, the run gets a new one in the cluster's shared folder.
+    A rerun replaces the results of an earlier run. It fails instead if something else has taken one of
+    their names, so pointing a job at the wrong folder can't destroy data.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, job: str):
@@ -27,13 +30,22 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def _claim(self, name: str) -> str:
+        """The path of a result, after noting in `_written` that the name belongs to a job."""
+        path, note = self.path(name), self.path(f"_written/{name}")
+        if not files.exists(self.spark, note):
+            if files.exists(self.spark, path):
+                raise FileExistsError(f"{path} is not the result of an earlier run, so it won't be replaced")
+            files.write_json(self.spark, note, name)
+        return path
+
     def table(self, name: str, frame: DataFrame) -> DataFrame:
         """Store a Parquet table and return it as stored, so that later steps don't compute it again."""
-        frame.write.parquet(self.path(name), mode="overwrite")
+        frame.write.parquet(self._claim(name), mode="overwrite")
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def csv(self, name: str, frame: DataFrame) -> None:
-        write_csv(frame, self.path(f"{name}.csv"))
+        write_csv(frame, self._claim(f"{name}.csv"), mode="overwrite")
 
     def submission(self, forecasts: DataFrame) -> DataFrame:
         """Store the table `forecasts`, and export its student ids and `pred_` columns as `submission.csv`."""
@@ -41,7 +53,19 @@ class Output:
         self.csv("submission", stored.select(STUDENT, *(name for name in stored.columns if name.startswith("pred_"))))
         return stored
 
+    def text_files(self, name: str, lines: DataFrame, by: str, order: str) -> None:
+        """Write the column `line`, in order, to one file `<name>/<by>=<value>/part-*` per value of `by`."""
+        # The cost is in opening files, not in bytes, so Spark mustn't merge partitions that look small.
+        spread = lines.repartition(shuffle_partitions(self.spark), by).sortWithinPartitions(by, order)
+        writer = spread.select(by, "line").write.partitionBy(by).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").text(self._claim(name))
+
+    def model(self, name: str, model: MLWritable) -> str:
+        """Save an MLlib model and return its path."""
+        model.write().overwrite().save(self._claim(name))
+        return self.path(name)
+
     def report(self, name: str, figures: Any) -> None:
         """Log a few figures and keep them as JSON."""
         log.info("%s: %s", name, figures)
-        files.write_json(self.spark, self.path(f"{name}.json"), figures)
+        files.write_json(self.spark, self._claim(f"{name}.json"), figures)

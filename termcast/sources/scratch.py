@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from termcast.sources import files
+
+_open_scopes: list[list[str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -33,9 +38,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = new_folder(spark, "stage")
     frame.write.parquet(path)
+    if _open_scopes:
+        _open_scopes[-1].append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that `materialize` wrote meanwhile. Use or store job results inside."""
+    _open_scopes.append([])
+    try:
+        yield
+    finally:
+        for path in _open_scopes.pop():
+            file_system, location = files.locate(spark, path)
+            file_system.delete(location, True)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once, keeping its partitions and the order of rows within them."""
     shared_folder(frame.sparkSession)

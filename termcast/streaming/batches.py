@@ -1,6 +1,7 @@
 """Handling a stream batch by batch, with outputs that are safe to write twice."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,15 @@ def for_each_batch(
     return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a batch uses several times, and free them before the next batch."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Add a batch's rows to a Parquet table and return them as stored. A repeated batch replaces its own rows."""
     own_folder = f"{path}/batch={batch_id}"

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termcast.domain import STUDENT
+from termcast.domain import PANEL_KEY, STUDENT
 from termcast.functions.numbers import finite
-from termcast.operators.incremental import changed_histories, effective_postings, next_term_history, stored_panel
-from termcast.operators.panel import PANEL_COLUMNS, faulty_postings, posting_fault, with_term
+from termcast.operators.incremental import next_term_history, renewed_histories, stored_panel
+from termcast.operators.panel import POSTING_ORDER, build_panel, faulty_postings, posting_fault, with_term
 from termcast.sources.keyed_table import KeyedTable
-from termcast.streaming.batches import append_batch, for_each_batch
+from termcast.streaming.batches import append_batch, cached, for_each_batch
 
 
 def panel_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return stored_panel(spark, f"{folder}/panel")
+    return KeyedTable(spark, f"{folder}/panel", PANEL_KEY, POSTING_ORDER)
 
 
 def history_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -27,13 +27,13 @@ def quality_table(spark: SparkSession, folder: str) -> KeyedTable:
 def keep_panel_current(records: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Merge postings into `panel_table`, and add those without a student or valid term to `quarantine`.
 
-    The stored panel is the only state, so nothing that grows with the history is held in executors.
+    The table itself lets the latest posting win. A batch therefore needs no state and doesn't read the
+    table, and its cost doesn't grow with the history.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        panel = panel_table(batch.sparkSession, folder)
         append_batch(faulty_postings(batch), f"{folder}/quarantine", batch_id)
-        panel.upsert(effective_postings(panel.read_if_any(), batch).select(*PANEL_COLUMNS))
+        panel_table(batch.sparkSession, folder).upsert(build_panel(batch))
 
     return for_each_batch(records, merge, folder, every)
 
@@ -42,20 +42,17 @@ def keep_histories_current(records: DataFrame, folder: str, every: str | None =
     """Keep each student's features for their next term in `history_table`, writing only changed students.
 
     A regrade can replace any earlier term, so running sums aren't enough: the students concerned are
-    recomputed from their rows in `panel_table`.
+    recomputed from their rows in a stored panel.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
-        panel = panel_table(spark, folder)
-        stored = panel.read_if_any()
-        changes = effective_postings(stored, batch).persist()
-        try:
+        panel = stored_panel(spark, f"{folder}/panel")
+        with cached(renewed_histories(panel.read_if_any(), batch)) as rows:
             # The panel comes last: until it is written, a repeated batch finds the same changes again.
-            history_table(spark, folder).upsert(next_term_history(changed_histories(stored, changes)))
-            panel.upsert(changes.select(*PANEL_COLUMNS))
-        finally:
-            changes.unpersist()
+            histories = next_term_history(rows, "change")
+            history_table(spark, folder).upsert(histories.dropna(subset="change").drop("change"))
+            panel.upsert(rows.dropna(subset="change").drop("change"))
 
     return for_each_batch(records, merge, folder, every)
 
@@ -78,4 +75,8 @@ def watch_posting_quality(records: DataFrame, folder: str, every: str | None = N
         .groupBy("week_start")
         .agg(F.count("*").alias("n_postings"), *(F.count_if(name).alias(name) for name in faults))
     )
-    return for_each_batch(weekly, lambda weeks, _: quality_table(weeks.sparkSession, folder).upsert(weeks), folder, every)
+
+    def publish(weeks: DataFrame, _: int) -> None:
+        quality_table(weeks.sparkSession, folder).upsert(weeks)
+
+    return for_each_batch(weekly, publish, folder, every)

@@ -24,7 +24,12 @@ def watchlist_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def score_requests(
-    requests: DataFrame, features: DataFrame, snapshot_term: int, model: TreeEnsemble, folder: str, every: str | None = None
+    requests: DataFrame,
+    features: DataFrame,
+    snapshot_term: int,
+    model: TreeEnsemble,
+    folder: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append each request's forecast from the snapshot term to the table that `read_forecasts` reads."""
     snapshot = materialize(snapshot_rows(features, [snapshot_term]))
@@ -58,8 +63,7 @@ def keep_watchlist(
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         revised = append_batch(batch, f"{folder}/revisions", batch_id)
-        their_panel, their_admission = (table.join(revised, STUDENT, "left_semi") for table in (panel, students))
-        forecasts = with_forecast(with_fresh_features(revised, their_panel, their_admission, next_term), model)
+        forecasts = with_forecast(with_fresh_features(revised, panel, students, next_term), model)
         entries = forecasts.select(STUDENT, "request_id", "tc_dangky", "pred_pass_rate")
         watchlist_table(batch.sparkSession, folder).upsert(entries, remove=~is_high_risk())
 

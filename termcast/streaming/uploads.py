@@ -8,9 +8,9 @@ from termcast.domain import FEATURES, PANEL_KEY, SNAPSHOT_TERM, TERM
 from termcast.models.ensemble import TreeEnsemble
 from termcast.operators import uploads
 from termcast.operators.forecasts import with_forecast
-from termcast.operators.panel import known_terms, latest_term
+from termcast.operators.panel import known_terms
 from termcast.sources.scratch import materialize
-from termcast.streaming.batches import append_batch, for_each_batch, read_appended
+from termcast.streaming.batches import append_batch, cached, for_each_batch, read_appended
 
 
 def read_receipts(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,20 +28,16 @@ def serve_uploads(
     """Append the rows of accepted uploads to `forecasts`, rejected ones to `quarantine`, and all to `receipts`."""
     # Sorted by term, the stored features let each batch skip the terms that none of its uploads names.
     features = materialize(features.select(*PANEL_KEY, *FEATURES).sortWithinPartitions(TERM))
-    terms = known_terms(features)
-    latest_term(terms)
+    resolved = uploads.with_snapshot_term(arriving, known_terms(features), snapshot_term)
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        parsed = uploads.with_snapshot_term(uploads.parse_uploads(batch), terms, snapshot_term).persist()
-        try:
+        with cached(uploads.parse_uploads(batch)) as parsed:
             reasons = parsed.where(~uploads.is_accepted()).select("upload_id", F.col("status").alias("reason"))
-            append_batch(batch.join(reasons, "upload_id"), f"{folder}/quarantine", batch_id)
+            append_batch(batch.select(arriving.columns).join(reasons, "upload_id"), f"{folder}/quarantine", batch_id)
 
             scored = with_forecast(uploads.with_upload_features(uploads.upload_requests(parsed), features), model)
-            kept = ("upload_id", *uploads.REQUEST_COLUMNS, "in_snapshot", "pred_pass_rate", "pred_tc_hoanthanh")
+            kept = (*uploads.REQUEST_COLUMNS, "in_snapshot", "pred_pass_rate", "pred_tc_hoanthanh")
             forecasts = append_batch(scored.select(*kept), f"{folder}/forecasts", batch_id)
             append_batch(uploads.receipts(parsed, forecasts), f"{folder}/receipts", batch_id)
-        finally:
-            parsed.unpersist()
 
-    return for_each_batch(arriving, serve, folder, every)
+    return for_each_batch(resolved, serve, folder, every)

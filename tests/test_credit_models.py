@@ -33,7 +33,8 @@ def assert_clearly_better_than_the_mean(found, sides):
     found = with_loads(found, valid)
     assert found.pred_tc_hoanthanh.between(0, found.load).all()
     usual = found[found.load.between(1, 40)]
-    assert rmse(usual.tc_hoanthanh, usual.pred_tc_hoanthanh) < 0.85 * rmse(usual.tc_hoanthanh, train.tc_hoanthanh.mean())
+    of_mean = rmse(usual.tc_hoanthanh, train.tc_hoanthanh.mean())
+    assert rmse(usual.tc_hoanthanh, usual.pred_tc_hoanthanh) < 0.85 * of_mean
 
 
 def test_direct_model(spark, medium_data, sides, tmp_path):
@@ -150,10 +151,11 @@ def test_the_networks_gradient_equals_finite_differences():
 
 def test_the_network_learns_from_order_alone(spark):
     """Rising and falling students have the same grades overall; only the rising ones complete their third term."""
+    rising, falling = [(1, 1.0, 15), (2, 3.0, 15), (3, 2.0, 18)], [(1, 3.0, 15), (2, 1.0, 15), (3, 2.0, 6)]
     rows = [
         (str(student), term, gpa, 2.0, 20, completed, None, None, None, None)
         for student in range(3000)
-        for term, gpa, completed in ([(1, 1.0, 15), (2, 3.0, 15), (3, 2.0, 18)] if student % 2 else [(1, 3.0, 15), (2, 1.0, 15), (3, 2.0, 6)])
+        for term, gpa, completed in (rising if student % 2 else falling)
     ]
     ddl = (
         "ma_so_sv string, term int, gpa double, cpa double, tc_dangky int, tc_hoanthanh int,"

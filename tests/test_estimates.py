@@ -23,7 +23,7 @@ def test_term_profile(spark, request, data):
     folder = request.getfixturevalue(data)
     raw = sql_frame("terms_of_academic_records", folder).dropna(subset=["ma_so_sv", "standard_label"])
     raw = raw[raw.ma_so_sv != ""].assign(gpa=lambda rows: rows.gpa.where(rows.gpa.abs() < float("inf")))
-    periods = {"all": raw, **dict(list(raw.groupby("standard_label"))), **dict(list(raw.groupby(raw.standard_label.str[4:])))}
+    periods = dict([("all", raw), *raw.groupby("standard_label"), *raw.groupby(raw.standard_label.str[4:])])
     found = profiling.approx_term_profile(spark, folder).collect()
     assert sorted(row.period for row in found) == sorted(periods)
     for row in found:
@@ -60,7 +60,8 @@ def test_importance_is_exact_for_a_small_history(spark, small_data, exact_sizes)
 
 def test_a_sample_that_is_too_small_grows_and_repeats(spark, small_data, exact_sizes):
     data, n_rows = Dataset(spark, small_data), int(exact_sizes["count"].iloc[0])
-    first, second = (estimate_attribution_sizes(data.features, n_rows, data.model("live"), first_sample=100) for _ in range(2))
+    model = data.model("live")
+    first, second = (estimate_attribution_sizes(data.features, n_rows, model, first_sample=100) for _ in range(2))
     assert rows_of(first) == approx_rows(rows_of(second), 1e-14)
     for row in first.collect():
         exact = exact_sizes["mean"][row.feature]

@@ -149,5 +149,6 @@ def test_csv_records_survive_a_round_trip(spark):
 
 def test_only_plain_decimals_are_numbers(spark):
     numbers = {"18": 18, " 18.0 ": 18, "+18": 18, "1.5e1": 15, "-.5": -0.5, "18.": 18}
-    numbers |= dict.fromkeys(["18,5", "18 tc", "NaN", "inf", "1e999", "18d", "0x1p3", "１８", ".", "\t18", "18\n", "", None])
+    numbers |= dict.fromkeys(["18,5", "18 tc", "NaN", "inf", "1e999", "18d", "0x1p3"])
+    numbers |= dict.fromkeys(["１８", ".", "\t18", "18\n", "", None])
     assert evaluate(spark, "string", numbers, csv_text.decimal_number(F.col("x"))) == list(numbers.values())

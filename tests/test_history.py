@@ -12,7 +12,7 @@ from termcast.operators import history
 from termcast.operators.direct_features import DIRECT_NUMBERS, DIRECT_VECTORS, DirectFeatures
 from termcast.operators.features import build_features
 from termcast.operators.legacy_history import with_legacy_credit_history
-from termcast.operators.panel import build_panel, choose_term, labelled
+from termcast.operators.panel import build_panel, labelled
 from termcast.operators.requests import with_fresh_features, with_snapshot_features
 from termcast.operators.splits import fold_terms
 from termcast.plans.dataset import Dataset
@@ -108,12 +108,13 @@ def test_history_works_on_other_keys_and_orders(spark):
 
 
 @pytest.mark.parametrize(
-    ("preferred", "chosen"), [("HK1 2022-2023", 20221), ("HK2 2022-2023", 20222), ("HK1 2030-2031", 20223), ("?", 20223)]
+    ("preferred", "chosen"),
+    [("HK1 2022-2023", 20221), ("HK2 2022-2023", 20222), ("HK1 2030-2031", 20223), ("?", 20223)],
 )
-def test_the_preferred_term_falls_back_to_the_latest(spark, preferred, chosen):
+def test_the_preferred_term_falls_back_to_the_latest(spark, tmp_path, preferred, chosen):
     written = [("a", "HK1 2022-2023"), ("a", "2022-2023-2"), ("a", "HK3 2022-2023"), ("", "HK1 2030-2031")]
-    records = samples.frame(spark, RECORDS, samples.postings(*((*keys, 2.0, 2.0, 1, 1) for keys in written)))
-    assert choose_term(records, preferred) == chosen
+    records = samples.postings(*((*keys, 2.0, 2.0, 1, 1) for keys in written))
+    assert Dataset(spark, samples.write_tables(tmp_path, {RECORDS.name: records})).term(preferred) == chosen
 
 
 def test_folds_skip_summer_terms_and_the_first_term():
@@ -123,7 +124,8 @@ def test_folds_skip_summer_terms_and_the_first_term():
 
 def test_request_columns_pass_through_but_never_replace_features(spark, worked_example):
     features = Dataset(spark, worked_example).features
-    asked = small_table(spark, [("SV1", 18, 0.1, "x")] * 2, "ma_so_sv string, tc_dangky int, lag1_gpa double, note string")
+    ddl = "ma_so_sv string, tc_dangky int, lag1_gpa double, note string"
+    asked = small_table(spark, [("SV1", 18, 0.1, "x")] * 2, ddl)
     found = with_snapshot_features(asked, features, 20232)
     assert rows_of(found, "lag1_gpa", "note") == approx_rows([(4, "x"), (4, "x")])
     with pytest.raises(ValueError, match="tc_dangky"):

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from termcast.operators import skew
 from termcast.operators.ordering import with_previous, with_row_number
 from termcast.operators.quantiles import quantiles, value_counts
 from termcast.operators.skew import attach, lookup
@@ -50,7 +51,7 @@ def test_lookup_of_no_rows(skewed):
 def test_attach_broadcasts_only_what_is_small(skewed, plan_of):
     facts, table = skewed
     small, large = attach(facts, table, ["key"]), attach(facts, table, ["key"], max_bytes=1000)
-    assert "BroadcastHashJoin" in plan_of(small) and "Broadcast" not in plan_of(large)
+    assert "SortMergeJoin" not in plan_of(small) and re.search("SortMergeJoin.*LeftOuter", plan_of(large))
     assert rows_of(small) == rows_of(large)
 
 
@@ -94,6 +95,15 @@ def test_all_features_share_one_shuffle_by_student(spark, small_data, plan_of):
     assert plan.count("FileScan") == 2
 
 
+@pytest.mark.parametrize("job", [features.prediction_frame, features.latest_per_student, features.asof_features])
+def test_few_requests_narrow_the_history_at_its_scan(spark, small_data, plan_of, monkeypatch, job):
+    narrowed = job(spark, small_data)
+    assert re.search(r"LeftSemi.*\n(.*(Filter|Project).*\n)*.*FileScan parquet \[record_id", plan_of(narrowed))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 10)
+    whole = job(spark, small_data)
+    assert "Broadcast" not in plan_of(whole) and rows_of(whole) == rows_of(narrowed)
+
+
 @pytest.mark.parametrize("job", [evaluation.batch_score, explanations.top_contributions, risk.risk_bands])
 def test_models_cost_one_trip_to_python(spark, small_data, plan_of, job):
     plan = plan_of(job(spark, small_data))

@@ -10,8 +10,9 @@ from termcast.plans import cleaning, forecasts
 from termcast.sources import files
 from termcast.sources.csv_files import write_csv
 from termcast.sources.keyed_table import KeyedTable
+from termcast.sources.output import Output
 from termcast.sources.schemas import RECORDS, REQUESTS
-from termcast.sources.scratch import materialize, shared_folder, small_table
+from termcast.sources.scratch import materialize, scratch_scope, shared_folder, small_table
 from termcast.sources.tables import Inputs, read_table
 from tests import samples
 from tests.compare import read_export, rows_of
@@ -26,8 +27,9 @@ def test_values_survive_csv(spark, tmp_path):
     texts = ["007", "1e5", " padded ", " ", "\t", '"', '""', 'a"b', '"a" b', "a,b", "\\", '\\"', "#x", "NaN", "null"]
     texts += ["a\nb", "a\r\nb", "a\rb", "\n", "\r", "end\n", "Kỳ \U0001f600", "\ufeffx", "long " * 20_000]
     numbers = [0.1 + 0.2, 1e-320, 1.7976931348623157e308, -0.0, None]
+    posted_at = samples.day(1).replace(microsecond=1)
     rows = [
-        (2**62 + at, text, text, numbers[at % 5], 2.5, -samples.LARGEST_INT, None, samples.day(at).replace(microsecond=at))
+        (2**62 + at, text, text, numbers[at % 5], 2.5, -samples.LARGEST_INT, None, posted_at)
         for at, text in enumerate(texts)
     ]
     write_csv(samples.frame(spark, RECORDS, rows + rows), str(tmp_path / "academic_records.csv"))
@@ -74,8 +76,9 @@ def test_export_files_are_in_name_order(spark, tmp_path, odd_data):
     assert [int(row["ROW_NO"]) for row in read_export(tmp_path / "panel.csv")] == list(range(1, total + 1))
 
 
-def test_rejected_postings_are_kept_whole(spark, tmp_path, odd_data):
-    cleaning.rejected_records(spark, odd_data, str(tmp_path))
+def test_rejected_postings_are_kept_whole_even_if_they_fail_the_job(spark, tmp_path, odd_data):
+    with pytest.raises(ValueError, match="postings lack a student or a valid term"):
+        cleaning.rejected_records(spark, odd_data, str(tmp_path), max_faulty=0)
     stored = spark.read.parquet(str(tmp_path / "quarantine")).where("record_id = 900")
     assert rows_of(stored) == [(900, "tied", "HK1 2023-2024", 1.0, 1.0, 10, 1, samples.day(5), "superseded", 901, 2)]
 
@@ -86,7 +89,7 @@ def pairs(spark, **values):
 
 @pytest.mark.parametrize("compact_after", [2, 20])
 def test_keyed_table_applies_upserts_and_removals_in_order(spark, tmp_path, compact_after):
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after)
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=compact_after)
     assert table.read_if_any() is None
     table.upsert(pairs(spark, a=1, b=1, c=1, d=-1), remove=F.col("value") < 0)
     first = table.read()
@@ -99,6 +102,13 @@ def test_keyed_table_applies_upserts_and_removals_in_order(spark, tmp_path, comp
     assert rows_of(table.read()) == [("z", 9)]
 
 
+def test_keyed_table_keeps_the_highest_in_its_order(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], order=["value"])
+    for values in ({"a": 5, "b": 1, "c": 1}, {"a": 2, "b": 7}, {"b": 3}):
+        table.upsert(pairs(spark, **values))
+    assert rows_of(table.read()) == [("a", 5), ("b", 7), ("c", 1)]
+
+
 def test_keyed_table_ignores_an_unfinished_write(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(pairs(spark, a=1))
@@ -114,6 +124,21 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert str(Path(shared_folder(spark).removeprefix("file:"))) in file
 
 
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(earlier)
+        assert inside.count() == 3
+    assert earlier.count() == 3 and not any(files.exists(spark, file) for file in inside.inputFiles())
+
+
+def test_a_job_never_replaces_what_it_did_not_write(spark, tmp_path):
+    (tmp_path / "submission.csv").write_text("someone's own work")
+    with pytest.raises(FileExistsError, match="submission.csv"):
+        Output(spark, str(tmp_path), "test").csv("submission", spark.range(3))
+    assert (tmp_path / "submission.csv").read_text() == "someone's own work"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -44,7 +44,8 @@ def test_a_refresh_renews_changed_terms_and_those_after_them(spark, tmp_path, wo
     ]
     folder = samples.write_tables(tmp_path / "news", {"academic_records": news})
     source = Inputs(worked_example, {"academic_records": f"{folder}/academic_records.parquet"})
-    assert rows_of(maintenance.refresh_features(spark, source, str(tmp_path)), "ma_so_sv", "hoc_ky", "change", "lag1_gpa") == [
+    renewed = maintenance.refresh_features(spark, source, str(tmp_path))
+    assert rows_of(renewed, "ma_so_sv", "hoc_ky", "change", "lag1_gpa") == [
         ("SV1", "HK1 2023-2024", "replaced", 2),
         ("SV1", "HK2 2023-2024", "downstream", 1),
         ("SV3", "HK1 2022-2023", "inserted", 0),
@@ -99,8 +100,8 @@ def test_fingerprints_tell_tables_apart(spark):
 
 def test_input_fingerprints_change_only_with_their_table(spark, tmp_path, worked_example):
     changed = samples.write_tables(tmp_path, {**samples.WORKED_EXAMPLE, "admission": []})
-    before, after = (set(rows_of(maintenance.input_fingerprints(spark, folder))) for folder in (worked_example, changed))
-    assert [row[:3] for row in after - before] == [("admission", 0, 7)]
+    before, after = (rows_of(maintenance.input_fingerprints(spark, folder)) for folder in (worked_example, changed))
+    assert [row[:3] for row in after if row not in before] == [("admission", 0, 7)]
 
 
 @pytest.fixture(scope="module")
@@ -125,7 +126,7 @@ def test_attributions_are_reused_until_features_or_model_change(spark, tmp_path,
     assert rows_of(again.rows) == rows_of(first.rows)
 
 
-@pytest.mark.parametrize("victim", ["attributions/*.parquet", "manifest.json"])
+@pytest.mark.parametrize("victim", ["attributions-*/*.parquet", "manifest.json"])
 @pytest.mark.parametrize("harm", [Path.unlink, lambda file: file.write_bytes(file.read_bytes()[:20])])
 def test_damaged_attributions_are_replaced(spark, tmp_path, example, victim, harm):
     store = ExplanationStore(spark, str(tmp_path))
@@ -138,4 +139,5 @@ def test_damaged_attributions_are_replaced(spark, tmp_path, example, victim, har
 def test_the_job_reuses_its_store(spark, tmp_path, worked_example):
     runs = [explanations.stored_explanations(spark, worked_example, str(tmp_path)).collect() for _ in range(2)]
     assert [{row.reused for row in rows} for rows in runs] == [{False}, {True}]
-    assert [row.expected_value + sum(row.attributions) for row in sorted(runs[1])] == pytest.approx([1.1, 0.5, 0.5, 0.3])
+    raw_rates = [row.expected_value + sum(row.attributions) for row in sorted(runs[1])]
+    assert raw_rates == pytest.approx([1.1, 0.5, 0.5, 0.3])

@@ -65,7 +65,8 @@ def test_streamed_panel(spark, tmp_path, odd_data, run_with_a_stop):
     panel = run_with_a_stop(streams.stream_current_records, landing, KeyedTable, "upsert", calls=2)
     assert rows_of(panel) == rows_of(cleaning.current_records(spark, odd_data), *panel.columns)
     faulty = sql_frame("rejected_records", odd_data).query("reason != 'superseded'").groupby("reason").deliveries.sum()
-    assert dict(read_appended(spark, f"{landing.output}/quarantine").groupBy("reason").count().collect()) == dict(faulty)
+    quarantine = read_appended(spark, f"{landing.output}/quarantine")
+    assert dict(quarantine.groupBy("reason").count().collect()) == dict(faulty)
 
 
 @pytest.mark.parametrize("writes_before_stop", [3, 4])

@@ -106,15 +106,17 @@ def test_settings_files(spark, tmp_path, caplog):
 
 
 def test_published_nodes_and_saved_model_predict_alike(spark, small_data, tmp_path):
-    (tmp_path / "best_params.json").write_text('{"n_estimators": 3, "max_depth": 7, "subsample": 0.883, "reg_alpha": 1}')
+    settings = {"n_estimators": 3, "learning_rate": 0.25, "max_depth": 7, "subsample": 0.883, "reg_alpha": 1}
+    (tmp_path / "best_params.json").write_text(json.dumps(settings))
     nodes = training.train_final_model(spark, small_data, str(tmp_path)).toPandas()
     data = Dataset(spark, Inputs(small_data, {"model_nodes": str(tmp_path / "model_nodes.parquet")}))
     reloaded = GBTRegressionModel.load(str(tmp_path / "model"))
-    scored = with_raw_rate(reloaded.transform(with_vector(data.features)).drop("features"), data.model("live")).toPandas()
+    predicted = reloaded.transform(with_vector(data.features)).drop("features")
+    scored = with_raw_rate(predicted, data.model("live")).toPandas()
     assert scored.raw_rate.to_numpy() == pytest.approx(scored.prediction.to_numpy(), abs=1e-9)
     assert rmse(scored.pass_rate, scored.raw_rate) < scored.pass_rate.std()
 
-    assert nodes.node_depth.max() == 7 and set(nodes.tree_no) == {0, 1, 2}
+    assert nodes.node_depth.max() == 7 and dict(zip(nodes.tree_no, nodes.tree_weight)) == {0: 1, 1: 0.25, 2: 0.25}
     assert (nodes.query("node_depth == 0").cover / len(scored)).between(0.8, 1).all()
     by_id, splits = nodes.set_index(["tree_no", "node_id"]), nodes.dropna(subset="feature")
     left, right = (by_id.loc[list(zip(splits.tree_no, splits[side]))] for side in ("left_id", "right_id"))
@@ -146,7 +148,7 @@ def test_the_whole_run_from_csv_to_submission(spark, small_data, tmp_path):
 def test_a_fresh_model_explains_all_uploads(spark, odd_data, tmp_path):
     found = uploads.train_and_explain_uploads(spark, odd_data, str(tmp_path), max_trees=2).toPandas()
     assert len(found) == len(found.merge(sql_frame("upload_rows", odd_data), on=["upload_id", "row_no"], how="outer"))
-    assert (found.expected_value + found.attributions.map(sum)).to_numpy() == pytest.approx(found.raw_rate.to_numpy(), abs=1e-9)
+    assert (found.expected_value + found.attributions.map(sum) - found.raw_rate).abs().max() < 1e-9
     assert (found.pred_tc_hoanthanh == np.clip(found.raw_rate, 0, 1) * found.tc_dangky).all()
     accepted = sql_frame("upload_validation", odd_data).query("status == 'ok'")
     for upload in accepted.itertuples():

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from termcast.operators import uploads
 from termcast.operators.quality import check_requests
+from termcast.sources.output import Output
 from termcast.sources.schemas import UPLOADS
 from termcast.sources.scratch import small_table
 from tests import samples
@@ -32,24 +33,27 @@ def test_each_fault_has_its_status(spark):
 def test_short_records_are_padded_and_the_first_of_repeated_names_counts(spark):
     requests = uploads.upload_requests(parsed(spark, "MA_SO_SV,TC_DANGKY,TC_DANGKY\n a ,1.5e1,2\nb"))
     assert rows_of(requests, *uploads.REQUEST_COLUMNS) == [
-        (1, [" a ", "1.5e1", "2"], " a ", None, True, 15),
-        (2, ["b", None, None], "b", None, False, 0),
+        (1, 1, [" a ", "1.5e1", "2"], " a ", None, True, 15),
+        (1, 2, ["b", None, None], "b", None, False, 0),
     ]
 
 
 def test_a_long_upload_is_answered_in_headed_pieces(spark, tmp_path):
-    files = parsed(spark, "MA_SO_SV,TC_DANGKY\n" + "".join(f"s{number},1\n" for number in range(25)), "TC_DANGKY,MA_SO_SV")
+    long_text = "MA_SO_SV,TC_DANGKY\n" + "".join(f"s{number},1\n" for number in range(25))
+    files = parsed(spark, long_text, "TC_DANGKY,MA_SO_SV")
     answered = uploads.upload_requests(files).withColumns(dict.fromkeys(uploads.ANSWER_COLUMNS, F.lit("x\ny")))
-    uploads.write_answers(files, answered.repartition(4), str(tmp_path), rows_per_file=10)
-    pieces = [read_export(tmp_path / name) for name in ("upload=1", "upload=1-2", "upload=1-3")]
+    lines = uploads.answer_lines(files, answered.repartition(4), rows_per_file=10)
+    Output(spark, str(tmp_path), "test").text_files("answers", lines, by="upload", order="row_no")
+    pieces = [read_export(tmp_path / "answers" / name) for name in ("upload=1", "upload=1-2", "upload=1-3")]
     assert [len(piece) for piece in pieces] == [10, 10, 5]
     assert [row["MA_SO_SV"] for piece in pieces for row in piece] == [f"s{number}" for number in range(25)]
-    (only_header,) = (tmp_path / "upload=2").glob("part-*")
+    (only_header,) = (tmp_path / "answers" / "upload=2").glob("part-*")
     assert only_header.read_text() == "TC_DANGKY,MA_SO_SV,PRED_PASS_RATE,PRED_TC_HOANTHANH,GHI_CHU_SHAP\n"
 
 
 def test_request_checks_report_absent_columns_and_free_text(spark):
-    rows = small_table(spark, [("a", "18"), (" b", "18 tc"), ("", None), (None, "400")], "ma_so_sv string, tc_dangky string")
+    asked = [("a", "18"), (" b", "18 tc"), ("", None), (None, "400")]
+    rows = small_table(spark, asked, "ma_so_sv string, tc_dangky string")
     assert rows_of(check_requests(rows)) == [
         ("hoc_ky", False, 4, 4, 0),
         ("ma_so_sv", True, 4, 2, 1),
