@@ -59,32 +59,39 @@ def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
 def build_ensemble(table: pa.Table, features: Sequence[str]) -> TreeEnsemble:
     """The ensemble of one model's rows of a node table.
 
-    A damaged node, which is neither a whole split nor a leaf with a value, becomes a leaf worth 0.
+    Of a damaged model, all that can be used is kept. A split without a threshold sends every row right, and
+    a row that meets a missing feature, child or leaf value gets nothing from that tree.
     """
     nodes = table.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
     nodes = nodes.sort_values(["tree_no", "node_depth", "node_id"], ignore_index=True)
     feature = pd.Index([name.upper() for name in features]).get_indexer(nodes.feature)
-    unknown = nodes.feature[(feature < 0) & nodes.feature.notna()].unique()
+    is_split = feature >= 0
+    unknown = nodes.feature[~is_split & nodes.feature.notna()].unique()
     if len(unknown):
         raise ValueError(f"The model splits on unknown features: {', '.join(unknown)}")
 
     def ids(column: str) -> pd.MultiIndex:
         return pd.MultiIndex.from_frame(nodes[["tree_no", column]])
 
-    left, right = (ids("node_id").get_indexer(ids(side)) for side in ("left_id", "right_id"))
-    is_split = (feature >= 0) & (left >= 0) & (right >= 0) & nodes.threshold.notna().to_numpy()
-    own = np.arange(len(nodes))
+    def child(side: str) -> np.ndarray:
+        found = ids("node_id").get_indexer(ids(side))
+        return np.where(is_split, np.where(found < 0, dead_end, found), np.arange(len(nodes)))
+
+    # One more leaf, worth nothing, stands in for all missing children.
+    dead_end = len(nodes)
+    left, right = child("left_id"), child("right_id")
+    incomplete_split = (left == dead_end) | (right == dead_end) | nodes.threshold.isna()
     tree_numbers, roots = np.unique(nodes.tree_no.to_numpy(), return_index=True)
     return TreeEnsemble(
         features=tuple(features),
         tree_numbers=tree_numbers,
         roots=roots,
         depths=np.maximum.reduceat(nodes.node_depth.to_numpy(), roots),
-        split_feature=np.where(is_split, feature, 0),
-        threshold=nodes.threshold.fillna(0.0).to_numpy(),
-        left=np.where(is_split, left, own),
-        right=np.where(is_split, right, own),
-        value=(nodes.tree_weight * nodes.leaf_value).fillna(0.0).to_numpy(),
-        cover=nodes.cover.to_numpy(dtype=float),
-        n_damaged=int((~is_split & nodes.leaf_value.isna()).sum()),
+        split_feature=np.append(feature.clip(0), 0),
+        threshold=np.append(nodes.threshold.fillna(-np.inf), 0.0),
+        left=np.append(left, dead_end),
+        right=np.append(right, dead_end),
+        value=np.append((nodes.tree_weight * nodes.leaf_value).fillna(0.0), 0.0),
+        cover=np.append(nodes.cover.to_numpy(dtype=float), 1.0),
+        n_damaged=int(np.where(is_split, incomplete_split, nodes.leaf_value.isna()).sum()),
     )

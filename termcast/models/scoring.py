@@ -32,7 +32,7 @@ def load_ensemble(nodes: DataFrame, features: Sequence[str] = FEATURES, max_node
         raise ValueError(f"A model must have from 1 to {max_nodes} nodes")
     model = build_ensemble(table, features)
     if model.n_damaged:
-        log.warning("%d nodes of the model are incomplete and count as leaves worth 0", model.n_damaged)
+        log.warning("%d nodes of the model are incomplete, so its forecasts lack part of their trees", model.n_damaged)
     return model
 
 

@@ -5,7 +5,7 @@ WITH RECURSIVE walk AS (
     SELECT row_key, CASE WHEN feature_value <= threshold THEN left_id ELSE right_id END
     FROM walk JOIN model_nodes USING (node_id) JOIN inputs_of_$rows USING (row_key, feature)
 ), rates AS (
-    SELECT row_key, sum(tree_weight * leaf_value) AS raw_rate
+    SELECT row_key, coalesce(sum(tree_weight * leaf_value), 0) AS raw_rate
     FROM walk JOIN model_nodes USING (node_id)
     GROUP BY row_key
 )

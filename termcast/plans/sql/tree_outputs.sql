@@ -5,6 +5,6 @@ WITH RECURSIVE walk AS (
     SELECT row_key, CASE WHEN feature_value <= threshold THEN left_id ELSE right_id END
     FROM walk JOIN model_nodes USING (node_id) JOIN inputs_of_$rows USING (row_key, feature)
 )
-SELECT row_key, model_name, tree_no, tree_weight * leaf_value AS output
+SELECT row_key, model_name, tree_no, coalesce(sum(tree_weight * leaf_value), 0) AS output
 FROM walk JOIN model_nodes USING (node_id)
-WHERE leaf_value IS NOT NULL
+GROUP BY ALL

@@ -102,13 +102,17 @@ def test_contributions_rank_by_size_then_feature_order():
     assert largest_first(attributions).ravel().tolist() == [2, 3, 0, 5, 1, 4]
 
 
-def test_damaged_nodes_count_as_empty_leaves(spark, caplog):
-    nodes = samples.frame(spark, MODEL_NODES, samples.TWO_TREES).replace(16.0, None, "threshold")
+@pytest.mark.parametrize(
+    ("column", "lost", "raw_rate"),
+    [("threshold", 16.0, 0.6), ("right_id", 4, 0.8), ("left_id", 3, 0.2), ("leaf_value", 0.6, 0.2)],
+)
+def test_a_damaged_model_is_used_as_far_as_it_goes(spark, caplog, column, lost, raw_rate):
+    nodes = samples.frame(spark, MODEL_NODES, samples.TWO_TREES).replace(lost, None, column)
     rows = small_table(spark, [(0.5, 3.0)], "hist_pass_rate double, lag1_gpa double")
     explained = with_attributions(rows, load_ensemble(nodes)).first()
-    assert explained.raw_rate == pytest.approx(0.2)
-    assert explained.expected_value + sum(explained.attributions) == pytest.approx(0.2)
-    assert "incomplete" in caplog.text
+    assert explained.raw_rate == pytest.approx(raw_rate)
+    assert explained.expected_value + sum(explained.attributions) == pytest.approx(raw_rate)
+    assert "1 nodes of the model are incomplete" in caplog.text
 
 
 def test_models_that_cannot_be_used_are_refused(spark):
