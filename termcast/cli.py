@@ -80,6 +80,7 @@ def _add_job(commands, name: str, job: Job) -> None:
         "--input", nargs=2, action="append", default=[], metavar=("TABLE", "PATH"), help="another place for a table"
     )
     parser.add_argument("--feature-store", help="stored feature table to use instead of computing the features")
+    parser.add_argument("--upload-files", help="CSV file, or folder of them, to use instead of the table uploads")
     parser.add_argument("--single-line-csv", action="store_true", help="no CSV value holds a line break")
     parser.add_argument("--master", help="Spark master, when not run through spark-submit")
     if "max_trees" in parameters:
@@ -108,7 +109,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("termcast").setLevel(logging.INFO)
     spark, job = build_session(args.master), jobs[args.job]
-    inputs = Inputs(args.data, dict(args.input), args.feature_store, multiline_csv=not args.single_line_csv)
+    inputs = Inputs(
+        args.data,
+        paths=dict(args.input),
+        feature_store=args.feature_store,
+        upload_files=args.upload_files,
+        multiline_csv=not args.single_line_csv,
+    )
     given = {**(_FULL_SIZE if getattr(args, "full", False) else {}), **vars(args)}
     with scratch_scope(spark):
         result = job(spark, inputs, **{name: given[name] for name in _own_parameters(job) if name in given})

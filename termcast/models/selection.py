@@ -1,6 +1,7 @@
 """Judging models on terms that they were not fitted on. All inputs are materialized rows of `with_vector`."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from itertools import product
 from typing import NamedTuple
@@ -17,9 +18,22 @@ from termcast.functions.terms import format_term
 from termcast.models.boosting import MAX_BINS, boosted_trees, fit_boosted
 from termcast.models.settings import BoostSettings
 from termcast.operators.splits import strict_split, train_and_valid
-from termcast.session import map_concurrently
+from termcast.session import Item, Result, map_concurrently
 from termcast.sources.scratch import shared_folder, small_table
 
+MAX_FITS_AT_ONCE = 8
+
+
+def fit_each(rows: DataFrame, fit: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run one fit on the rows per item, and return the results in order.
+
+    A fit is a long chain of short jobs, so overlapping several keeps executors busy. Each also caches its own
+    binned copy of the rows, so the more partitions there are per core, the fewer run at once.
+    """
+    spark = rows.sparkSession
+    waves = math.ceil(rows.rdd.getNumPartitions() / spark.sparkContext.defaultParallelism)
+    return map_concurrently(spark, fit, items, at_once=max(1, MAX_FITS_AT_ONCE // max(1, waves)))
+
 
 class MeanBaseline(NamedTuple):
     """The sizes of a split, and the validation error of always predicting the training mean."""
@@ -53,7 +67,7 @@ def validate_over_time(rows: DataFrame, valid_terms: Sequence[int], settings: Bo
         baseline = mean_baseline(fold, label)
         return format_term(term), *baseline, settings.n_estimators, validation_rmse(fold, settings, label)
 
-    results = map_concurrently(rows.sparkSession, judge, valid_terms)
+    results = fit_each(rows, judge, valid_terms)
     return small_table(
         rows.sparkSession,
         [(fold, *result) for fold, result in enumerate(results, start=1)],
@@ -78,7 +92,7 @@ def search_grid(
 
     baseline = mean_baseline(rows, label)
     grid = list(product(depths, leaf_sizes, feature_percents))
-    errors = map_concurrently(rows.sparkSession, judge, grid)
+    errors = fit_each(rows, judge, grid)
     _, best = min(zip(errors, grid))
     return small_table(
         rows.sparkSession,
@@ -111,7 +125,7 @@ def forecast_with_each(rows: DataFrame, estimators: Mapping[str, Estimator]) ->
     """Fit all on the "train" rows; return each "valid" row per `model_kind`, with `pred_tc_hoanthanh`."""
     shared_folder(rows.sparkSession)
     train, valid = train_and_valid(rows)
-    models = map_concurrently(rows.sparkSession, lambda estimator: estimator.fit(train), estimators.values())
+    models = fit_each(rows, lambda estimator: estimator.fit(train), estimators.values())
     for kind, model in zip(estimators, models):
         valid = model.setPredictionCol(kind).transform(valid)
     long = valid.unpivot(rows.drop("features").columns, list(estimators), "model_kind", "pred_tc_hoanthanh")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termcast.functions.numbers import quoted
 from termcast.session import shuffle_partitions
 from termcast.sources.scratch import small_table
 
@@ -15,6 +16,9 @@ MAX_BROADCAST_KEYS = 500_000
 
 # Only the heaviest keys are salted. Any other holds under 1/10,000 of the rows and joins as it is.
 _MAX_SALTED_KEYS = 10_000
+
+# A salt takes only a part of a task, so that the load stays even when several salts meet in one.
+_SALTS_PER_TASK = 8
 _MIN_ROWS_PER_TASK = 4_000
 
 
@@ -48,29 +52,34 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], hot_rows: in
     key_hash = F.xxhash64(F.col(keys[0]).cast(facts.select(keys[0]).schema[0].dataType))
     if total <= MAX_BROADCAST_KEYS:
         table = table.where(key_hash.isin(F.broadcast(facts.select(key_hash))))
+
     partitions = min(shuffle_partitions(facts.sparkSession), 1 + total // _MIN_ROWS_PER_TASK)
-    salts = _salts_of_hot_keys(facts, key_hash, hot_rows, total / partitions) if total > hot_rows else None
-    if salts is None:
-        return facts.repartition(partitions, *keys).join(table, keys, "left")
+    rows_per_salt = total / partitions / _SALTS_PER_TASK
+    if total > hot_rows and (hot := _hot_keys(facts, key_hash, max(hot_rows, rows_per_salt))):
+        salts = {hashed: math.ceil(rows / rows_per_salt) for hashed, rows in hot.items()}
+        facts, table = _salted(facts, table, key_hash, salts)
+        keys.append("_salt")
+    return facts.repartition(partitions, *keys).join(table, keys, "left").drop("_salt")
+
+
+def _hot_keys(facts: DataFrame, key_hash: Column, above: float) -> dict[int, int]:
+    """The row counts of the heaviest keys, by hash."""
+    counts = facts.groupBy(key_hash).count().where(F.col("count") > above)
+    return dict(counts.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS))
+
+
+def _salted(facts: DataFrame, table: DataFrame, key_hash: Column, salts: dict[int, int]) -> tuple[DataFrame, DataFrame]:
+    """Give each fact one `_salt` of those that its key has, and copy each table row to all of them."""
+    salt_counts = F.broadcast(small_table(facts.sparkSession, salts.items(), "_key bigint, _salts bigint"))
 
-    def with_salt_count(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_key", key_hash).join(F.broadcast(salts), "_key", "left").fillna({"_salts": 1})
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        counted = rows.withColumn("_key", key_hash).join(salt_counts, "_key", "left").fillna({"_salts": 1})
+        return counted.withColumn("_salt", salt).drop("_key", "_salts")
 
     # Unlike a random number, this salt is the same when a lost task is run again.
-    own_salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), F.col("_salts"))
+    one_salt = F.pmod(F.xxhash64(*map(quoted, facts.columns), F.spark_partition_id()), F.col("_salts"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    salted_facts = with_salt_count(facts).select(*facts.columns, own_salt.alias("_salt"))
-    salted_table = with_salt_count(table).select(*table.columns, every_salt.alias("_salt"))
-    on = [*keys, "_salt"]
-    return salted_facts.repartition(partitions, *on).join(salted_table, on, "left").drop("_salt")
-
-
-def _salts_of_hot_keys(facts: DataFrame, key_hash: Column, hot_rows: int, task_rows: float) -> DataFrame | None:
-    """Hashes of the hot keys, with enough salts that each takes an eighth of a task; None without any."""
-    counts = facts.groupBy(key_hash).count().where(F.col("count") > hot_rows)
-    heaviest = counts.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)
-    salts = [(hashed, math.ceil(8 * rows / task_rows)) for hashed, rows in heaviest if 8 * rows > task_rows]
-    return small_table(facts.sparkSession, salts, "_key bigint, _salts bigint") if salts else None
+    return with_salt(facts, one_salt), with_salt(table, every_salt)
 
 
 def attach(

@@ -24,7 +24,7 @@ from termcast.operators.panel import (
 from termcast.operators.requests import with_fresh_features, with_snapshot_features
 from termcast.operators.skew import on_all_cores
 from termcast.sources.schemas import ADMISSION, MODEL_NODES, RECORDS, REQUESTS, UPLOADS, Table, require_columns
-from termcast.sources.tables import Inputs, read_table, stream_table
+from termcast.sources.tables import Inputs, read_table, read_upload_files, stream_table
 
 # A folder that holds the input tables, or a fuller description of where they are.
 Source = str | Inputs
@@ -51,6 +51,8 @@ class Dataset:
 
     @cached_property
     def uploads(self) -> DataFrame:
+        if self.inputs.upload_files:
+            return read_upload_files(self.spark, self.inputs.upload_files)
         return on_all_cores(read_table(self.spark, self.inputs, UPLOADS), UPLOADS.row_id)
 
     @cached_property

@@ -7,7 +7,7 @@ from termcast.domain import HOLDOUT_TERM, LIVE_MODEL, PANEL_KEY, SEED, SNAPSHOT_
 from termcast.functions.notes import DEFAULT_NOTE_LENGTH
 from termcast.models.scoring import with_attributions
 from termcast.models.surrogate import with_surrogate
-from termcast.operators import explanations
+from termcast.operators import explanations, importance
 from termcast.operators.explanation_store import ExplanationStore
 from termcast.operators.requests import with_snapshot_features
 from termcast.plans.dataset import Dataset, Source
@@ -76,7 +76,7 @@ def global_importance(
     """A model's features ranked by split gain and by mean absolute attribution on the holdout."""
     data = Dataset(spark, source)
     explained = with_attributions(data.features_in(valid_term), data.model(model))
-    ranked = explanations.rank_features(explained, data.nodes_of(model))
+    ranked = importance.rank_features(explained, data.nodes_of(model))
     return ranked.select("feature", "n_splits", "gain_share", "mean_abs", "gain_rank", "attribution_rank", "in_top10")
 
 
@@ -85,7 +85,7 @@ def attribution_summary(
 ) -> DataFrame:
     """Which way, and how far, each feature moves forecasts on the holdout; importance alone shows no direction."""
     data = Dataset(spark, source)
-    return explanations.attribution_directions(with_attributions(data.features_in(valid_term), data.model(model)))
+    return importance.attribution_directions(with_attributions(data.features_in(valid_term), data.model(model)))
 
 
 def approx_global_importance(
@@ -94,7 +94,7 @@ def approx_global_importance(
     """Each feature's mean absolute attribution over the whole history, estimated to within 5% from a sample."""
     data = Dataset(spark, source)
     n_rows = data.postings.select(*PANEL_KEY).distinct().count()
-    return explanations.estimate_attribution_sizes(data.features, n_rows, data.model(model), seed=seed)
+    return importance.estimate_attribution_sizes(data.features, n_rows, data.model(model), seed=seed)
 
 
 def local_surrogate_explanations(

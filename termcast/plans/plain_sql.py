@@ -1,6 +1,7 @@
 """What the jobs compute, stated a second time in plain DuckDB SQL, as a specification and a cross-check.
 
-Each file in `sql/` is one SELECT. It may read the input tables and, by name, the results of other files.
+Each file in `sql/` is one SELECT for the job of its name, and `sql/steps/` has the steps that jobs share. A file
+may read the input tables and, by name, the results of other files.
 The name `a_of_b` stands for the file `a` with `b` in place of its `$rows`. The statements aim to be
 obvious, not fast, and are meant for small data.
 """
@@ -12,7 +13,7 @@ SQL_FOLDER = Path(__file__).with_name("sql")
 
 
 def sql_files(*more_folders: Path) -> dict[str, Path]:
-    return {file.stem: file for folder in (SQL_FOLDER, *more_folders) for file in folder.glob("*.sql")}
+    return {file.stem: file for folder in (SQL_FOLDER, *more_folders) for file in folder.rglob("*.sql")}
 
 
 def statement(name: str, *more_folders: Path) -> str:

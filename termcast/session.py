@@ -38,11 +38,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
-    """Run one Spark action per item, several at a time, and return the results in order.
-
-    A model fit is a long chain of short jobs. Overlapping independent chains keeps executors
-    busy while each one waits for its slowest task.
-    """
+    """Run one Spark action per item, several at a time, and return the results in order."""
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termcast.sources import files
 from termcast.sources.csv_files import read_csv
-from termcast.sources.schemas import Table, require_columns
+from termcast.sources.schemas import UPLOADS, Table, require_columns
 from termcast.sources.scratch import materialize
 
 
@@ -18,15 +18,19 @@ class Inputs:
     """Where a job finds its tables.
 
     A table is `<folder>/<name>.parquet` or `<folder>/<name>.csv`, each a file or a folder of files,
-    unless `paths` names another place for it. `feature_store` names a stored feature table to use
-    instead of computing the features again. `multiline_csv=False` promises that no CSV value holds
-    a line break, which lets Spark split a large file among tasks. `files_per_batch` limits the size
-    of a batch when a table is read as a stream.
+    unless `paths` names another place for it.
+
+    Attributes:
+        feature_store: a stored feature table to use instead of computing panel and features again.
+        upload_files: an adviser's CSV file, or a folder of them, to use instead of the table `uploads`.
+        multiline_csv: False promises that no CSV value holds a line break, so Spark can split a large file.
+        files_per_batch: the most files in one batch, when a table is read as a stream.
     """
 
     folder: str
     paths: Mapping[str, str] = field(default_factory=dict)
     feature_store: str | None = None
+    upload_files: str | None = None
     multiline_csv: bool = True
     files_per_batch: int = 1000
 
@@ -60,6 +64,17 @@ def read_table(spark: SparkSession, inputs: Inputs, table: Table) -> DataFrame:
         raise OSError(f"Unreadable input file: {path}") from error
 
 
+def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each file as one row of `uploads` with default settings. Its id is a hash of its path."""
+    uploads = spark.read.text(path, wholetext=True).selectExpr(
+        "shiftrightunsigned(xxhash64(_metadata.file_path), 1) AS upload_id",
+        "_metadata.file_modification_time AS received_at",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "value AS csv_text",
+    )
+    return _conform(uploads, UPLOADS, path)
+
+
 def stream_table(spark: SparkSession, inputs: Inputs, table: Table) -> DataFrame:
     """The Parquet files that arrive in the table's folder, as a stream with the declared schema."""
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", inputs.files_per_batch)

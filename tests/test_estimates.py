@@ -3,7 +3,7 @@
 import pandas as pd
 import pytest
 
-from termcast.operators.explanations import estimate_attribution_sizes
+from termcast.operators.importance import estimate_attribution_sizes
 from termcast.plans import explanations, preparation, profiling
 from termcast.plans.dataset import Dataset
 from tests.compare import approx_rows, rows_of, sql_frame
@@ -46,6 +46,13 @@ def test_cohort_medians(spark, odd_data):
         assert_near_quantile(row.fill_value, values, 0.5)
 
 
+def test_scores_can_be_filled_with_the_mean(spark, odd_data):
+    students = sql_frame("current_admission", odd_data).set_index("ma_so_sv")
+    expected = students.diem_chuan.fillna(students.groupby("nam_tuyensinh").diem_chuan.transform("mean"))
+    found = preparation.impute_by_cohort(spark, odd_data, statistic="mean").toPandas().set_index("ma_so_sv")
+    assert found.diem_chuan.to_dict() == pytest.approx(expected.to_dict(), nan_ok=True)
+
+
 @pytest.fixture(scope="module")
 def exact_sizes(small_data):
     attributions = sql_frame("attributions_of_training_matrix", small_data)

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from termcast.operators import skew
+from termcast.operators.importance import sample_students
 from termcast.operators.ordering import with_previous, with_row_number
 from termcast.operators.quantiles import quantiles, value_counts
 from termcast.operators.skew import attach, lookup
 from termcast.plans import evaluation, explanations, features, history, risk, uploads
+from termcast.plans.dataset import Dataset
 from termcast.sources.scratch import small_table
 from tests.compare import rows_of
 
@@ -104,6 +106,15 @@ def test_few_requests_narrow_the_history_at_its_scan(spark, small_data, plan_of,
     assert "Broadcast" not in plan_of(whole) and rows_of(whole) == rows_of(narrowed)
 
 
+def test_a_sample_of_students_is_drawn_at_the_scans(spark, small_data, plan_of):
+    plan = plan_of(sample_students(Dataset(spark, small_data).features, 0.1, seed=1))
+    assert len(re.findall(r"Filter.*xxhash64.*\n.*FileScan", plan)) == 2
+
+
+def test_the_as_of_join_reuses_the_shuffle_by_student(spark, small_data, plan_of):
+    assert "hashpartitioning(_student" not in plan_of(features.asof_features(spark, small_data))
+
+
 @pytest.mark.parametrize("job", [evaluation.batch_score, explanations.top_contributions, risk.risk_bands])
 def test_models_cost_one_trip_to_python(spark, small_data, plan_of, job):
     plan = plan_of(job(spark, small_data))

@@ -1,5 +1,6 @@
 """CSV files, stored tables and the shared folder. The damaged files here are made up for the tests."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -36,6 +37,14 @@ def test_values_survive_csv(spark, tmp_path):
     assert rows_of(read_table(spark, Inputs(str(tmp_path)), RECORDS)) == sorted(rows + rows, key=lambda row: row[0])
 
 
+def test_random_text_survives_csv(spark, tmp_path):
+    draw, letters = random.Random(4), '\0\x01\t\n\r\x1a "#\',;\\a0\x7f\x85\xa0\u2028\ufeff\uffff\U0001f600'
+    texts = ["".join(draw.choices(letters, k=draw.randint(1, 5))) for _ in range(4000)]
+    rows = samples.requests(*((student, label, 1) for student, label in zip(texts, reversed(texts))))
+    write_csv(samples.frame(spark, REQUESTS, rows), str(tmp_path / "forecast_requests.csv"))
+    assert rows_of(read_table(spark, Inputs(str(tmp_path)), REQUESTS)) == rows
+
+
 def test_empty_text_and_non_finite_numbers_load_as_null(spark, tmp_path):
     rows = samples.postings(("", None, samples.NAN, -samples.INF, None, 0))
     write_csv(samples.frame(spark, RECORDS, rows), str(tmp_path / "academic_records.csv"))
