@@ -26,7 +26,6 @@ from termcast.plans import (
     uploads,
 )
 from termcast.session import build_session
-from termcast.sources.output import Output
 from termcast.sources.scratch import scratch_scope
 from termcast.sources.tables import Inputs
 
@@ -49,6 +48,17 @@ _JOB_MODULES = (
     streams,
 )
 
+_OPTION_HELP = {
+    "output": "folder for the files that the job writes",
+    "model": "name of a saved model in model_nodes",
+    "snapshot_term": "term to take features from; the latest if the history lacks it",
+    "valid_term": "term to hold out for validation",
+    "next_term": "term to forecast where a request names none",
+    "settings_file": "JSON file of tree settings; otherwise best_params.json in the output folder",
+    "max_trees": "most trees in any fit",
+    "every": "keep running, and look for new files at this interval",
+}
+
 # What `--full` puts in place of the quick defaults.
 _FULL_SIZE = {"max_trees": None, "trials": FULL_TRIALS}
 
@@ -71,11 +81,7 @@ def _add_job(commands, name: str, job: Job) -> None:
     text, parameters = inspect.getdoc(job), _own_parameters(job)
     parser = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
     parser.add_argument("data", help="folder of the input tables, each <name>.parquet or <name>.csv")
-    parser.add_argument(
-        "--output",
-        required="output" in parameters and parameters["output"].default is inspect.Parameter.empty,
-        help="folder for the result and the job's files; without it the first rows are shown",
-    )
+    parser.add_argument("--save", help="new Parquet table for the returned rows; without it the first are shown")
     parser.add_argument(
         "--input", nargs=2, action="append", default=[], metavar=("TABLE", "PATH"), help="another place for a table"
     )
@@ -86,29 +92,19 @@ def _add_job(commands, name: str, job: Job) -> None:
     if "max_trees" in parameters:
         parser.add_argument("--full", action="store_true", help="fit at full size instead of making a quick run")
     for option, parameter in parameters.items():
-        if option != "output":
-            required = parameter.default is inspect.Parameter.empty
-            parser.add_argument(
-                f"--{option.replace('_', '-')}",
-                type=(get_args(parameter.annotation) or [parameter.annotation])[0],
-                nargs="+" if get_origin(parameter.annotation) is Sequence else None,
-                required=required,
-                default=argparse.SUPPRESS,
-                help=None if required else f"default: {parameter.default}",
-            )
+        required = parameter.default is inspect.Parameter.empty
+        parser.add_argument(
+            f"--{option.replace('_', '-')}",
+            type=(get_args(parameter.annotation) or [parameter.annotation])[0],
+            nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+            required=required,
+            default=argparse.SUPPRESS,
+            help=_OPTION_HELP.get(option, "") + ("" if required else f" (default: {parameter.default})"),
+        )
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="termcast", description="Forecast and explain students' completed credits.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    jobs = all_jobs()
-    for name, job in jobs.items():
-        _add_job(commands, name, job)
-    args = parser.parse_args(argv)
-
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("termcast").setLevel(logging.INFO)
-    spark, job = build_session(args.master), jobs[args.job]
+def _run(job: Job, args: argparse.Namespace) -> None:
+    spark = build_session(args.master)
     inputs = Inputs(
         args.data,
         paths=dict(args.input),
@@ -119,7 +115,23 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = {**(_FULL_SIZE if getattr(args, "full", False) else {}), **vars(args)}
     with scratch_scope(spark):
         result = job(spark, inputs, **{name: given[name] for name in _own_parameters(job) if name in given})
-        if args.output:
-            Output(spark, args.output, args.job).table(f"{args.job}.parquet", result)
+        if args.save:
+            result.write.parquet(args.save)
         else:
             result.show()
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(prog="termcast", description="Forecast and explain students' completed credits.")
+    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    jobs = all_jobs()
+    for name, job in jobs.items():
+        _add_job(commands, name, job)
+    args = parser.parse_args(argv)
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("termcast").setLevel(logging.INFO)
+    try:
+        _run(jobs[args.job], args)
+    except (OSError, ValueError) as error:
+        parser.exit(1, f"{args.job} failed: {error}\n")

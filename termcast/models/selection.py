@@ -21,7 +21,7 @@ from termcast.operators.splits import strict_split, train_and_valid
 from termcast.session import Item, Result, map_concurrently
 from termcast.sources.scratch import shared_folder, small_table
 
-MAX_FITS_AT_ONCE = 8
+MAX_FITS_AT_ONCE = 5
 
 
 def fit_each(rows: DataFrame, fit: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

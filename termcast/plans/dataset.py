@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termcast.domain import FEATURES, TERM
+from termcast.domain import FEATURES, PANEL_KEY, TERM
 from termcast.functions.terms import try_parse_term
 from termcast.models.ensemble import TreeEnsemble
 from termcast.models.scoring import load_ensemble
@@ -62,9 +62,11 @@ class Dataset:
     def stream(self, table: Table) -> DataFrame:
         return stream_table(self.spark, self.inputs, table)
 
-    @property
+    @cached_property
     def deliveries(self) -> dict[str, DataFrame]:
-        """The three raw tables that the registrar delivers, by name."""
+        """The three raw tables that the registrar delivers, by name. All must exist before any is loaded."""
+        for table in (RECORDS, ADMISSION, REQUESTS):
+            self.inputs.locate(self.spark, table)
         return {RECORDS.name: self.records, ADMISSION.name: self.admission, REQUESTS.name: self.requests}
 
     def delivery_sizes(self) -> dict[str, dict[str, int]]:
@@ -78,6 +80,11 @@ class Dataset:
     def panel(self) -> DataFrame:
         return self.features.select(*PANEL_COLUMNS) if self.inputs.feature_store else build_panel(self.records)
 
+    @cached_property
+    def panel_keys(self) -> DataFrame:
+        """The students and terms of the panel, which can be had without choosing among postings."""
+        return (self.features if self.inputs.feature_store else self.postings).select(*PANEL_KEY).distinct()
+
     @cached_property
     def students(self) -> DataFrame:
         return build_students(self.admission)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termcast.domain import HOLDOUT_TERM, LIVE_MODEL, PANEL_KEY, SEED, SNAPSHOT_TERM, STUDENT, TERM
+from termcast.domain import HOLDOUT_TERM, LIVE_MODEL, SEED, SNAPSHOT_TERM, STUDENT, TERM
 from termcast.functions.notes import DEFAULT_NOTE_LENGTH
 from termcast.models.scoring import with_attributions
 from termcast.models.surrogate import with_surrogate
@@ -93,8 +93,7 @@ def approx_global_importance(
 ) -> DataFrame:
     """Each feature's mean absolute attribution over the whole history, estimated to within 5% from a sample."""
     data = Dataset(spark, source)
-    n_rows = data.postings.select(*PANEL_KEY).distinct().count()
-    return importance.estimate_attribution_sizes(data.features, n_rows, data.model(model), seed=seed)
+    return importance.estimate_attribution_sizes(data.features, data.panel_keys.count(), data.model(model), seed=seed)
 
 
 def local_surrogate_explanations(

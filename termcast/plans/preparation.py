@@ -108,6 +108,5 @@ def strict_time_split(spark: SparkSession, source: Source, valid_term: str = HOL
 def rolling_origin_folds(spark: SparkSession, source: Source, folds: int = 5) -> DataFrame:
     """Cross-validation folds in time: each validates on one regular term and trains on all before it."""
     data = Dataset(spark, source)
-    keys = labelled(data.postings.select(*PANEL_KEY).distinct(), TERM)
-    rows = splits.with_folds(keys, splits.fold_terms(data.terms, folds))
+    rows = splits.with_folds(labelled(data.panel_keys, TERM), splits.fold_terms(data.terms, folds))
     return rows.select("fold", STUDENT, "hoc_ky", "valid_term", "split")

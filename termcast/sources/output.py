@@ -14,6 +14,12 @@ from termcast.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
+# On a local disk Hadoop writes a hidden checksum file beside each file, which doubles the cost of many small ones.
+_NO_LOCAL_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Output:
     """Each result has a fixed name inside the folder. Without a folder, the run gets a new one.
@@ -58,7 +64,7 @@ class Output:
         # The cost is in opening files, not in bytes, so Spark mustn't merge partitions that look small.
         spread = lines.repartition(shuffle_partitions(self.spark), by).sortWithinPartitions(by, order)
         writer = spread.select(by, "line").write.partitionBy(by).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").text(self._claim(name))
+        writer.options(**_NO_LOCAL_CHECKSUM_FILES).mode("overwrite").text(self._claim(name))
 
     def model(self, name: str, model: MLWritable) -> str:
         """Save an MLlib model and return its path."""

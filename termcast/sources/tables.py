@@ -38,14 +38,14 @@ class Inputs:
         if table.name in self.paths:
             candidates = [self.paths[table.name].rstrip("/")]
         else:
-            candidates = [f"{self.folder}/{table.name}.{ending}" for ending in ("parquet", "csv")]
+            candidates = [f"{self.folder.rstrip('/')}/{table.name}.{ending}" for ending in ("parquet", "csv")]
         for path in candidates:
             if files.exists(spark, path):
                 return path
         raise FileNotFoundError(f"Missing input file: {' or '.join(candidates)}")
 
 
-def is_csv(path: str) -> bool:
+def _is_csv(path: str) -> bool:
     return path.lower().endswith((".csv", ".csv.gz"))
 
 
@@ -57,15 +57,23 @@ def read_table(spark: SparkSession, inputs: Inputs, table: Table) -> DataFrame:
     """
     path = inputs.locate(spark, table)
     try:
-        if not is_csv(path):
+        if not _is_csv(path):
             return _conform(spark.read.parquet(path), table, path)
         return materialize(_conform(read_csv(spark, path, table, inputs.multiline_csv), table, path))
     except (PySparkException, Py4JJavaError) as error:
-        raise OSError(f"Unreadable input file: {path}") from error
+        raise OSError(f"Unreadable input file {path}: {_first_line(error)}") from error
+
+
+def _first_line(error: Exception) -> str:
+    message = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
+    return str(message).partition("\n")[0]
 
 
 def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each file as one row of `uploads` with default settings. Its id is a hash of its path."""
+    """Each file as one row of `uploads` with default settings and a hash of its path as id.
+
+    Spark skips files of zero bytes, so those get no row.
+    """
     uploads = spark.read.text(path, wholetext=True).selectExpr(
         "shiftrightunsigned(xxhash64(_metadata.file_path), 1) AS upload_id",
         "_metadata.file_modification_time AS received_at",
