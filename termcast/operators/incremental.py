@@ -7,11 +7,11 @@ applied again, after a stop or by mistake, without harm.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termcast.domain import FEATURES, PANEL_KEY, STUDENT, TERM
+from termcast.domain import ADMISSION_VALUES, FEATURES, PANEL_KEY, STUDENT, TERM
 from termcast.functions.numbers import or_else
 from termcast.functions.terms import term_label
 from termcast.operators import history
-from termcast.operators.features import build_features, history_features
+from termcast.operators.features import build_features, context_features, history_features
 from termcast.operators.history import AFTER_TERM, BEFORE_TERM
 from termcast.operators.panel import PANEL_COLUMNS, POSTING_ORDER, build_panel
 from termcast.sources.keyed_table import KeyedTable
@@ -78,10 +78,24 @@ def refresh_features(table: KeyedTable, records: DataFrame, students: DataFrame)
     """Apply new postings to a stored feature table and return the renewed rows with their `change`.
 
     Only students with new postings are recomputed, and only their rows from the first changed term on are
-    written. The result equals a rebuild as long as the admission values haven't changed.
+    written. The result equals a rebuild, once `refresh_admission` has applied any changes to admission.
     """
     stored = table.read()
     features = build_features(renewed_histories(stored, records), students)
     renewed = materialize(features.dropna(subset="change").select(*stored.columns, "change"))
     table.upsert(renewed.drop("change"))
     return renewed
+
+
+def refresh_admission(table: KeyedTable, students: DataFrame) -> DataFrame:
+    """Renew and return the stored feature rows of students whose admission entry is new, changed or gone.
+
+    `students` must be complete. No history feature depends on admission, so none is recomputed.
+    """
+    stored, values = table.read(), F.struct(*ADMISSION_VALUES)
+    held = stored.select(STUDENT, values.alias("_held")).distinct()
+    changed = held.join(students, STUDENT, "left").where(values != F.col("_held")).drop("_held")
+    rows = stored.drop(*ADMISSION_VALUES).join(changed, STUDENT).withColumns(context_features())
+    renewed = materialize(rows.select(stored.columns))
+    table.upsert(renewed)
+    return renewed

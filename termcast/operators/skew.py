@@ -10,16 +10,16 @@ from termcast.functions.numbers import quoted
 from termcast.session import shuffle_partitions
 from termcast.sources.scratch import small_table
 
-HOT_KEY_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_BROADCAST_KEYS = 500_000
+MIN_ROWS_PER_TASK = 4_000
+HOT_KEY_ROWS = 100_000
 
 # Only the heaviest keys are salted. Any other holds under 1/10,000 of the rows and joins as it is.
-_MAX_SALTED_KEYS = 10_000
+MAX_SALTED_KEYS = 10_000
 
 # A salt takes only a part of a task, so that the load stays even when several salts meet in one.
-_SALTS_PER_TASK = 8
-_MIN_ROWS_PER_TASK = 4_000
+SALTS_PER_TASK = 8
 
 
 def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
@@ -38,11 +38,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.withColumn("_rank", F.row_number().over(latest_first)).where("_rank = 1").drop("_rank")
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join facts to a table of any size that has one row per key.
 
     The facts are first counted by the first key, so they should be cheap to scan. Where one value, null
-    included, has more than `hot_rows` rows, these are spread over several salts, and only that value's
+    included, has more than `HOT_KEY_ROWS` rows, these are spread over several salts, and only that value's
     table rows are copied to each salt. The result is evenly partitioned, ready for costly work per row.
 
     If the facts are few, 8-byte hashes of their keys are broadcast to filter the table. Spark moves that
@@ -53,9 +53,9 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], hot_rows: in
     if total <= MAX_BROADCAST_KEYS:
         table = table.where(key_hash.isin(F.broadcast(facts.select(key_hash))))
 
-    partitions = min(shuffle_partitions(facts.sparkSession), 1 + total // _MIN_ROWS_PER_TASK)
-    rows_per_salt = total / partitions / _SALTS_PER_TASK
-    if total > hot_rows and (hot := _hot_keys(facts, key_hash, max(hot_rows, rows_per_salt))):
+    partitions = min(shuffle_partitions(facts.sparkSession), 1 + total // MIN_ROWS_PER_TASK)
+    rows_per_salt = total / partitions / SALTS_PER_TASK
+    if total > HOT_KEY_ROWS and (hot := _hot_keys(facts, key_hash, max(HOT_KEY_ROWS, rows_per_salt))):
         salts = {hashed: math.ceil(rows / rows_per_salt) for hashed, rows in hot.items()}
         facts, table = _salted(facts, table, key_hash, salts)
         keys.append("_salt")
@@ -65,7 +65,7 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], hot_rows: in
 def _hot_keys(facts: DataFrame, key_hash: Column, above: float) -> dict[int, int]:
     """The row counts of the heaviest keys, by hash."""
     counts = facts.groupBy(key_hash).count().where(F.col("count") > above)
-    return dict(counts.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS))
+    return dict(counts.orderBy(F.desc("count")).take(MAX_SALTED_KEYS))
 
 
 def _salted(facts: DataFrame, table: DataFrame, key_hash: Column, salts: dict[int, int]) -> tuple[DataFrame, DataFrame]:
@@ -82,15 +82,13 @@ def _salted(facts: DataFrame, table: DataFrame, key_hash: Column, salts: dict[in
     return with_salt(facts, one_salt), with_salt(table, every_salt)
 
 
-def attach(
-    facts: DataFrame, summary: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
+def attach(facts: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join an already computed summary with one row per key, such as medians per cohort.
 
     Such a table is usually tiny and its keys are very hot. It is broadcast if its measured size
     allows; otherwise the join is salted.
     """
     size = summary.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_bytes:
+    if size <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(summary), list(keys), "left")
     return lookup(facts, summary, keys)

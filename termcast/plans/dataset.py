@@ -1,6 +1,6 @@
 """The inputs of a job and the tables that most jobs derive from them."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from termcast.operators.panel import (
 )
 from termcast.operators.requests import with_fresh_features, with_snapshot_features
 from termcast.operators.skew import on_all_cores
+from termcast.session import map_concurrently
 from termcast.sources.schemas import ADMISSION, MODEL_NODES, RECORDS, REQUESTS, UPLOADS, Table, require_columns
 from termcast.sources.tables import Inputs, read_table, read_upload_files, stream_table
 
@@ -65,9 +66,11 @@ class Dataset:
     @cached_property
     def deliveries(self) -> dict[str, DataFrame]:
         """The three raw tables that the registrar delivers, by name. All must exist before any is loaded."""
-        for table in (RECORDS, ADMISSION, REQUESTS):
+        tables = {"records": RECORDS, "admission": ADMISSION, "requests": REQUESTS}
+        for table in tables.values():
             self.inputs.locate(self.spark, table)
-        return {RECORDS.name: self.records, ADMISSION.name: self.admission, REQUESTS.name: self.requests}
+        loaded = map_concurrently(self.spark, partial(getattr, self), tables)
+        return {table.name: rows for table, rows in zip(tables.values(), loaded)}
 
     def delivery_sizes(self) -> dict[str, dict[str, int]]:
         return {name: {"rows": table.count(), "columns": len(table.columns)} for name, table in self.deliveries.items()}

@@ -28,6 +28,12 @@ def refresh_features(spark: SparkSession, source: Source, output: str) -> DataFr
     return labelled(renewed, "change", *FEATURES, "pass_rate")
 
 
+def refresh_admission(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Bring the stored `feature_table` in line with the whole `admission` table, and return the rows renewed."""
+    table = incremental.stored_panel(spark, Output(spark, output, "refresh_admission").path("feature_table"))
+    return labelled(incremental.refresh_admission(table, Dataset(spark, source).students), *FEATURES, "pass_rate")
+
+
 def input_fingerprints(spark: SparkSession, source: Source) -> DataFrame:
     """The shape and checksum of each delivery, to tell whether anything has changed since the last run."""
     checksums = [

@@ -3,6 +3,7 @@
 import pytest
 
 from termcast.cli import all_jobs
+from termcast.operators import skew
 from termcast.plans.plain_sql import sql_files, statement
 from tests.compare import assert_same_rows, run_sql
 
@@ -10,3 +11,14 @@ from tests.compare import assert_same_rows, run_sql
 @pytest.mark.parametrize("name", [name for name in all_jobs() if name in sql_files()])
 def test_job_equals_its_sql(spark, odd_data, name):
     assert_same_rows(all_jobs()[name](spark, odd_data).toArrow(), run_sql(statement(name), odd_data))
+
+
+@pytest.mark.usefixtures("like_large_data")
+@pytest.mark.parametrize(
+    "name", ["rejected_records", "one_hot_fitted", "frequency_target_encode", "routed_forecast", "annotate_uploads"]
+)
+def test_the_joins_for_large_skewed_data_give_the_same_rows(spark, odd_data, monkeypatch, name):
+    limits = {"MAX_BROADCAST_BYTES": 0, "MAX_BROADCAST_KEYS": 0, "MIN_ROWS_PER_TASK": 10, "HOT_KEY_ROWS": 1}
+    for limit, value in {**limits, "SALTS_PER_TASK": 40}.items():
+        monkeypatch.setattr(skew, limit, value)
+    assert_same_rows(all_jobs()[name](spark, odd_data).toArrow(), run_sql(statement(name), odd_data))

@@ -37,9 +37,10 @@ def skewed(spark):
     return facts, spark.range(50_000).selectExpr("id AS key", "-id AS value")
 
 
-def test_lookup_spreads_hot_and_null_keys(skewed):
+def test_lookup_spreads_hot_and_null_keys(skewed, monkeypatch):
     facts, table = skewed
-    joined = lookup(facts, table, ["key"], hot_rows=1000)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1000)
+    joined = lookup(facts, table, ["key"])
     assert rows_of(joined) == rows_of(facts.join(table, "key", "left"))
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 8 and max(sizes) < 2 * 60_000 / 8
@@ -50,9 +51,11 @@ def test_lookup_of_no_rows(skewed):
     assert lookup(facts.where("key < 0"), table, ["key"]).collect() == []
 
 
-def test_attach_broadcasts_only_what_is_small(skewed, plan_of):
+def test_attach_broadcasts_only_what_is_small(skewed, plan_of, monkeypatch):
     facts, table = skewed
-    small, large = attach(facts, table, ["key"]), attach(facts, table, ["key"], max_bytes=1000)
+    small = attach(facts, table, ["key"])
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+    large = attach(facts, table, ["key"])
     assert "SortMergeJoin" not in plan_of(small) and re.search("SortMergeJoin.*LeftOuter", plan_of(large))
     assert rows_of(small) == rows_of(large)
 

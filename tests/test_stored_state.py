@@ -64,6 +64,16 @@ def test_a_refreshed_table_equals_a_rebuild(spark, tmp_path, odd_data):
         store_features(table, data.features.drop("lag2_gpa"))
 
 
+def test_new_changed_and_withdrawn_admission_entries_renew_their_students(spark, tmp_path, worked_example):
+    features.feature_table(spark, worked_example, str(tmp_path))
+    entries = samples.entries(("SV2", 2023, "999", "D01", 23.0, 20.0), ("SV3", 2021, "5", None, None, None))
+    corrected = samples.write_tables(tmp_path / "corrected", {**samples.WORKED_EXAMPLE, "admission": entries})
+    assert maintenance.refresh_admission(spark, worked_example, str(tmp_path)).isEmpty()
+    assert maintenance.refresh_admission(spark, corrected, str(tmp_path)).count() == 7
+    stored = stored_panel(spark, str(tmp_path / "feature_table")).read()
+    assert rows_of(stored) == rows_of(Dataset(spark, corrected).features)
+
+
 def test_stored_vocabularies_keep_indicators_stable(spark, tmp_path, worked_example):
     preparation.one_hot_fitted(spark, worked_example, str(tmp_path))
     later = samples.entries(("x", 2020, "999", None, 1.0, 1.0), ("y", 2020, "007", "A00", 1.0, 1.0))
