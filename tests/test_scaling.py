@@ -87,6 +87,17 @@ def test_quantiles_are_exact(spark):
     }
 
 
+@pytest.mark.parametrize("job", [history.credit_history_compat, risk.high_risk_report, features.asof_features])
+def test_results_outlive_everything_that_executors_hold(spark, small_data, job):
+    result = job(spark, small_data)
+    before = rows_of(result)
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    assert rows_of(result) == before
+
+
 def test_postings_are_reduced_before_the_first_shuffle(spark, small_data, plan_of):
     plan = plan_of(history.gpa_history(spark, small_data))
     assert re.search(r"Exchange[^\n]*\n[^\n]*WindowGroupLimit[^\n]*Partial", plan)
