@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from termcast.sources import files
 
-_open_scopes: list[list[str]] = []
+_folders_of_scope: ContextVar[list[str]] = ContextVar("folders_of_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,28 +35,50 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/termcast/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder that the innermost open `scratch_scope` will remove."""
+    path = new_folder(spark, purpose)
+    _folders_of_scope.get([]).append(path)
+    return path
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a large frame once for several readers, each of which scans only its own columns."""
-    spark = frame.sparkSession
-    path = new_folder(spark, "stage")
+    return _stored(frame, scratch_folder(frame.sparkSession, "stage"))
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    if _open_scopes:
-        _open_scopes[-1].append(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the tables that `materialize` wrote meanwhile. Use or store job results inside."""
-    _open_scopes.append([])
+    folders: list[str] = []
+    outer = _folders_of_scope.set(folders)
     try:
         yield
     finally:
-        for path in _open_scopes.pop():
+        _folders_of_scope.reset(outer)
+        for path in folders:
             file_system, location = files.locate(spark, path)
             file_system.delete(location, True)
 
 
+def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a frame or a session materialize its result and remove its other scratch tables."""
+
+    @wraps(build)
+    def tidy(first: DataFrame | SparkSession, *args, **options) -> DataFrame:
+        spark = first if isinstance(first, SparkSession) else first.sparkSession
+        path = scratch_folder(spark, "stage")
+        with scratch_scope(spark):
+            return _stored(build(first, *args, **options), path)
+
+    return tidy
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once, keeping its partitions and the order of rows within them."""
     shared_folder(frame.sparkSession)
