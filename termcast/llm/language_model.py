@@ -68,48 +68,6 @@ class LanguageModel:
     total: int
     mass: float
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """For each row `doc_id`, `n_tokens`, `n_known`, `unigram_score`, `score` and `perplexity`.
-
-        `score` is the log10 probability of the whole text, with all unknown words as one token. `unigram_score` is
-        the same under token counts with 0.5 added, as a baseline. Null, empty and blank texts are just the end
-        token. Repeated rows and null ids are scored like others, other columns are ignored, and an empty table
-        gives no rows.
-        """
-
-        def ask(batch: pa.RecordBatch):
-            tokens = _tokens(batch["text"])
-            return tokens.ngrams(len(self.levels)), lambda *found: self._scores(batch["doc_id"], tokens, found)
-
-        texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
-        scores = map_with_lookups(texts, [level.table for level in self.levels], ask, _SCORES)
-        return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
-
-    def _scores(self, ids: pa.Array, tokens: Words, found: Sequence[np.ndarray]) -> pa.RecordBatch:
-        probability = np.full(len(tokens.hashes), 1 / (self.n_distinct + 1))
-        total, mass = self.total, self.mass
-        for level, own in zip(self.levels, found):
-            weight = level.adjusted(own) - level.discount(own) + mass * probability
-            np.divide(weight, total, out=probability, where=total > 0)
-            if level.table.width > 1:
-                total, mass = np.roll(own[:, _TOTAL], 1), np.roll(own[:, _MASS], 1)
-
-        def per_text(values: np.ndarray) -> np.ndarray:
-            """The sums without the start tokens."""
-            values[tokens.offsets[:-1]] = 0
-            return np.add.reduceat(values, tokens.offsets[:-1])
-
-        counts = found[0][:, _COUNT]
-        return pa.record_batch(
-            {
-                "doc_id": ids,
-                "n_tokens": tokens.counts - 1,
-                "n_known": per_text((counts > 0).astype(np.int64)),
-                "unigram_score": per_text(np.log10((counts + 0.5) / (self.n_tokens + 0.5 * (self.n_distinct + 1)))),
-                "score": per_text(np.log10(probability)),
-            }
-        )
-
 
 def train_language_model(
     docs: DataFrame, order: int = ORDER, folder: str | None = None, text_bytes_per_shard: int = TEXT_BYTES_PER_SHARD
@@ -147,6 +105,24 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(levels, **saved)
 
 
+def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """For each row `doc_id`, `n_tokens`, `n_known`, `unigram_score`, `score` and `perplexity`.
+
+    `score` is the log10 probability of the whole text, with all unknown words as one token. `unigram_score` is
+    the same under token counts with 0.5 added, as a baseline. Null, empty and blank texts are just the end
+    token. Repeated rows and null ids are scored like others, other columns are ignored, and an empty table
+    gives no rows.
+    """
+
+    def ask(batch: pa.RecordBatch):
+        tokens = _tokens(batch["text"])
+        return tokens.ngrams(len(model.levels)), lambda *found: _scores(model, batch["doc_id"], tokens, found)
+
+    texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
+    scores = map_with_lookups(texts, [level.table for level in model.levels], ask, _SCORES)
+    return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+
+
 def estimate_discounts(once: int, twice: int, thrice: int, four_times: int) -> list[float]:
     """The discounts of counts 0, 1, 2 and 3 or more, from how many n-grams have each adjusted count."""
     if min(once, twice, thrice) == 0:
@@ -190,3 +166,29 @@ def _finish(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     adjusted = sums[:, min(_ADJUSTED, sums.shape[1] - 1)].astype(np.int64)
     with_count = np.bincount(np.minimum(adjusted, 5), minlength=6)[1:]
     return sums, np.array([sums[:, _COUNT].sum(), adjusted.sum(), *with_count])
+
+
+def _scores(model: LanguageModel, ids: pa.Array, tokens: Words, found: Sequence[np.ndarray]) -> pa.RecordBatch:
+    probability = np.full(len(tokens.hashes), 1 / (model.n_distinct + 1))
+    total, mass = model.total, model.mass
+    for level, own in zip(model.levels, found):
+        weight = level.adjusted(own) - level.discount(own) + mass * probability
+        np.divide(weight, total, out=probability, where=total > 0)
+        if level.table.width > 1:
+            total, mass = np.roll(own[:, _TOTAL], 1), np.roll(own[:, _MASS], 1)
+
+    def per_text(values: np.ndarray) -> np.ndarray:
+        """The sums without the start tokens."""
+        values[tokens.offsets[:-1]] = 0
+        return np.add.reduceat(values, tokens.offsets[:-1])
+
+    counts = found[0][:, _COUNT]
+    return pa.record_batch(
+        {
+            "doc_id": ids,
+            "n_tokens": tokens.counts - 1,
+            "n_known": per_text((counts > 0).astype(np.int64)),
+            "unigram_score": per_text(np.log10((counts + 0.5) / (model.n_tokens + 0.5 * (model.n_distinct + 1)))),
+            "score": per_text(np.log10(probability)),
+        }
+    )
