@@ -13,7 +13,7 @@ from termcast.llm.bpe import BpeTokenizer
 from termcast.llm.columns import in_fold, utf8
 from termcast.llm.exact_dedup import exact_duplicates
 from termcast.llm.html_text import visible_text
-from termcast.llm.language_model import ORDER, train_language_model
+from termcast.llm.language_model import ORDER, score_documents, train_language_model
 from termcast.llm.mixing import plan_mix
 from termcast.llm.quality import QualityModel, fit_quality_model
 from termcast.llm.rows import with_totals_before
@@ -88,7 +88,7 @@ def lm_scores(spark: SparkSession, folder: str, order: int = ORDER) -> DataFrame
     """Each document's probability and perplexity under an n-gram model of four fifths of them."""
     docs = read_table(spark, folder)
     model = train_language_model(docs.where(~in_fold(LANGUAGE_HOLDOUT)), order)
-    return model.score(docs).select(
+    return score_documents(docs, model).select(
         "doc_id",
         in_fold(LANGUAGE_HOLDOUT).alias("held_out"),
         "n_tokens",
