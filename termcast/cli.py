@@ -6,9 +6,8 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import get_args, get_origin
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from termcast.models.settings import FULL_TRIALS
 from termcast.plans import (
     cleaning,
     credit_models,
@@ -55,13 +54,10 @@ _OPTION_HELP = {
     "valid_term": "term to hold out for validation",
     "next_term": "term to forecast where a request names none",
     "settings_file": "JSON file of tree settings; otherwise best_params.json in the output folder",
-    "max_trees": "most trees in any fit",
+    "max_trees": "most trees in any boosted fit, to try a job out",
     "every": "keep running, and look for new files at this interval",
 }
 
-# What `--full` puts in place of the quick defaults.
-_FULL_SIZE = {"max_trees": None, "trials": FULL_TRIALS}
-
 
 def all_jobs() -> dict[str, Job]:
     return {
@@ -78,7 +74,7 @@ def _own_parameters(job: Job) -> dict[str, inspect.Parameter]:
 
 
 def _add_job(commands, name: str, job: Job) -> None:
-    text, parameters = inspect.getdoc(job), _own_parameters(job)
+    text = inspect.getdoc(job)
     parser = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
     parser.add_argument("data", help="folder of the input tables, each <name>.parquet or <name>.csv")
     parser.add_argument("--save", help="new Parquet table for the returned rows; without it the first are shown")
@@ -89,20 +85,32 @@ def _add_job(commands, name: str, job: Job) -> None:
     parser.add_argument("--upload-files", help="CSV file, or folder of them, to use instead of the table uploads")
     parser.add_argument("--single-line-csv", action="store_true", help="no CSV value holds a line break")
     parser.add_argument("--master", help="Spark master, when not run through spark-submit")
-    if "max_trees" in parameters:
-        parser.add_argument("--full", action="store_true", help="fit at full size instead of making a quick run")
-    for option, parameter in parameters.items():
-        required = parameter.default is inspect.Parameter.empty
+    add_job_options(parser, job)
+
+
+def add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
+    for option, parameter in _own_parameters(job).items():
+        required, kind = parameter.default is inspect.Parameter.empty, parameter.annotation
+        valued = {"type": (get_args(kind) or [kind])[0], "nargs": "+" if get_origin(kind) is Sequence else None}
         parser.add_argument(
             f"--{option.replace('_', '-')}",
-            type=(get_args(parameter.annotation) or [parameter.annotation])[0],
-            nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+            **({"action": "store_true"} if kind is bool else valued),
             required=required,
             default=argparse.SUPPRESS,
             help=_OPTION_HELP.get(option, "") + ("" if required else f" (default: {parameter.default})"),
         )
 
 
+def run_job(spark: SparkSession, job: Job, source: Inputs | str, args: argparse.Namespace) -> None:
+    """Run the job with the options that were given, and save or show its result."""
+    with scratch_scope(spark):
+        result = job(spark, source, **{name: getattr(args, name) for name in _own_parameters(job) if name in args})
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show()
+
+
 def _run(job: Job, args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     inputs = Inputs(
@@ -112,13 +120,7 @@ def _run(job: Job, args: argparse.Namespace) -> None:
         upload_files=args.upload_files,
         multiline_csv=not args.single_line_csv,
     )
-    given = {**(_FULL_SIZE if getattr(args, "full", False) else {}), **vars(args)}
-    with scratch_scope(spark):
-        result = job(spark, inputs, **{name: given[name] for name in _own_parameters(job) if name in given})
-        if args.save:
-            result.write.parquet(args.save)
-        else:
-            result.show()
+    run_job(spark, job, inputs, args)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -22,6 +22,7 @@ from termcast.session import Item, Result, map_concurrently
 from termcast.sources.scratch import shared_folder, small_table
 
 MAX_FITS_AT_ONCE = 5
+FOREST_TREES = 100
 
 
 def fit_each(rows: DataFrame, fit: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -103,14 +104,14 @@ def search_grid(
 
 
 def credit_estimators(boosted: BoostSettings) -> dict[str, Estimator]:
-    """Three kinds of model for completed credits, simplest first; the forest is as large as the boosted one."""
+    """Three kinds of model for completed credits, simplest first."""
     label = "tc_hoanthanh"
     return {
         # A slight ridge keeps the normal equations solvable when indicators are constant or collinear.
         "linear": LinearRegression(labelCol=label, regParam=1e-6, solver="normal"),
         "forest": RandomForestRegressor(
             labelCol=label,
-            numTrees=boosted.n_estimators,
+            numTrees=FOREST_TREES,
             maxDepth=8,
             minInstancesPerNode=5,
             featureSubsetStrategy="0.5",

@@ -1,6 +1,6 @@
 """Jobs that fit models of completed credits. All train strictly before `valid_term` and judge on it.
 
-`max_trees` caps every fit. Its default gives a quick run; pass None for the full size.
+To try a job out with fewer boosted trees than its settings ask for, give it `max_trees`.
 """
 
 from pyspark.ml.regression import GBTRegressionModel
@@ -15,7 +15,7 @@ from termcast.models import linear, selection
 from termcast.models.boosting import fit_with_early_stopping, with_vector
 from termcast.models.intervals import CreditIntervals
 from termcast.models.recurrent import EPOCHS, fit_recurrent, with_recurrent_forecast
-from termcast.models.settings import COMPARISON, DIRECT, QUICK_TREES
+from termcast.models.settings import COMPARISON, DIRECT
 from termcast.operators.baselines import PeerRates
 from termcast.operators.direct_features import (
     DIRECT_NUMBERS,
@@ -73,7 +73,7 @@ def direct_credit_model(
     source: Source,
     output: str | None = None,
     valid_term: str = HOLDOUT_TERM,
-    max_trees: int | None = QUICK_TREES,
+    max_trees: int | None = None,
 ) -> DataFrame:
     """Regress completed credits with boosted trees and early stopping, and forecast the validation term."""
     data, out = Dataset(spark, source), Output(spark, output, "direct_credit_model")
@@ -86,7 +86,7 @@ def direct_credit_submission(
     source: Source,
     output: str | None = None,
     valid_term: str = HOLDOUT_TERM,
-    max_trees: int | None = QUICK_TREES,
+    max_trees: int | None = None,
 ) -> DataFrame:
     """The whole direct forecast: fit the credit model, fall back on peers for new students, write `submission.csv`."""
     data, out = Dataset(spark, source), Output(spark, output, "direct_credit_submission")
@@ -113,7 +113,7 @@ def compare_models(
     source: Source,
     output: str | None = None,
     valid_term: str = HOLDOUT_TERM,
-    max_trees: int | None = QUICK_TREES,
+    max_trees: int | None = None,
 ) -> DataFrame:
     """Forecast the validation term with a linear model, a random forest and boosted trees, and mark the best."""
     estimators = selection.credit_estimators(COMPARISON.capped(max_trees))
@@ -131,7 +131,7 @@ def compare_models(
 
 
 def grid_search(
-    spark: SparkSession, source: Source, valid_term: str = HOLDOUT_TERM, max_trees: int | None = QUICK_TREES
+    spark: SparkSession, source: Source, valid_term: str = HOLDOUT_TERM, max_trees: int | None = None
 ) -> DataFrame:
     """The validation error of boosted trees over a fixed grid of depth, leaf size and feature fraction."""
     return selection.search_grid(_examples(spark, source, valid_term), COMPARISON.capped(max_trees), LABEL)

@@ -1,7 +1,6 @@
 """Jobs that fit, tune and publish the pass-rate model.
 
-`max_trees` caps every fit. Its default gives a quick run; pass None to fit as many trees as the
-settings ask for.
+Every fit has as many trees as its settings ask for. To try a job out, give it `max_trees`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from termcast.domain import HOLDOUT_TERM, SEED, SNAPSHOT_TERM, STUDENT, TERM
 from termcast.models import selection, tuning
 from termcast.models.boosting import with_vector
-from termcast.models.settings import BASELINE, QUICK_TREES, QUICK_TRIALS
+from termcast.models.settings import BASELINE
 from termcast.operators.forecasts import with_credits
 from termcast.operators.panel import known_terms, labelled
 from termcast.operators.requests import with_snapshot_features
@@ -27,7 +26,7 @@ def holdout_evaluate(
     source: Source,
     output: str | None = None,
     valid_term: str = HOLDOUT_TERM,
-    max_trees: int | None = QUICK_TREES,
+    max_trees: int | None = None,
 ) -> DataFrame:
     """Fit the baseline on all terms but one and predict that one; `baseline.json` has the RMSE after each tree."""
     run = TrainingRun(Dataset(spark, source), Output(spark, output, "holdout_evaluate"), valid_term, max_trees)
@@ -39,8 +38,8 @@ def tune_hyperparameters(
     source: Source,
     output: str | None = None,
     valid_term: str = HOLDOUT_TERM,
-    trials: int = QUICK_TRIALS,
-    max_trees: int | None = QUICK_TREES,
+    trials: int = tuning.TRIALS,
+    max_trees: int | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """Search for the settings with the lowest holdout error and write them to `best_params.json`.
@@ -56,7 +55,7 @@ def train_final_model(
     source: Source,
     output: str | None = None,
     settings_file: str | None = None,
-    max_trees: int | None = QUICK_TREES,
+    max_trees: int | None = None,
 ) -> DataFrame:
     """Fit the model on all history with the saved settings, and publish it as `model` and `model_nodes.parquet`."""
     run = TrainingRun(Dataset(spark, source), Output(spark, output, "train_final_model"), max_trees=max_trees)
@@ -64,7 +63,7 @@ def train_final_model(
 
 
 def rolling_origin_validation(
-    spark: SparkSession, source: Source, folds: int = 5, max_trees: int | None = QUICK_TREES
+    spark: SparkSession, source: Source, folds: int = 5, max_trees: int | None = None
 ) -> DataFrame:
     """Refit the baseline for each of several successive terms, to see whether its accuracy holds over time."""
     matrix = materialize(with_vector(Dataset(spark, source).features).select(TERM, "features", "pass_rate"))
@@ -78,8 +77,8 @@ def train_and_submit(
     output: str | None = None,
     valid_term: str = HOLDOUT_TERM,
     snapshot_term: str = SNAPSHOT_TERM,
-    trials: int = QUICK_TRIALS,
-    max_trees: int | None = QUICK_TREES,
+    trials: int = tuning.TRIALS,
+    max_trees: int | None = None,
 ) -> DataFrame:
     """The whole training run: judge the baseline, tune, refit on everything and write `submission.csv`.
 

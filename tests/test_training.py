@@ -7,9 +7,9 @@ import pytest
 from pyspark.ml.regression import GBTRegressionModel
 
 from termcast.models import tuning
-from termcast.models.boosting import fit_boosted, fit_with_early_stopping, with_vector
+from termcast.models.boosting import fit_boosted, fit_with_early_stopping, rmse_after_each_tree, with_vector
 from termcast.models.scoring import with_raw_rate
-from termcast.models.settings import TUNED, BoostSettings, read_settings
+from termcast.models.settings import BASELINE, COMPARISON, DIRECT, TUNED, BoostSettings, read_settings
 from termcast.plans import training, uploads
 from termcast.plans.dataset import Dataset
 from termcast.sources.csv_files import write_csv
@@ -93,6 +93,34 @@ def test_a_resumed_search_runs_only_unfinished_trials(spark, small_data, odd_dat
     assert new_fits(odd_data, 5)[1] == 5
 
 
+def test_a_shortened_search_beats_the_mean_and_says_what_it_fitted(spark, medium_data, tmp_path, caplog):
+    trials = training.tune_hyperparameters(spark, medium_data, str(tmp_path), trials=2, max_trees=3).collect()
+    matrix = sql_frame("training_matrix", medium_data)
+    train, valid = matrix.query("split == 'train'"), matrix.query("split == 'valid'")
+    (best,) = [row for row in trials if row.is_best]
+    assert best.rmse == min(row.rmse for row in trials) < 0.95 * rmse(valid.pass_rate, train.pass_rate.mean())
+    assert json.loads((tmp_path / "best_params.json").read_text())["trees_fitted"] == best.trees == 3
+    read_settings(spark, str(tmp_path / "best_params.json"))
+    assert "chosen from fits of 3" in caplog.text
+
+
+def test_models_have_as_many_trees_as_their_settings_say(spark, worked_example, tmp_path):
+    assert [settings.n_estimators for settings in (BASELINE, TUNED, DIRECT, COMPARISON)] == [800, 2823, 2500, 100]
+    (tmp_path / "best_params.json").write_text('{"n_estimators": 25, "max_depth": 1}')
+    assert training.train_final_model(spark, worked_example, str(tmp_path)).select("tree_no").distinct().count() == 25
+
+
+def test_fifty_trees_clearly_beat_one_on_unseen_rows(spark):
+    def sums_of_four(seed):
+        points = np.random.default_rng(seed).random((400, 4)).tolist()
+        table = small_table(spark, points, "a double, b double, c double, d double")
+        return with_vector(table.selectExpr("*", "a + b + c + d AS y"), list("abcd")).coalesce(1)
+
+    model = fit_boosted(sums_of_four(1), BoostSettings(n_estimators=50, max_depth=1), "y")
+    errors = rmse_after_each_tree(model, sums_of_four(2))
+    assert errors[49] < 0.4 * errors[0]
+
+
 def test_settings_files(spark, tmp_path, caplog):
     file = tmp_path / "settings.json"
     assert read_settings(spark, str(file)) == TUNED
@@ -155,3 +183,9 @@ def test_a_fresh_model_explains_all_uploads(spark, odd_data, tmp_path):
         notes = found[found.upload_id == upload.upload_id].sort_values("row_no").ghi_chu_shap.tolist()
         folder = tmp_path / "answers" / f"upload={upload.upload_id}"
         assert folder.exists() and [row["GHI_CHU_SHAP"] for row in read_export(folder)] == notes
+
+
+def test_a_fresh_models_answers_follow_the_students_grades(spark, medium_data):
+    found = uploads.train_and_explain_uploads(spark, medium_data, max_trees=2).toPandas()
+    known = found.merge(sql_frame("upload_frame", medium_data), on=["upload_id", "row_no"]).query("hist_avg_gpa > 0")
+    assert len(known) >= 1000 and known.raw_rate.corr(known.hist_avg_gpa) >= 0.3
