@@ -6,6 +6,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from termcast.session import configured
+
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+# No row is ever too late, so state only grows. These keep it on disk, and checkpoint only what a batch changed.
+_STATE_ON_DISK = {
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every: str | None
@@ -13,10 +23,13 @@ def for_each_batch(
     """Pass each batch's new or changed rows to `handle`, which must be safe to repeat after a stop.
 
     With an interval such as "1 minute" the query keeps running; with None it ends when it has caught up.
+    Its state is kept in RocksDB, unless the session names another store.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.trigger(**trigger).foreachBatch(handle).start()
+    spark = stream.sparkSession
+    with configured(spark, {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}):
+        return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
 @contextmanager

@@ -60,8 +60,7 @@ def keep_histories_current(records: DataFrame, folder: str, every: str | None =
 def watch_posting_quality(records: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the volume and faults of each week's postings in `quality_table`, writing only changed weeks.
 
-    Spark's state store remembers every record id, so that a posting counts once however late it is
-    repeated. For a long history, give the session the RocksDB state store, which keeps them on disk.
+    The state store remembers every record id on disk, so that a posting counts once however late it is repeated.
     """
     faults = {
         "n_rejected": posting_fault().isNotNull(),

@@ -1,5 +1,7 @@
 """Streams end with the batch result, whatever the arrival order and wherever they were stopped."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -8,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 from termcast.operators.incremental import next_term_history
 from termcast.plans import cleaning, forecasts, streams
 from termcast.plans.dataset import Dataset
+from termcast.session import configured
 from termcast.sources.keyed_table import KeyedTable
 from termcast.sources.schemas import RECORDS, REQUESTS, UPLOADS
 from termcast.sources.tables import Inputs
 from termcast.streaming import requests, uploads
-from termcast.streaming.batches import read_appended
+from termcast.streaming.batches import STATE_PROVIDER, read_appended
 from tests import samples
 from tests.compare import approx_rows, rows_of, sql_frame
 from tests.samples import day
@@ -34,6 +37,10 @@ class Landing:
         for part in np.array_split(np.random.default_rng(0).permutation(rows.num_rows), 3):
             self._write(rows.take(part))
 
+    def kinds_of_state_files(self):
+        """RocksDB writes change logs, and the store on the heap writes deltas."""
+        return {file.suffix for file in Path(self.output, "checkpoint", "state").rglob("*")} & {".changelog", ".delta"}
+
     def _write(self, rows):
         pq.write_table(rows, self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
 
@@ -85,6 +92,16 @@ def test_postings_count_once_however_late_they_repeat(spark, tmp_path, worked_ex
     landing.deliver(old, (3, "a", "unknown", 2.0, 2.0, 10, 10, day(0)))
     weeks = run_with_a_stop(streams.stream_posting_quality, landing, KeyedTable, "upsert", calls=1)
     assert rows_of(weeks) == [(day(0).date(), 2, 1, 1, 1), (day(700).date(), 1, 1, 0, 0)]
+    assert landing.kinds_of_state_files() == {".changelog"} and spark.conf.get(STATE_PROVIDER, None) is None
+
+
+def test_a_state_store_that_the_session_names_is_used(spark, tmp_path, worked_example):
+    landing = Landing(tmp_path, worked_example, RECORDS)
+    landing.deliver((1, "a", "HK1 2020-2021", 2.0, 2.0, 10, 10, day(0)))
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with configured(spark, {STATE_PROVIDER: on_heap}):
+        streams.stream_posting_quality(spark, landing.inputs, landing.output)
+    assert landing.kinds_of_state_files() == {".delta"}
 
 
 def test_streamed_requests(spark, tmp_path, odd_data, run_with_a_stop):
@@ -109,6 +126,7 @@ def test_the_watchlist_follows_the_standing_request(spark, tmp_path, worked_exam
     landing.deliver((6, "SV1", None, 30, day(6)))
     watched = streams.stream_risk_watchlist(spark, landing.inputs, landing.output)
     assert rows_of(watched) == approx_rows([("SV1", 6, 30, 0.3), ("SV2", 2, 20, 0.3)])
+    assert landing.kinds_of_state_files() == {".changelog"}
 
 
 def test_every_upload_gets_one_receipt(spark, tmp_path, worked_example, run_with_a_stop):
