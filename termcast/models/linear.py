@@ -5,7 +5,6 @@ regression doesn't serve here: it has no smallest-norm solution for collinear fe
 loss estimates a scale where a threshold in credits is wanted.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,8 +15,6 @@ from pyspark.sql import functions as F
 from termcast.models.batches import collect_sum
 from termcast.operators.encoding import Scaler
 
-log = logging.getLogger(__name__)
-
 _NEWTON_STEP_LENGTHS = (1.0, 0.5, 0.2)
 
 
@@ -55,11 +52,10 @@ def fit_huber(
         weights, loss, descent = candidates[best], means[best, 0], means[best, 1 : 1 + size]
         curvature, reweighted = means[best, 1 + size :].reshape(2, size, size)
         newton, safe = _solve(curvature, descent), _solve(reweighted, descent)
-        converged = max(np.abs(newton).max(), np.abs(safe).max()) < 1e-6
-        if converged or passes >= max_passes:
-            if not converged:
-                log.warning("The Huber fit has not converged after %d passes", passes)
+        if max(np.abs(newton).max(), np.abs(safe).max()) < 1e-6:
             return LinearFit(scaler, _named(features, weights), passes, float(loss))
+        if passes >= max_passes:
+            raise ArithmeticError(f"The Huber fit has not converged after {passes} passes")
         candidates = weights + np.array([*(length * newton for length in _NEWTON_STEP_LENGTHS), safe])
 
 

@@ -48,24 +48,26 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     If the facts are few, 8-byte hashes of their keys are broadcast to filter the table. Spark moves that
     filter down to the scans, so a handful of requests costs only the histories of their own students.
     """
-    keys, total = list(keys), facts.count()
-    key_hash = F.xxhash64(F.col(keys[0]).cast(facts.select(keys[0]).schema[0].dataType))
+    keys, key_hash = list(keys), F.xxhash64(F.col(keys[0]).cast(facts.select(keys[0]).schema[0].dataType))
+    total, heaviest = _count_by_key(facts, key_hash)
     if total <= MAX_BROADCAST_KEYS:
         table = table.where(key_hash.isin(F.broadcast(facts.select(key_hash))))
 
     partitions = min(shuffle_partitions(facts.sparkSession), 1 + total // MIN_ROWS_PER_TASK)
     rows_per_salt = total / partitions / SALTS_PER_TASK
-    if total > HOT_KEY_ROWS and (hot := _hot_keys(facts, key_hash, max(HOT_KEY_ROWS, rows_per_salt))):
-        salts = {hashed: math.ceil(rows / rows_per_salt) for hashed, rows in hot.items()}
+    if salts := {hashed: math.ceil(rows / rows_per_salt) for hashed, rows in heaviest.items() if rows > rows_per_salt}:
         facts, table = _salted(facts, table, key_hash, salts)
         keys.append("_salt")
     return facts.repartition(partitions, *keys).join(table, keys, "left").drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, key_hash: Column, above: float) -> dict[int, int]:
-    """The row counts of the heaviest keys, by hash."""
-    counts = facts.groupBy(key_hash).count().where(F.col("count") > above)
-    return dict(counts.orderBy(F.desc("count")).take(MAX_SALTED_KEYS))
+def _count_by_key(facts: DataFrame, key_hash: Column) -> tuple[int, dict[int, int]]:
+    """The number of rows, and the row counts of the heaviest hot keys by hash, from one pass."""
+    counts = facts.groupBy(key_hash.alias("key")).count()
+    hot = counts.withColumn("key", F.when(F.col("count") > HOT_KEY_ROWS, F.col("key")))
+    # Besides the hot keys, there is one row for all other keys together and one for the total.
+    largest = hot.rollup("key").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows")).take(MAX_SALTED_KEYS + 2)
+    return largest[0].rows if largest else 0, {key: rows for key, rows in largest if key is not None}
 
 
 def _salted(facts: DataFrame, table: DataFrame, key_hash: Column, salts: dict[int, int]) -> tuple[DataFrame, DataFrame]:
