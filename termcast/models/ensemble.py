@@ -27,9 +27,6 @@ class TreeEnsemble:
     cover: np.ndarray
     n_damaged: int
 
-    def is_leaf(self, node: int) -> bool:
-        return self.left[node] == node
-
     def used_features(self) -> np.ndarray:
         """The positions of the features that some split reads."""
         return np.unique(self.split_feature[self.left != self.right])

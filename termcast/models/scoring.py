@@ -16,7 +16,8 @@ from termcast.domain import FEATURES
 from termcast.functions.numbers import quoted
 from termcast.models.batches import once_per_distinct_row, summed, with_computed
 from termcast.models.ensemble import TreeEnsemble, build_ensemble
-from termcast.models.shapley import expected_value, largest_first, shapley_values
+from termcast.models.leaf_paths import leaf_paths
+from termcast.models.shapley import largest_first, shapley_values
 from termcast.operators.features import model_inputs
 
 log = logging.getLogger(__name__)
@@ -54,15 +55,16 @@ def with_attributions(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
 
     `ranking` lists the features' positions from the largest attribution, of either sign, to the smallest.
     """
+    paths = leaf_paths(model)
 
     @once_per_distinct_row
     def explain(columns: np.ndarray) -> tuple[np.ndarray, ...]:
-        attributions = shapley_values(model, columns)
+        attributions = shapley_values(paths, columns)
         return model.predict(columns), attributions, largest_first(attributions)
 
     ddl = "raw_rate double, attributions array<double>, ranking array<int>"
     explained = with_computed(rows, model_inputs(rows, model.features), explain, ddl)
-    return explained.withColumn("expected_value", F.lit(expected_value(model)))
+    return explained.withColumn("expected_value", F.lit(paths.expected_value))
 
 
 def staged_errors(rows: DataFrame, model: TreeEnsemble, label: str) -> DataFrame:
