@@ -30,23 +30,22 @@ def merge_load(table: KeyedTable, records: DataFrame, load_no: int) -> None:
     `first_load` is the load that inserted a row, and `last_load` the one that brought its current posting.
     """
     changes, first_load = build_panel(records), F.lit(load_no)
-    if (stored := table.read_if_any()) is not None:
+    if (stored := table.read_if_any(matching=records)) is not None:
         order, held = F.struct(*POSTING_ORDER), F.col("_held")
         compared = changes.join(stored.select(*PANEL_KEY, "first_load", order.alias("_held")), list(PANEL_KEY), "left")
         changes, first_load = compared.where(held.isNull() | (order > held)), or_else("first_load", load_no)
     table.upsert(changes.select(*PANEL_COLUMNS, first_load.alias("first_load"), F.lit(load_no).alias("last_load")))
 
 
-def renewed_histories(stored: DataFrame | None, records: DataFrame) -> DataFrame:
+def renewed_histories(table: KeyedTable, records: DataFrame) -> DataFrame:
     """The whole panel, after a load of postings, of the students that the load mentions.
 
     `change` is "inserted" or "replaced" where the load's posting counts, "downstream" in the student's
-    later rows, and null elsewhere. The stored panel is scanned once, and not shuffled for a small load.
+    later rows, and null elsewhere. Of the stored panel, only the buckets of these students are read.
     """
     rows = build_panel(records).withColumn("_stored", F.lit(False))
-    if stored is not None:
-        theirs = stored.select(*PANEL_COLUMNS).join(records.select(STUDENT).distinct(), STUDENT, "left_semi")
-        rows = rows.unionByName(theirs.withColumn("_stored", F.lit(True)))
+    if (theirs := table.read_if_any(matching=records)) is not None:
+        rows = rows.unionByName(theirs.select(*PANEL_COLUMNS).withColumn("_stored", F.lit(True)))
 
     # A term has one or two rows here. The later one wins, and the stored one if both are the same posting.
     in_order = Window.partitionBy(STUDENT).orderBy(TERM, *POSTING_ORDER, "_stored")
@@ -71,7 +70,7 @@ def store_features(table: KeyedTable, features: DataFrame) -> None:
     Each file is sorted by term, so that a job which wants one term skips the pages of the others.
     """
     require_columns(features, (*PANEL_COLUMNS, *FEATURES, "pass_rate"), "the feature table")
-    table.replace(features.sortWithinPartitions(TERM))
+    table.replace(features)
 
 
 def refresh_features(table: KeyedTable, records: DataFrame, students: DataFrame) -> DataFrame:
@@ -81,7 +80,7 @@ def refresh_features(table: KeyedTable, records: DataFrame, students: DataFrame)
     written. The result equals a rebuild, once `refresh_admission` has applied any changes to admission.
     """
     stored = table.read()
-    features = build_features(renewed_histories(stored, records), students)
+    features = build_features(renewed_histories(table, records), students)
     renewed = materialize(features.dropna(subset="change").select(*stored.columns, "change"))
     table.upsert(renewed.drop("change"))
     return renewed

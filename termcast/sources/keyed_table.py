@@ -1,28 +1,42 @@
-"""A Parquet table with one row per key that takes upserts without being rewritten."""
+"""A Parquet table with one row per key, whose upserts and lookups cost what they touch."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from termcast.session import shuffle_partitions
 from termcast.sources import files
 
-_FULL, _CHANGES = "full", "changes"
+MAX_BROADCAST_KEYS = 500_000
+
+_MANIFEST = "_manifest.json"
+
+# A bucket's rows are in layers, oldest first: each the version that wrote it, and its number of rows.
+Layers = Sequence[Sequence[int]]
+
+# The versions that this run has written, by table. No others are ever removed.
+_own_versions: dict[str, set[int]] = defaultdict(set)
 
 
 class KeyedTable:
-    """The table is its newest `<n>-full` folder, overlaid by the `<n>-changes` folders after it.
+    """Rows are bucketed by a hash of the first key. In a bucket, later layers of changes overlay the first.
 
-    Every write goes to a new folder, which counts once Spark has marked it with `_SUCCESS`. A stopped
-    write therefore leaves the table as it was, and an upsert costs only its own rows. Nothing is ever
-    deleted: folders before the newest full one are for the owner's retention policy to clear.
-    There must be one writer at a time.
+    Every write goes to a new numbered folder, and counts once a manifest of all layers has been put there. So a
+    stopped write leaves the table as it was. There must be one writer at a time.
 
-    Of the rows written for one key, that with the highest `order` columns counts, then that written last.
+    A run removes the folders that it wrote itself one compaction or replacement after they were superseded.
+    Those of earlier runs are left to the owner's retention policy; `superseded_folders` lists them.
+
+    Args:
+        order: of the rows written for one key, that with the highest of these columns counts, then the latest.
+        compact_after: the most layers of changes in a bucket.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = (), compact_after: int = 50
+        self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = (), compact_after: int = 16
     ):
         self.spark = spark
         self.path = path
@@ -30,62 +44,132 @@ class KeyedTable:
         self.order = list(order)
         self.compact_after = compact_after
 
-    def read(self) -> DataFrame:
-        """The table as of now; later writes don't change the returned frame."""
-        rows = self.read_if_any()
+    @property
+    def version(self) -> int:
+        """A number that grows with every change; 0 before the first write."""
+        return self._manifest().get("version", 0)
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table as of now, or only the rows whose first key occurs in `matching`, from only their buckets."""
+        rows = self.read_if_any(matching)
         if rows is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         return rows
 
-    def read_if_any(self) -> DataFrame | None:
+    def read_if_any(self, matching: DataFrame | None = None) -> DataFrame | None:
         """Like `read`, but None before the first write."""
-        folders = self._live_folders()
-        if not folders:
+        if not (manifest := self._manifest()):
             return None
-        rows = self.spark.read.parquet(folders[0])
-        if len(folders) == 1:
-            return rows
-        marked = rows.withColumns({"_version": F.lit(0), "_removed": F.lit(False)})
-        changes = self.spark.read.schema(marked.schema).parquet(*folders[1:])
-        rivals = changes.unionByName(marked.join(changes, self.keys, "left_semi")) if self.order else changes
-        best_first = Window.partitionBy(self.keys).orderBy(*map(F.desc, [*self.order, "_version"]))
-        renewed = rivals.withColumn("_rank", F.row_number().over(best_first)).where("_rank = 1 AND NOT _removed")
-        return renewed.select(rows.columns).unionByName(rows.join(changes, self.keys, "left_anti"))
+        buckets, wanted = dict(enumerate(manifest["buckets"])), None
+        if matching is not None:
+            wanted = matching.select(self.keys[0]).distinct()
+            keys_by_bucket = dict(wanted.groupBy(self._bucket(len(buckets))).count().collect())
+            buckets = {bucket: buckets[bucket] for bucket in keys_by_bucket}
+            wanted = _broadcast_if_few(wanted, sum(keys_by_bucket.values()))
+        return self._overlaid(manifest, buckets, wanted).where("NOT _removed").drop("_version", "_removed")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._write(rows, self._next_version(), _FULL)
+        """Make these rows the whole table, in as many buckets as the session has shuffle partitions."""
+        self._expire()
+        marked = rows.withColumns({"_version": F.lit(0), "_removed": F.lit(False)})
+        self._add_layer(marked, [[]] * shuffle_partitions(self.spark))
 
     def upsert(self, rows: DataFrame, remove: Column | None = None) -> None:
         """Insert or replace rows, at most one per key. Where `remove` is true, the key is taken out."""
         remove = F.lit(False) if remove is None else remove.eqNullSafe(True)
-        layers = len(self._live_folders())
-        if layers == 0:
+        if not (manifest := self._manifest()):
             self.replace(rows.where(~remove))
             return
-        version = self._next_version()
-        self._write(rows.withColumns({"_version": F.lit(version), "_removed": remove}), version, _CHANGES)
-        if layers >= self.compact_after:
-            self.replace(self.read())
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{version:09d}-{kind}")
-
-    def _folder_names(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, self.path) if name.endswith((_FULL, _CHANGES))]
-
-    def _next_version(self) -> int:
-        return 1 + max((int(name.partition("-")[0]) for name in self._folder_names()), default=0)
-
-    def _live_folders(self) -> list[str]:
-        """The newest finished full folder, then the finished changes to it."""
-        live = []
-        for name in reversed(self._folder_names()):
-            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                live.insert(0, f"{self.path}/{name}")
-                if name.endswith(_FULL):
-                    return live
-        if live:
-            raise OSError(f"{self.path} holds changes but not the table that they apply to")
-        return live
+        marked = rows.withColumns({"_version": F.lit(manifest["version"]), "_removed": remove})
+        self._compact(self._add_layer(marked, manifest["buckets"]))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the table no longer needs."""
+        return [self._folder(version) for version in sorted(self._superseded())]
+
+    def _overlaid(self, manifest: dict, buckets: Mapping[int, Layers], wanted: DataFrame | None = None) -> DataFrame:
+        """Each key's winning row, removals included. Buckets without changes take no part in the join."""
+
+        def scan(chosen: Mapping[int, Layers]) -> DataFrame:
+            paths = [f"{self._folder(version)}/_bucket={bucket}" for bucket in chosen for version, _ in chosen[bucket]]
+            rows = self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*paths)
+            return rows if wanted is None else rows.join(wanted, self.keys[0], "left_semi").select(rows.columns)
+
+        plain = scan({bucket: layers for bucket, layers in buckets.items() if len(layers) == 1})
+        if not (changed := {bucket: layers[1:] for bucket, layers in buckets.items() if len(layers) > 1}):
+            return plain
+        base, changes = scan({bucket: buckets[bucket][:1] for bucket in changed}), scan(changed)
+        keys = _broadcast_if_few(changes.select(self.keys), sum(n for layers in changed.values() for _, n in layers))
+        rivals = changes.unionByName(base.join(keys, self.keys, "left_semi")) if self.order else changes
+        best_first = Window.partitionBy(self.keys).orderBy(*map(F.desc, [*self.order, "_version"]))
+        winners = rivals.withColumn("_rank", F.row_number().over(best_first)).where("_rank = 1").drop("_rank")
+        return plain.unionByName(winners).unionByName(base.join(keys, self.keys, "left_anti"))
+
+    def _compact(self, manifest: dict) -> None:
+        """Merge the newest layers of each bucket that has too many."""
+        buckets = manifest["buckets"]
+        starts = {at: _first_to_merge(own) for at, own in enumerate(buckets) if len(own) > self.compact_after}
+        if starts:
+            self._expire()
+            merged = self._overlaid(manifest, {bucket: buckets[bucket][start:] for bucket, start in starts.items()})
+            has_no_older = self._bucket(len(buckets)).isin([bucket for bucket, start in starts.items() if start == 0])
+            older = [layers[: starts.get(bucket)] for bucket, layers in enumerate(buckets)]
+            self._add_layer(merged.where(~(F.col("_removed") & has_no_older)), older)
+
+    def _add_layer(self, marked: DataFrame, buckets: Sequence[Layers]) -> dict:
+        """Write rows on top of the given layers. Files are sorted by the last key, so a filter on it skips pages."""
+        version = 1 + max(self._versions(), default=0)
+        bucketed = marked.repartition(len(buckets), self.keys[0]).withColumn("_bucket", self._bucket(len(buckets)))
+        in_order = bucketed.sortWithinPartitions("_bucket", *reversed(self.keys))
+        in_order.write.partitionBy("_bucket").parquet(self._folder(version))
+        _own_versions[self.path].add(version)
+
+        written = self.spark.read.schema(bucketed.schema).parquet(self._folder(version))
+        added = {bucket: [(version, n_rows)] for bucket, n_rows in written.groupBy("_bucket").count().collect()}
+        buckets = [[*layers, *added.get(bucket, [])] for bucket, layers in enumerate(buckets)]
+        manifest = {"version": version, "schema": marked.schema.jsonValue(), "buckets": buckets}
+        files.write_json(self.spark, f"{self._folder(version)}/{_MANIFEST}", manifest)
+        return manifest
+
+    def _bucket(self, n_buckets: int) -> Column:
+        """The same hash as Spark's partitioning, so that each task writes one bucket."""
+        return F.pmod(F.hash(self.keys[0]), n_buckets)
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{version:09d}"
+
+    def _versions(self) -> list[int]:
+        return [int(name) for name in files.list_names(self.spark, self.path) if name.isdecimal()]
+
+    def _manifest(self) -> dict:
+        """The newest complete manifest; empty if there is none."""
+        for version in reversed(self._versions()):
+            try:
+                if manifest := files.read_json(self.spark, f"{self._folder(version)}/{_MANIFEST}"):
+                    return manifest
+            except ValueError:
+                continue
+        return {}
+
+    def _superseded(self) -> set[int]:
+        manifest = self._manifest()
+        live = {version for layers in manifest.get("buckets", []) for version, _ in layers}
+        return {version for version in self._versions() if version < manifest.get("version", 0)} - live
+
+    def _expire(self) -> None:
+        for version in self._superseded() & _own_versions[self.path]:
+            file_system, location = files.locate(self.spark, self._folder(version))
+            file_system.delete(location, True)
+            _own_versions[self.path].remove(version)
+
+
+def _broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+
+
+def _first_to_merge(layers: Layers) -> int:
+    """Beyond the newest two, a layer is rewritten only if the newer ones together are as large."""
+    start = len(layers) - 2
+    while start > 0 and layers[start - 1][1] <= sum(n_rows for _, n_rows in layers[start:]):
+        start -= 1
+    return start

@@ -28,7 +28,7 @@ def keep_panel_current(records: DataFrame, folder: str, every: str | None = None
     """Merge postings into `panel_table`, and add those without a student or valid term to `quarantine`.
 
     The table itself lets the latest posting win. A batch therefore needs no state and doesn't read the
-    table, and its cost doesn't grow with the history.
+    table. Older rows are rewritten only when as many newer ones have come into their bucket.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -48,7 +48,7 @@ def keep_histories_current(records: DataFrame, folder: str, every: str | None =
     def merge(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         panel = stored_panel(spark, f"{folder}/panel")
-        with cached(renewed_histories(panel.read_if_any(), batch)) as rows:
+        with cached(renewed_histories(panel, batch)) as rows:
             # The panel comes last: until it is written, a repeated batch finds the same changes again.
             histories = next_term_history(rows, "change")
             history_table(spark, folder).upsert(histories.dropna(subset="change").drop("change"))

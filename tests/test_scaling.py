@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termcast.operators import skew
 from termcast.operators.importance import sample_students
+from termcast.operators.incremental import stored_panel
 from termcast.operators.ordering import with_previous, with_row_number
 from termcast.operators.quantiles import quantiles, value_counts
 from termcast.operators.skew import attach, lookup
@@ -120,6 +121,18 @@ def test_few_requests_narrow_the_history_at_its_scan(spark, small_data, plan_of,
     assert "Broadcast" not in plan_of(whole) and rows_of(whole) == rows_of(narrowed)
 
 
+def test_a_small_load_reads_only_its_bucket_and_shuffles_none_of_the_rest(spark, small_data, tmp_path, plan_of):
+    data, table = Dataset(spark, small_data), stored_panel(spark, str(tmp_path))
+    table.replace(data.panel)
+    table.upsert(data.panel.where("record_id % 50 = 0"))
+    load = data.records.where(F.col("ma_so_sv") == data.panel.first().ma_so_sv)
+    theirs = table.read(matching=load)
+    assert len({bucket for file in theirs.inputFiles() for bucket in re.findall(r"_bucket=\d+", file)}) == 1
+    assert rows_of(theirs) == rows_of(data.panel.join(load, "ma_so_sv", "left_semi"))
+    for plan in (plan_of(theirs), plan_of(table.read())):
+        assert "SortMergeJoin" not in plan and re.search("BroadcastHashJoin.*LeftAnti", plan)
+
+
 def test_a_sample_of_students_is_drawn_at_the_scans(spark, small_data, plan_of):
     plan = plan_of(sample_students(Dataset(spark, small_data).features, 0.1, seed=1))
     assert len(re.findall(r"Filter.*xxhash64.*\n.*FileScan", plan)) == 2

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termcast.plans import cleaning, forecasts
-from termcast.sources import files
+from termcast.sources import files, keyed_table
 from termcast.sources.csv_files import write_csv
 from termcast.sources.keyed_table import KeyedTable
 from termcast.sources.output import Output
@@ -122,12 +122,34 @@ def test_keyed_table_ignores_an_unfinished_write(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(pairs(spark, a=1))
     table.upsert(pairs(spark, a=2, b=2))
-    next(tmp_path.glob("*-changes/_SUCCESS")).unlink()
+    max(tmp_path.glob("*/_manifest.json")).write_text('{"version": ')
     assert rows_of(table.read()) == [("a", 1)]
     table.upsert(pairs(spark, b=3))
     assert rows_of(table.read()) == [("a", 1), ("b", 3)]
 
 
+def test_compaction_leaves_a_large_base_alone_and_keeps_its_removals(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
+    table.replace(spark.range(100).selectExpr("concat('k', id) AS key", "0 AS value"))
+    base = table.read().inputFiles()
+    for values in ({"k1": -1}, {"k2": 2}, {"k3": 3}):
+        table.upsert(pairs(spark, **values), remove=F.col("value") < 0)
+    rows = table.read()
+    assert len(rows.inputFiles()) == 2 and set(base) < set(rows.inputFiles())
+    assert rows.count() == 99 and rows_of(rows.where("value != 0")) == [("k2", 2), ("k3", 3)]
+
+
+def test_a_run_removes_its_own_superseded_versions_and_only_those(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(pairs(spark, earlier_run=0))
+    monkeypatch.delitem(keyed_table._own_versions, table.path)
+    for value in range(4):
+        table.replace(pairs(spark, a=value))
+    assert sorted(int(folder.name) for folder in tmp_path.iterdir()) == [1, 4, 5]
+    assert [int(Path(folder).name) for folder in table.superseded_folders()] == [1, 4]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(0, 3, numPartitions=1)).inputFiles()
     assert str(Path(shared_folder(spark).removeprefix("file:"))) in file

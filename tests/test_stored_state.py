@@ -32,7 +32,7 @@ def test_loads_may_be_late_or_replayed(spark, tmp_path):
         ("b", 2, 1.0, 1, 1),
         ("c", 8, 2.0, 3, 3),
     ]
-    assert spark.read.parquet(str(max((tmp_path / "panel").iterdir()))).isEmpty()
+    assert not list(max((tmp_path / "panel").iterdir()).rglob("*.parquet"))
 
 
 def test_a_refresh_renews_changed_terms_and_those_after_them(spark, tmp_path, worked_example):
