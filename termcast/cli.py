@@ -55,6 +55,10 @@ _OPTION_HELP = {
     "next_term": "term to forecast where a request names none",
     "settings_file": "JSON file of tree settings; otherwise best_params.json in the output folder",
     "max_trees": "most trees in any boosted fit, to try a job out",
+    "byte_order_mark": "start each answer with the mark that spreadsheets need",
+    "replace_answers": "overwrite the answers in a file that is handed in again",
+    "explanation_store": "folder in which attributions are kept for later runs",
+    "patience": "trees in a row that may fail to improve before the fit stops",
     "every": "keep running, and look for new files at this interval",
 }
 

@@ -24,6 +24,7 @@ from termcast.operators.panel import (
 from termcast.operators.requests import with_fresh_features, with_snapshot_features
 from termcast.operators.skew import on_all_cores
 from termcast.session import map_concurrently
+from termcast.sources.output import Output
 from termcast.sources.schemas import ADMISSION, MODEL_NODES, RECORDS, REQUESTS, UPLOADS, Table, require_columns
 from termcast.sources.tables import Inputs, read_table, read_upload_files, stream_table
 
@@ -126,8 +127,12 @@ class Dataset:
     def nodes_of(self, model_name: str) -> DataFrame:
         return self.nodes.where(F.col("model_name") == model_name)
 
-    def model(self, name: str) -> TreeEnsemble:
+    def model(self, name: str, reporting_to: Output | None = None) -> TreeEnsemble:
+        """A saved model. A job with an output folder leaves the number of its damaged nodes there."""
         try:
-            return load_ensemble(self.nodes_of(name))
+            ensemble = load_ensemble(self.nodes_of(name))
         except ValueError as error:
             raise ValueError(f"Model {name!r} can't be used: {error}") from error
+        if reporting_to:
+            reporting_to.report("model_health", {"model": name, "n_damaged": ensemble.n_damaged})
+        return ensemble

@@ -12,7 +12,7 @@ from termcast.operators.explanation_store import ExplanationStore
 from termcast.operators.requests import with_snapshot_features
 from termcast.plans.dataset import Dataset, Source
 from termcast.sources.output import Output
-from termcast.sources.scratch import materialize
+from termcast.sources.scratch import leaves_no_scratch, materialize
 
 
 def shapley_values(
@@ -50,12 +50,13 @@ def annotated_forecast(
     """Write every request to `annotated.csv` with its forecast and a note on the k features that moved it most."""
     data, out = Dataset(spark, source), Output(spark, output, "annotated_forecast")
     rows, k = data.snapshot_requests(snapshot_term), explanations.checked_note_length(k)
-    annotated = explanations.with_annotated_forecast(rows, data.model(model), F.col("tc_dangky"), k)
+    annotated = explanations.with_answers(with_attributions(rows, data.model(model, out)), F.col("tc_dangky"), k)
     stored = out.table("annotated", annotated.select(*data.requests.columns, *explanations.ANSWER_COLUMNS))
     out.csv("annotated", stored)
     return stored
 
 
+@leaves_no_scratch
 def stored_explanations(
     spark: SparkSession,
     source: Source,
@@ -67,7 +68,8 @@ def stored_explanations(
     data = Dataset(spark, source)
     store = ExplanationStore(spark, Output(spark, output, "stored_explanations").path("explanations"))
     result = store.explain(materialize(data.snapshot_requests(snapshot_term)), ["request_id"], data.nodes_of(model))
-    return result.rows.withColumns({"expected_value": F.lit(result.expected_value), "reused": F.lit(result.reused)})
+    constants = {"expected_value": F.lit(result.expected_value), "reused": F.lit(result.reused)}
+    return result.rows.select("request_id", "attributions").withColumns(constants)
 
 
 def global_importance(

@@ -52,3 +52,9 @@ def read_json(spark: SparkSession, path: str) -> Any:
         raise ValueError(f"{path} does not hold valid JSON: {error}") from error
     finally:
         stream.close()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The URI that Spark takes a path to mean."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()

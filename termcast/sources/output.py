@@ -1,8 +1,12 @@
 """The folder in which a job leaves its tables, exports and reports."""
 
 import logging
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
+import pyarrow as pa
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,15 +15,10 @@ from termcast.session import shuffle_partitions
 from termcast.sources import files
 from termcast.sources.csv_files import write_csv
 from termcast.sources.scratch import new_folder
+from termcast.sources.task_files import open_store, whole_file
 
 log = logging.getLogger(__name__)
 
-# On a local disk Hadoop writes a hidden checksum file beside each file, which doubles the cost of many small ones.
-_NO_LOCAL_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 class Output:
     """Each result has a fixed name inside the folder. Without a folder, the run gets a new one.
@@ -59,12 +58,25 @@ class Output:
         self.csv("submission", stored.select(STUDENT, *(name for name in stored.columns if name.startswith("pred_"))))
         return stored
 
-    def text_files(self, name: str, lines: DataFrame, by: str, order: str) -> None:
-        """Write the column `line`, in order, to one file `<name>/<by>=<value>/part-*` per value of `by`."""
+    def text_files(self, name: str, lines: DataFrame, by: str, order: str, file_name: str, start: str = "") -> None:
+        """Write `start` and the column `line`, in order, to `<name>/<by>=<value>/<file_name>` for each value.
+
+        Lines are streamed, so a file may be of any length. Files of other values, from earlier runs, stay.
+        """
+        folder = files.qualified(self.spark, self._claim(name))
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, root = open_store(folder)
+            rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+            for value, own in groupby(rows, key=itemgetter(0)):
+                with whole_file(store, f"{root}/{by}={value}/{file_name}") as file:
+                    file.write(start.encode())
+                    file.writelines(f"{line}\n".encode() for _, line in own)
+            yield from ()
+
         # The cost is in opening files, not in bytes, so Spark mustn't merge partitions that look small.
         spread = lines.repartition(shuffle_partitions(self.spark), by).sortWithinPartitions(by, order)
-        writer = spread.select(by, "line").write.partitionBy(by).option("partitionOverwriteMode", "static")
-        writer.options(**_NO_LOCAL_CHECKSUM_FILES).mode("overwrite").text(self._claim(name))
+        spread.select(by, "line").mapInArrow(write, "nothing int").collect()
 
     def model(self, name: str, model: MLWritable) -> str:
         """Save an MLlib model and return its path."""

@@ -66,6 +66,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def leaves_no_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job remove its scratch tables when it ends. Its result must be read from its output folder."""
+
+    @wraps(job)
+    def tidy(spark: SparkSession, *args, **options) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *args, **options)
+
+    return tidy
+
+
 def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a frame or a session materialize its result and remove its other scratch tables."""
 

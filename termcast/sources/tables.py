@@ -1,16 +1,20 @@
 """Finding the input tables, as Parquet or CSV, and bringing them into their declared layout."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSelector
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termcast.sources import files
 from termcast.sources.csv_files import read_csv
 from termcast.sources.schemas import UPLOADS, Table, require_columns
-from termcast.sources.scratch import materialize
+from termcast.sources.scratch import materialize, small_table
+from termcast.sources.task_files import open_store
 
 
 @dataclass(frozen=True)
@@ -70,17 +74,26 @@ def _first_line(error: Exception) -> str:
 
 
 def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each file as one row of `uploads` with default settings and a hash of its path as id.
+    """A file, or each file under a folder, as a row of `uploads` with default settings and a hash of its path as id.
 
-    Spark skips files of zero bytes, so those get no row.
+    Tasks open the files themselves, since Spark's readers pass over empty ones and names like `_b.csv`.
     """
-    uploads = spark.read.text(path, wholetext=True).selectExpr(
-        "shiftrightunsigned(xxhash64(_metadata.file_path), 1) AS upload_id",
-        "_metadata.file_modification_time AS received_at",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "value AS csv_text",
-    )
-    return _conform(uploads, UPLOADS, path)
+    uri = files.qualified(spark, path)
+    store, root = open_store(uri)
+    top = store.get_file_info(root)
+    entries = [top] if top.is_file else store.get_file_info(FileSelector(root, recursive=True))
+    described = [(entry.path, entry.base_name, entry.mtime) for entry in entries if entry.is_file]
+
+    @F.arrow_udf("string")
+    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own_store, _ = open_store(uri)
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            with own_store.open_input_stream(file) as stream:
+                yield pa.array([stream.read().decode(errors="replace")])
+
+    listing = small_table(spark, described, "path string, file_name string, received_at timestamp")
+    added = {"upload_id": F.shiftrightunsigned(F.xxhash64("path"), 1), "csv_text": content("path")}
+    return _conform(listing.withColumns(added), UPLOADS, path)
 
 
 def stream_table(spark: SparkSession, inputs: Inputs, table: Table) -> DataFrame:

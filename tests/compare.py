@@ -29,7 +29,7 @@ def sql_frame(name: str, folder: str) -> pd.DataFrame:
 def read_export(folder: Path) -> list[dict]:
     """The records of a folder of headed CSV files in name order, as Python's own reader sees them."""
     rows = []
-    for file in sorted(folder.glob("part-*")):
+    for file in sorted(folder.glob("*.csv")):
         with file.open(encoding="utf-8", newline="") as text:
             rows += csv.DictReader(text)
     return rows

@@ -38,16 +38,16 @@ def test_short_records_are_padded_and_the_first_of_repeated_names_counts(spark):
     ]
 
 
-def test_a_long_upload_is_answered_in_headed_pieces(spark, tmp_path):
-    long_text = "MA_SO_SV,TC_DANGKY\n" + "".join(f"s{number},1\n" for number in range(25))
-    files = parsed(spark, long_text, "TC_DANGKY,MA_SO_SV")
+def test_every_upload_gets_one_file_however_many_or_long_they_are(spark, tmp_path):
+    long_text = "MA_SO_SV,TC_DANGKY\n" + "".join(f"s{number},1\n" for number in range(50_001))
+    files = parsed(spark, long_text, *["TC_DANGKY,MA_SO_SV"] * 10_000)
     answered = uploads.upload_requests(files).withColumns(dict.fromkeys(uploads.ANSWER_COLUMNS, F.lit("x\ny")))
-    lines = uploads.answer_lines(files, answered.repartition(4), rows_per_file=10)
-    Output(spark, str(tmp_path), "test").text_files("answers", lines, by="upload", order="row_no")
-    pieces = [read_export(tmp_path / "answers" / name) for name in ("upload=1", "upload=1-2", "upload=1-3")]
-    assert [len(piece) for piece in pieces] == [10, 10, 5]
-    assert [row["MA_SO_SV"] for piece in pieces for row in piece] == [f"s{number}" for number in range(25)]
-    (only_header,) = (tmp_path / "answers" / "upload=2").glob("part-*")
+    lines = uploads.answer_lines(files, answered.repartition(4))
+    Output(spark, str(tmp_path), "test").text_files("answers", lines, "upload", "row_no", "answer.csv")
+    assert [file.name for file in tmp_path.glob("answers/*/*")] == ["answer.csv"] * 10_001
+    students = [row["MA_SO_SV"] for row in read_export(tmp_path / "answers" / "upload=1")]
+    assert students == [f"s{number}" for number in range(50_001)]
+    only_header = tmp_path / "answers" / "upload=10001" / "answer.csv"
     assert only_header.read_text() == "TC_DANGKY,MA_SO_SV,PRED_PASS_RATE,PRED_TC_HOANTHANH,GHI_CHU_SHAP\n"
 
 
