@@ -15,34 +15,57 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termcast.domain import COHORT, METHOD_CODES, SEED
-from termcast.functions.credits import real_load
+from termcast.domain import COHORT, SCORES, SEED
+from termcast.functions.credits import real_load, term_rate
 from termcast.functions.numbers import or_else
 from termcast.models.batches import collect_sum, with_computed
-from termcast.operators.sequences import SEQUENCE_LENGTH
+from termcast.operators.encoding import CODE_PREFIXES, Scaler, with_category_figures
+from termcast.operators.group_means import GroupMeans
+from termcast.operators.sequences import SEQUENCE_COLUMNS, SEQUENCE_LENGTH
 
-# The usual value and spread of each input. Scaled inputs are clipped, so mistyped values can't swamp the rest.
-_STEP_SCALES = {"gpa_seq": (2.4, 0.8), "cpa_seq": (2.4, 0.7), "dangky_seq": (17, 5), "hoanthanh_seq": (14, 6)}
-_CONTEXT_SCALES = {"tc_dangky": (17, 5), COHORT: (2020, 3), "diem_trungtuyen": (22, 3), "diem_chuan": (21, 3)}
-_CONTEXT_SIZE = len(_CONTEXT_SCALES) + len(METHOD_CODES)
+_CODE_FIGURES = [f"{prefix}_{figure}" for prefix in CODE_PREFIXES.values() for figure in ("freq", "target")]
+_CONTEXT = ("tc_dangky", COHORT, *SCORES, *_CODE_FIGURES)
+_CONTEXT_SIZE = len(_CONTEXT)
 _ROWS_PER_STEP = 256
 
 EPOCHS = 6
 
 
-def _inputs() -> list[Column]:
-    """The registered credits, the context with usual values for missing ones, the sequences and their mask."""
-    numbers = [or_else(name, usual) for name, (usual, _) in _CONTEXT_SCALES.items()]
-    methods = [F.col("ptxt").eqNullSafe(code).cast("int") for code in METHOD_CODES]
-    return [real_load(), *numbers, *methods, *map(F.col, _STEP_SCALES), F.col("mask")]
+@dataclass(frozen=True)
+class InputEncoding:
+    """What is learned about the inputs from the training rows: the share and mean rate of each code, and scales."""
 
+    codes: GroupMeans
+    scaler: Scaler
+
+    @classmethod
+    def fit(cls, train: DataFrame) -> Self:
+        """A sequence is scaled by the values of its latest step, so that each earlier term counts once."""
+        codes = GroupMeans.fit(train, list(CODE_PREFIXES), term_rate(), term_rate().isNotNull().cast("int"))
+        latest = {name: F.get(name, F.col("seq_len") - 1) for name in SEQUENCE_COLUMNS}
+        numbers = with_category_figures(train, codes, CODE_PREFIXES).withColumns(latest)
+        return cls(codes, Scaler.fit(numbers, [*_CONTEXT, *latest]))
+
+    def inputs(self, rows: DataFrame) -> tuple[DataFrame, list[Column]]:
+        """The rows with their codes' figures, and their columns: credits, context, sequences and mask."""
+        context = [or_else(name, self.scaler.means[name] or 0.0) for name in _CONTEXT]
+        columns = [real_load(), *context, *map(F.col, SEQUENCE_COLUMNS), F.col("mask")]
+        return with_category_figures(rows, self.codes, CODE_PREFIXES), columns
+
+    def scales(self) -> np.ndarray:
+        """The means and the deviations of the context and of all steps."""
+        names = [*_CONTEXT, *np.repeat(list(SEQUENCE_COLUMNS), SEQUENCE_LENGTH)]
+        return np.array([(self.scaler.means[name] or 0.0, self.scaler.deviations[name] or 1.0) for name in names]).T
 
-def _scaled(columns: np.ndarray) -> np.ndarray:
-    """A batch of `_inputs` as the network takes it: only the credits in the first row keep their unit."""
-    scales = [*_CONTEXT_SCALES.values(), *[(0, 1)] * len(METHOD_CODES)]
-    scales += [scale for scale in (*_STEP_SCALES.values(), (0, 1)) for _ in range(SEQUENCE_LENGTH)]
-    usual, spread = np.array(scales).T[:, :, None]
-    return np.vstack([columns[0], ((columns[1:] - usual) / spread).clip(-4, 4)])
+
+def _scaled(columns: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """A batch of inputs as the network takes it; the credits and the mask stay as they are.
+
+    The inverse hyperbolic sine keeps mistyped values from swamping the rest, and still tells all values apart.
+    """
+    mean, deviation = scales[:, :, None]
+    numbers = np.arcsinh((columns[1:-SEQUENCE_LENGTH] - mean) / deviation)
+    return np.vstack([columns[0], numbers, columns[-SEQUENCE_LENGTH:]])
 
 
 @dataclass(frozen=True, eq=False)
@@ -55,7 +78,7 @@ class RecurrentNet:
     @staticmethod
     def _shapes(hidden: int) -> list[tuple[int, int]]:
         """The cell, the hidden layer and the output; the last input of each is its bias."""
-        return [(hidden, hidden + len(_STEP_SCALES) + 1), (hidden, hidden + _CONTEXT_SIZE + 1), (1, hidden + 1)]
+        return [(hidden, hidden + len(SEQUENCE_COLUMNS) + 1), (hidden, hidden + _CONTEXT_SIZE + 1), (1, hidden + 1)]
 
     @classmethod
     def initial(cls, hidden: int, seed: int) -> Self:
@@ -116,18 +139,19 @@ def _flattened(layers: Sequence[np.ndarray]) -> np.ndarray:
 
 def fit_recurrent(
     train: DataFrame, hidden: int = 12, epochs: int = EPOCHS, step_size: float = 0.05, seed: int = SEED
-) -> RecurrentNet:
+) -> tuple[InputEncoding, RecurrentNet]:
     """Learn from materialized rows with earlier sequences, admission values and non-null `tc_hoanthanh`."""
-    examples = train.select(*_inputs(), "tc_hoanthanh")
-    net = RecurrentNet.initial(hidden, seed)
+    encoding = InputEncoding.fit(train)
+    rows, inputs = encoding.inputs(train)
+    examples, net = rows.select(*inputs, "tc_hoanthanh"), RecurrentNet.initial(hidden, seed)
     for epoch in range(epochs):
-        net = _averaged_epoch(examples, net, step_size * (1 - epoch / epochs))
-    return net
+        net = _averaged_epoch(examples, encoding.scales(), net, step_size * (1 - epoch / epochs))
+    return encoding, net
 
 
-def _averaged_epoch(examples: DataFrame, net: RecurrentNet, step_size: float) -> RecurrentNet:
+def _averaged_epoch(examples: DataFrame, scales: np.ndarray, net: RecurrentNet, step_size: float) -> RecurrentNet:
     def weighted_copy(columns: np.ndarray) -> np.ndarray:
-        trained = net.trained_on(np.float32(_scaled(columns[:-1])), np.float32(columns[-1]), step_size)
+        trained = net.trained_on(np.float32(_scaled(columns[:-1], scales)), np.float32(columns[-1]), step_size)
         return np.append(trained.weights, 1.0) * columns.shape[1]
 
     total = collect_sum(examples, weighted_copy)
@@ -136,7 +160,12 @@ def _averaged_epoch(examples: DataFrame, net: RecurrentNet, step_size: float) ->
     return replace(net, weights=total[:-1] / total[-1])
 
 
-def with_recurrent_forecast(rows: DataFrame, net: RecurrentNet) -> DataFrame:
+def with_recurrent_forecast(rows: DataFrame, encoding: InputEncoding, net: RecurrentNet) -> DataFrame:
     """Add the network's `prediction` of completed credits to rows like those that it learned from."""
-    # A matrix product's last bits depend on a row's place in the batch; equal inputs should forecast alike.
-    return with_computed(rows, _inputs(), lambda batch: [net.predict(_scaled(batch)).round(6)], "prediction double")
+    scales = encoding.scales()
+
+    def forecast(columns: np.ndarray) -> list[np.ndarray]:
+        # A matrix product's last bits depend on a row's place in the batch; equal inputs should forecast alike.
+        return [net.predict(_scaled(columns, scales)).round(6)]
+
+    return with_computed(*encoding.inputs(rows), forecast, "prediction double")

@@ -139,7 +139,7 @@ def test_a_mistyped_label_hardly_moves_the_huber_fit(spark, mistyped):
 def test_the_networks_gradient_equals_finite_differences():
     draw = np.random.default_rng(0)
     net, label = RecurrentNet.initial(hidden=3, seed=1), draw.random(6)
-    columns = draw.normal(size=(13 + 8 * 5, 6))
+    columns = draw.normal(size=(9 + 8 * 5, 6))
     columns[-8:] = np.arange(8)[:, None] < np.array([0, 1, 3, 5, 8, 8])
 
     def loss(weights):
@@ -149,22 +149,34 @@ def test_the_networks_gradient_equals_finite_differences():
     assert net.gradient(columns, label) == pytest.approx(numeric, abs=1e-7)
 
 
-def test_the_network_learns_from_order_alone(spark):
-    """Rising and falling students have the same grades overall; only the rising ones complete their third term."""
-    rising, falling = [(1, 1.0, 15), (2, 3.0, 15), (3, 2.0, 18)], [(1, 3.0, 15), (2, 1.0, 15), (3, 2.0, 6)]
-    rows = [
-        (str(student), term, gpa, 2.0, 20, completed, None, None, None, None)
-        for student in range(3000)
-        for term, gpa, completed in (rising if student % 2 else falling)
-    ]
-    ddl = (
-        "ma_so_sv string, term int, gpa double, cpa double, tc_dangky int, tc_hoanthanh int,"
-        " nam_tuyensinh int, ptxt string, diem_trungtuyen double, diem_chuan double"
-    )
-    third_terms = materialize(with_earlier_sequences(small_table(spark, rows, ddl)).where("term = 3"))
-    forecasts = with_recurrent_forecast(third_terms, fit_recurrent(third_terms))
-    found = forecasts.select("tc_hoanthanh", "prediction").distinct().collect()
-    assert sorted(found) == [pytest.approx((6, 6), abs=1), pytest.approx((18, 18), abs=1)]
+def third_term_forecasts(spark, terms_of):
+    """Learn from students with the given (term, gpa, completed, method, subjects); the distinct (label, forecast)."""
+    rows = [(str(student), *term) for student in range(3000) for term in terms_of(student)]
+    ddl = "ma_so_sv string, term int, gpa double, tc_hoanthanh int, ptxt string, tohop_xt string"
+    unknown = [f"int(NULL) AS {name}" for name in ("nam_tuyensinh", "diem_trungtuyen", "diem_chuan")]
+    panel = small_table(spark, rows, ddl).selectExpr("*", "2D AS cpa", "20 AS tc_dangky", *unknown)
+    third_terms = materialize(with_earlier_sequences(panel).where("term = 3"))
+    forecasts = with_recurrent_forecast(third_terms, *fit_recurrent(third_terms))
+    return sorted(forecasts.select("tc_hoanthanh", "prediction").distinct().collect())
+
+
+def rising_or_falling(student):
+    """Both have the same grades overall; only the rising students complete their third term."""
+    first, second, completed = (1.0, 3.0, 18) if student % 2 else (3.0, 1.0, 6)
+    return [(*term, None, None) for term in [(1, first, 15), (2, second, 15), (3, 2.0, completed)]]
+
+
+def by_subject_group(student):
+    return [(3, 2.0, 18, "1", "A00") if student % 2 else (3, 2.0, 6, "1", "D01")]
+
+
+def by_rare_method(student):
+    return [(3, 2.0, 18, "777", "A00") if student % 2 else (3, 2.0, 6, "888", "A00")]
+
+
+@pytest.mark.parametrize("terms_of", [rising_or_falling, by_subject_group, by_rare_method])
+def test_the_network_learns_from_order_alone_and_from_either_code_alone(spark, terms_of):
+    assert third_term_forecasts(spark, terms_of) == [pytest.approx((6, 6), abs=1), pytest.approx((18, 18), abs=1)]
 
 
 def test_sequence_model(spark, medium_data, sides):
