@@ -50,6 +50,16 @@ def with_raw_rate(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
     return with_scores(rows, {"raw_rate": model})
 
 
+def with_scores_of(rows: DataFrame, model: TreeEnsemble, inputs: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add one model's unclipped output for each named set of input columns, in a single trip to Python."""
+
+    def score(columns: np.ndarray) -> list[np.ndarray]:
+        return [model.predict(one_set) for one_set in np.split(columns, len(inputs))]
+
+    ddl = ", ".join(f"{quoted(name)} double" for name in inputs)
+    return with_computed(rows, [value for names in inputs.values() for value in model_inputs(rows, names)], score, ddl)
+
+
 def with_attributions(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
     """Add `raw_rate` and its parts, `expected_value` and `attributions` in feature order.
 

@@ -87,14 +87,26 @@ def refresh_features(table: KeyedTable, records: DataFrame, students: DataFrame)
 
 
 def refresh_admission(table: KeyedTable, students: DataFrame) -> DataFrame:
-    """Renew and return the stored feature rows of students whose admission entry is new, changed or gone.
+    """Apply late admission entries, one per student, and return the renewed feature rows with their `change`.
 
-    `students` must be complete. No history feature depends on admission, so none is recomputed.
+    An entry counts if the student had none ("admitted") or one with a lower id ("replaced"). Only these students'
+    buckets are read. No history feature depends on admission, so none is recomputed.
     """
-    stored, values = table.read(), F.struct(*ADMISSION_VALUES)
-    held = stored.select(STUDENT, values.alias("_held")).distinct()
-    changed = held.join(students, STUDENT, "left").where(values != F.col("_held")).drop("_held")
-    rows = stored.drop(*ADMISSION_VALUES).join(changed, STUDENT).withColumns(context_features())
+    stored, held = table.read(matching=students), F.col("_held")
+    rows = stored.withColumnRenamed("admission_id", "_held").drop(*ADMISSION_VALUES).join(students, STUDENT)
+    change = F.when(held.isNull(), "admitted").when(held < F.col("admission_id"), "replaced")
+    rows = rows.withColumns({**context_features(), "change": change}).dropna(subset="change")
+    renewed = materialize(rows.select(*stored.columns, "change"))
+    table.upsert(renewed.drop("change"))
+    return renewed
+
+
+def reconcile_admission(table: KeyedTable, students: DataFrame) -> DataFrame:
+    """Renew and return the stored feature rows whose admission entry isn't that in `students`, who must be all."""
+    stored, entry = table.read(), ("admission_id", *ADMISSION_VALUES)
+    held = stored.select(STUDENT, F.struct(*entry).alias("_held")).distinct()
+    changed = held.join(students, STUDENT, "left").where(F.struct(*entry) != F.col("_held")).drop("_held")
+    rows = stored.drop(*entry).join(changed, STUDENT).withColumns(context_features())
     renewed = materialize(rows.select(stored.columns))
     table.upsert(renewed)
     return renewed

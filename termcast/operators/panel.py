@@ -51,8 +51,9 @@ def _valid_entries(admission: DataFrame) -> DataFrame:
 
 
 def build_students(admission: DataFrame) -> DataFrame:
-    """The values of each student's last admission entry, so that joining them never multiplies rows."""
-    return latest_per_key(_valid_entries(admission), [STUDENT], ["admission_id"]).select(STUDENT, *ADMISSION_VALUES)
+    """The id and the values of each student's last admission entry, so that joining them never multiplies rows."""
+    latest = latest_per_key(_valid_entries(admission), [STUDENT], ["admission_id"])
+    return latest.select(STUDENT, "admission_id", *ADMISSION_VALUES)
 
 
 def admission_per_student(admission: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from termcast.domain import FEATURES, NEXT_TERM, PANEL_KEY, STUDENT, TERM
 from termcast.functions.numbers import or_else
 from termcast.functions.terms import parse_term, term_key, term_label
 from termcast.operators import history
-from termcast.operators.features import history_features, with_row_features
+from termcast.operators.features import build_features, history_features, with_row_features
 from termcast.operators.history import AFTER_TERM, FIRST_TERM_DEFAULTS
 from termcast.operators.skew import lookup
 from termcast.sources.schemas import require_columns
@@ -51,9 +51,11 @@ def with_own_snapshot_features(requests: DataFrame, features: DataFrame, terms:
 
 def _with_snapshot(requests: DataFrame, snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
     joined = _look_up(requests, snapshot.withColumn("in_snapshot", F.lit(True)), keys)
-    return joined.withColumns(
-        {"in_snapshot": or_else("in_snapshot", False), "so_nam_hoc": or_else("so_nam_hoc", 0.0) + 1}
-    )
+    return joined.withColumns({"in_snapshot": or_else("in_snapshot", False), "so_nam_hoc": _year_after("so_nam_hoc")})
+
+
+def _year_after(study_year: str) -> Column:
+    return or_else(study_year, 0.0) + 1
 
 
 def with_latest_features(requests: DataFrame, features: DataFrame) -> DataFrame:
@@ -86,23 +88,47 @@ def history_as_of(targets: DataFrame, panel: DataFrame, features: Mapping[str, C
 
 
 def with_history(
-    requests: DataFrame, panel: DataFrame, features: Mapping[str, Column], default_term: str = NEXT_TERM
+    requests: DataFrame,
+    panel: DataFrame,
+    features: Mapping[str, Column],
+    default_term: str = NEXT_TERM,
+    per_student: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    """Add the target `term` and the given `AFTER_TERM` features as they stood going into it."""
+    """Add the target `term` and the given `AFTER_TERM` features as they stood going into it.
+
+    Tables `per_student`, with at most one row for each, are joined in the same shuffle.
+    """
     targeted = with_target_term(requests, default_term)
-    return _look_up(targeted, history_as_of(targeted, panel, features), PANEL_KEY).fillna({"n_previous": 0})
+    known = history_as_of(targeted, panel, features)
+    for table in per_student:
+        known = known.join(table, STUDENT, "left")
+    return _look_up(targeted, known, PANEL_KEY).fillna({"n_previous": 0})
 
 
 def with_fresh_features(
-    requests: DataFrame, panel: DataFrame, students: DataFrame, default_term: str = NEXT_TERM
+    requests: DataFrame,
+    panel: DataFrame,
+    students: DataFrame,
+    default_term: str = NEXT_TERM,
+    more_history: Mapping[str, Column] | None = None,
+    per_student: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Compute the features that the feature table would give each request in its own target `term`.
 
     All strictly earlier results count, and new students keep their admission features. The rows also
-    get `n_previous`, the admission values and `history.completion_record`.
+    get `n_previous`, the admission values and `history.completion_record`, and what else `with_history` is given.
     """
-    targeted = with_target_term(requests, default_term)
-    wanted = {**history_features(AFTER_TERM), **history.completion_record(AFTER_TERM)}
-    known = history_as_of(targeted, panel, wanted).join(students, STUDENT, "left")
-    found = _look_up(targeted, known, PANEL_KEY)
-    return with_row_features(found.fillna({**FIRST_TERM_DEFAULTS, "n_previous": 0}))
+    wanted = {**history_features(AFTER_TERM), **history.completion_record(AFTER_TERM), **(more_history or {})}
+    found = with_history(requests, panel, wanted, default_term, [students, *per_student])
+    return with_row_features(found.fillna(FIRST_TERM_DEFAULTS))
+
+
+def with_both_features(
+    requests: DataFrame, panel: DataFrame, students: DataFrame, default_term: str, snapshot_term: int
+) -> tuple[DataFrame, list[str]]:
+    """Requests with their fresh features and those of the snapshot, and the latter's names in feature order."""
+    renamed = {name: f"snapshot_{name}" for name in _STORED_FEATURES}
+    snapshot = snapshot_rows(build_features(panel, students), [snapshot_term]).drop(TERM).withColumnsRenamed(renamed)
+    rows = with_fresh_features(requests, panel, students, default_term, per_student=[snapshot])
+    study_year = renamed["so_nam_hoc"]
+    return rows.withColumn(study_year, _year_after(study_year)), [renamed.get(name, name) for name in FEATURES]

@@ -12,7 +12,7 @@ from termcast.functions.credits import real_load, within_load
 from termcast.functions.metrics import accuracy
 from termcast.functions.terms import parse_term, term_label
 from termcast.models import linear, selection
-from termcast.models.boosting import fit_with_early_stopping, with_vector
+from termcast.models.boosting import fit_with_early_stopping, fit_with_patience, with_vector
 from termcast.models.intervals import CreditIntervals
 from termcast.models.recurrent import EPOCHS, fit_recurrent, with_recurrent_forecast
 from termcast.models.settings import COMPARISON, DIRECT
@@ -31,7 +31,7 @@ from termcast.operators.skew import lookup
 from termcast.operators.splits import strict_split, train_and_valid
 from termcast.plans.dataset import Dataset, Source
 from termcast.sources.output import Output
-from termcast.sources.scratch import materialize, small_table
+from termcast.sources.scratch import leaves_no_scratch, materialize, small_table
 
 LABEL, FORECAST = "tc_hoanthanh", "pred_tc_hoanthanh"
 LINEAR_FEATURES = ("hist_avg_gpa", "cpa_mean", "overall_rate", "tc_dangky", "diff_diem", COHORT, "gpa_slope")
@@ -57,12 +57,15 @@ def _with_direct_vector(rows: DataFrame, direct: DirectFeatures) -> DataFrame:
 
 
 def _fit_direct(
-    panel: DataFrame, direct: DirectFeatures, out: Output, valid_term: str, max_trees: int | None
+    panel: DataFrame, direct: DirectFeatures, out: Output, valid_term: str, max_trees: int | None, patience: int
 ) -> tuple[GBTRegressionModel, DataFrame]:
     """The early-stopped model, and the validation rows with its forecast, whose accuracy is reported."""
     vectors = _with_direct_vector(_usable(direct.of_terms(panel), valid_term), direct)
     rows = _split(materialize(vectors.select(*PANEL_KEY, *CREDITS, "features")), valid_term)
-    model = fit_with_early_stopping(rows, DIRECT.capped(max_trees), LABEL)
+    if patience > 1:
+        model, _ = fit_with_patience(rows, DIRECT.capped(max_trees), LABEL, patience)
+    else:
+        model = fit_with_early_stopping(rows, DIRECT.capped(max_trees), LABEL)
     judged = model.transform(rows.where("split = 'valid'")).withColumn(FORECAST, within_load("prediction"))
     out.report("holdout_metrics", judged.agg(*accuracy(LABEL, FORECAST)).first().asDict())
     return model, judged
@@ -74,25 +77,28 @@ def direct_credit_model(
     output: str | None = None,
     valid_term: str = HOLDOUT_TERM,
     max_trees: int | None = None,
+    patience: int = 1,
 ) -> DataFrame:
     """Regress completed credits with boosted trees and early stopping, and forecast the validation term."""
     data, out = Dataset(spark, source), Output(spark, output, "direct_credit_model")
-    model, judged = _fit_direct(data.panel, DirectFeatures.fit(data.students), out, valid_term, max_trees)
+    model, judged = _fit_direct(data.panel, DirectFeatures.fit(data.students), out, valid_term, max_trees, patience)
     return labelled(judged, F.col("tc_dangky").cast("int"), LABEL, FORECAST, F.lit(model.getNumTrees).alias("trees"))
 
 
+@leaves_no_scratch
 def direct_credit_submission(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
     valid_term: str = HOLDOUT_TERM,
     max_trees: int | None = None,
+    patience: int = 1,
 ) -> DataFrame:
     """The whole direct forecast: fit the credit model, fall back on peers for new students, write `submission.csv`."""
     data, out = Dataset(spark, source), Output(spark, output, "direct_credit_submission")
     requests = data.requests.select("request_id", STUDENT, "tc_dangky")
     panel, direct = materialize(data.panel), DirectFeatures.fit(data.students)
-    model, _ = _fit_direct(panel, direct, out, valid_term, max_trees)
+    model, _ = _fit_direct(panel, direct, out, valid_term, max_trees, patience)
 
     peers = PeerRates.fit(panel, direct.students)
     rated = peers.with_rate(peers.known_students).select(STUDENT, "has_history", "rate")
@@ -130,6 +136,7 @@ def compare_models(
     )
 
 
+@leaves_no_scratch
 def grid_search(
     spark: SparkSession, source: Source, valid_term: str = HOLDOUT_TERM, max_trees: int | None = None
 ) -> DataFrame:
@@ -150,6 +157,7 @@ def _linear_rows(spark: SparkSession, source: Source, valid_term: str) -> DataFr
     return materialize(train.select(*LINEAR_FEATURES, LABEL))
 
 
+@leaves_no_scratch
 def linear_credit_model(spark: SparkSession, source: Source, valid_term: str = HOLDOUT_TERM) -> DataFrame:
     """The explainable baseline: least-squares weights of seven standardised features."""
     fit = linear.fit_least_squares(_linear_rows(spark, source, valid_term), LINEAR_FEATURES, LABEL)
@@ -164,6 +172,7 @@ def linear_credit_model(spark: SparkSession, source: Source, valid_term: str = H
     )
 
 
+@leaves_no_scratch
 def robust_credit_model(
     spark: SparkSession, source: Source, valid_term: str = HOLDOUT_TERM, threshold: float = 1.0
 ) -> DataFrame:
@@ -184,5 +193,5 @@ def sequence_credit_model(
     sequences = with_earlier_sequences(data.panel).drop("posted_at", "record_id", "gpa", "cpa")
     rows = materialize(_usable(sequences, valid_term).join(data.students, STUDENT, "left"))
     train, valid = train_and_valid(_split(rows, valid_term))
-    forecasts = with_recurrent_forecast(valid, fit_recurrent(train, epochs=epochs))
+    forecasts = with_recurrent_forecast(valid, *fit_recurrent(train, epochs=epochs))
     return labelled(forecasts, "seq_len", LABEL, within_load("prediction").alias(FORECAST))

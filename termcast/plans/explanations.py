@@ -39,6 +39,7 @@ def top_contributions(
     return top.select("request_id", "rank_no", "feature", "attribution", "direction")
 
 
+@leaves_no_scratch
 def annotated_forecast(
     spark: SparkSession,
     source: Source,

@@ -16,12 +16,14 @@ from termcast.domain import (
 )
 from termcast.functions.terms import term_label
 from termcast.operators import features
+from termcast.operators.drift import measure_drift
 from termcast.operators.incremental import store_features, stored_panel
 from termcast.operators.panel import labelled
 from termcast.operators.requests import with_latest_features
 from termcast.operators.splits import holdout_split
 from termcast.plans.dataset import Dataset, Source
 from termcast.sources.output import Output
+from termcast.sources.scratch import leaves_no_scratch
 
 
 def context_features(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,6 +34,7 @@ def context_features(spark: SparkSession, source: Source) -> DataFrame:
     return labelled(rows, COHORT, "tohop_xt", *SCORES, *derived)
 
 
+@leaves_no_scratch
 def feature_table(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Build the features and label of every student and term, and store them as `feature_table`.
 
@@ -77,3 +80,13 @@ def asof_features(spark: SparkSession, source: Source, next_term: str = NEXT_TER
     rows = Dataset(spark, source).fresh_requests(next_term)
     target_term = term_label().alias("target_term")
     return rows.select("request_id", STUDENT, target_term, "n_previous", *features.model_inputs(rows))
+
+
+@leaves_no_scratch
+def feature_drift(
+    spark: SparkSession, source: Source, snapshot_term: str = SNAPSHOT_TERM, next_term: str = NEXT_TERM
+) -> DataFrame:
+    """How far the requests' snapshot and fresh features lie from the training rows', before trusting forecasts."""
+    data = Dataset(spark, source)
+    frames = {"snapshot": data.snapshot_requests(snapshot_term), "fresh": data.fresh_requests(next_term)}
+    return measure_drift(data.features, frames)

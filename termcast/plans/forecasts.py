@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termcast.domain import FEATURES, LIVE_MODEL, NEXT_TERM, PANEL_KEY, SNAPSHOT_TERM, STUDENT
+from termcast.functions.numbers import clip
+from termcast.models.scoring import with_scores_of
 from termcast.operators.baselines import PeerRates, with_naive_forecasts
-from termcast.operators.features import build_features
-from termcast.operators.forecasts import blend_with_last_term, route_by_history, with_forecast
+from termcast.operators.forecasts import blend_with_last_term, route_by_history, with_credits, with_forecast
 from termcast.operators.history import AFTER_TERM, completion_record
 from termcast.operators.legacy_history import with_legacy_credit_history
-from termcast.operators.requests import with_fresh_features, with_history, with_snapshot_features
+from termcast.operators.requests import with_both_features, with_fresh_features, with_history, with_snapshot_features
 from termcast.plans.dataset import Dataset, Source
 from termcast.sources.output import Output
-from termcast.sources.scratch import materialize
+from termcast.sources.scratch import leaves_no_scratch, materialize
 
 _FORECAST_COLUMNS = ("request_id", STUDENT, "raw_rate", "pred_pass_rate", "pred_tc_hoanthanh")
 
 
+@leaves_no_scratch
 def credit_forecast(
     spark: SparkSession,
     source: Source,
@@ -25,9 +27,9 @@ def credit_forecast(
     snapshot_term: str = SNAPSHOT_TERM,
 ) -> DataFrame:
     """Forecast each request's pass rate and credits from the snapshot term, and write `submission.csv`."""
-    data = Dataset(spark, source)
-    forecasts = with_forecast(data.snapshot_requests(snapshot_term), data.model(model))
-    return Output(spark, output, "credit_forecast").submission(forecasts.select(*_FORECAST_COLUMNS))
+    data, out = Dataset(spark, source), Output(spark, output, "credit_forecast")
+    forecasts = with_forecast(data.snapshot_requests(snapshot_term), data.model(model, out))
+    return out.submission(forecasts.select(*_FORECAST_COLUMNS))
 
 
 def credit_forecast_compat(
@@ -49,12 +51,10 @@ def asof_forecast(
 ) -> DataFrame:
     """Forecast each request from fresh features; `rate_change` is the difference from the snapshot's forecast."""
     data = Dataset(spark, source)
-    ensemble, panel = data.model(model), materialize(data.panel.drop("posted_at", "record_id", "cpa"))
-    fresh = with_forecast(with_fresh_features(data.requests, panel, data.students, next_term), ensemble)
-    snapshot = with_snapshot_features(data.requests, build_features(panel, data.students), data.term(snapshot_term))
-    stale = with_forecast(snapshot, ensemble).select("request_id", F.col("pred_pass_rate").alias("stale_rate"))
-    change = F.col("pred_pass_rate") - F.col("stale_rate")
-    return fresh.join(stale, "request_id").select(
+    rows, stale = with_both_features(data.requests, data.panel, data.students, next_term, data.term(snapshot_term))
+    scored = with_scores_of(rows, data.model(model), {"raw_rate": FEATURES, "stale_rate": stale})
+    change = F.col("pred_pass_rate") - clip("stale_rate", 0.0, 1.0)
+    return with_credits(scored).select(
         "request_id", STUDENT, "pred_pass_rate", "pred_tc_hoanthanh", change.alias("rate_change")
     )
 
@@ -82,13 +82,13 @@ def blend_forecasts(
     return blended.select("request_id", STUDENT, "model_credits", "naive_credits", "pred_tc_hoanthanh")
 
 
+@leaves_no_scratch
 def routed_forecast(
     spark: SparkSession, source: Source, output: str | None = None, model: str = LIVE_MODEL, next_term: str = NEXT_TERM
 ) -> DataFrame:
     """Write `submission.csv` from the model for established students, and from simpler rules for the others."""
-    data = Dataset(spark, source)
+    data, out = Dataset(spark, source), Output(spark, output, "routed_forecast")
     panel = materialize(data.panel.drop("posted_at", "record_id", "cpa"))
-    forecasts = with_forecast(with_fresh_features(data.requests, panel, data.students, next_term), data.model(model))
-    routed = route_by_history(forecasts, PeerRates.fit(panel, data.students))
-    kept = routed.select("request_id", STUDENT, "n_previous", "source", "pred_tc_hoanthanh")
-    return Output(spark, output, "routed_forecast").submission(kept)
+    rows = with_fresh_features(data.requests, panel, data.students, next_term)
+    routed = route_by_history(with_forecast(rows, data.model(model, out)), PeerRates.fit(panel, data.students))
+    return out.submission(routed.select("request_id", STUDENT, "n_previous", "source", "pred_tc_hoanthanh"))

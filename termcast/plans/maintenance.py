@@ -1,16 +1,18 @@
-"""Jobs that bring stored tables up to date. The `academic_records` of their source are the new postings."""
+"""Jobs that bring stored tables up to date. A refresh takes the rows of its source as what is new."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termcast.domain import FEATURES, RESULTS
+from termcast.domain import FEATURES, LIVE_MODEL, NEXT_TERM, RESULTS, STUDENT
 from termcast.operators import incremental
 from termcast.operators.fingerprint import fingerprint
+from termcast.operators.follow_up import ForecastBook
 from termcast.operators.panel import labelled
 from termcast.plans.dataset import Dataset, Source
 from termcast.sources.output import Output
+from termcast.sources.scratch import keeps_only_result, leaves_no_scratch
 
 
 def merge_postings(spark: SparkSession, source: Source, output: str, load_no: int) -> DataFrame:
@@ -29,9 +31,44 @@ def refresh_features(spark: SparkSession, source: Source, output: str) -> DataFr
 
 
 def refresh_admission(spark: SparkSession, source: Source, output: str) -> DataFrame:
-    """Bring the stored `feature_table` in line with the whole `admission` table, and return the rows renewed."""
+    """Apply the late or corrected entries in `admission` to the stored `feature_table`, and return the rows renewed."""
     table = incremental.stored_panel(spark, Output(spark, output, "refresh_admission").path("feature_table"))
-    return labelled(incremental.refresh_admission(table, Dataset(spark, source).students), *FEATURES, "pass_rate")
+    renewed = incremental.refresh_admission(table, Dataset(spark, source).students)
+    return labelled(renewed, "change", "admission_id", "tohop_xt", *FEATURES, "pass_rate")
+
+
+def reconcile_admission(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Bring the stored `feature_table` in line with the whole `admission` table, withdrawn entries included."""
+    table = incremental.stored_panel(spark, Output(spark, output, "reconcile_admission").path("feature_table"))
+    return labelled(incremental.reconcile_admission(table, Dataset(spark, source).students), *FEATURES, "pass_rate")
+
+
+@leaves_no_scratch
+def store_forecasts(
+    spark: SparkSession, source: Source, output: str, model: str = LIVE_MODEL, next_term: str = NEXT_TERM
+) -> DataFrame:
+    """Store each request's forecast and risk band, and the history behind them, for `refresh_forecasts`."""
+    data, out = Dataset(spark, source), Output(spark, output, "store_forecasts")
+    book = ForecastBook(spark, out.folder)
+    book.start(data.requests, data.panel, data.students, data.model(model, out), next_term)
+    return book.forecasts.read().select("request_id", STUDENT, "pred_pass_rate", "pred_tc_hoanthanh", "band")
+
+
+@keeps_only_result
+def refresh_forecasts(spark: SparkSession, source: Source, output: str, model: str = LIVE_MODEL) -> DataFrame:
+    """Renew the stored forecasts that late results and regrades touch, and return them with their `movement`.
+
+    Those whose risk band changed go to `band_changes.csv`. Postings that were already applied change nothing.
+    """
+    data, out = Dataset(spark, source), Output(spark, output, "refresh_forecasts")
+    book = ForecastBook(spark, out.folder)
+    changed_terms, renewed = book.plan_refresh(data.records, data.students, data.model(model, out))
+    before, after = ("old_pass_rate", "old_band"), ("pred_pass_rate", "pred_tc_hoanthanh", "band")
+    report = renewed.select("request_id", STUDENT, "n_changed_terms", *before, *after, "movement")
+    if not changed_terms.isEmpty():
+        out.csv("band_changes", report.where("movement != 'same'"))
+        book.apply(changed_terms, renewed)
+    return report
 
 
 def input_fingerprints(spark: SparkSession, source: Source) -> DataFrame:

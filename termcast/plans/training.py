@@ -18,7 +18,7 @@ from termcast.plans.dataset import Dataset, Source
 from termcast.plans.training_run import TrainingRun
 from termcast.session import map_concurrently
 from termcast.sources.output import Output
-from termcast.sources.scratch import materialize
+from termcast.sources.scratch import leaves_no_scratch, materialize
 
 
 def holdout_evaluate(
@@ -33,6 +33,7 @@ def holdout_evaluate(
     return labelled(run.judge_baseline(), "pass_rate", "raw_rate", "trees", "rmse")
 
 
+@leaves_no_scratch
 def tune_hyperparameters(
     spark: SparkSession,
     source: Source,
@@ -50,6 +51,7 @@ def tune_hyperparameters(
     return tuning.trials_table(spark, run.tune(trials, seed))
 
 
+@leaves_no_scratch
 def train_final_model(
     spark: SparkSession,
     source: Source,
@@ -62,6 +64,7 @@ def train_final_model(
     return run.publish(run.fit_final(settings_file)).drop("model_name")
 
 
+@leaves_no_scratch
 def rolling_origin_validation(
     spark: SparkSession, source: Source, folds: int = 5, max_trees: int | None = None
 ) -> DataFrame:
@@ -71,6 +74,7 @@ def rolling_origin_validation(
     return selection.validate_over_time(matrix, terms, BASELINE.capped(max_trees), "pass_rate")
 
 
+@leaves_no_scratch
 def train_and_submit(
     spark: SparkSession,
     source: Source,
