@@ -3,7 +3,8 @@
 import pandas as pd
 import pytest
 
-from termcast.operators.importance import estimate_attribution_sizes
+from termcast.models.scoring import with_attributions
+from termcast.operators.importance import estimate_attribution_sizes, mean_attribution_sizes
 from termcast.plans import explanations, preparation, profiling
 from termcast.plans.dataset import Dataset
 from tests.compare import approx_rows, rows_of, sql_frame
@@ -74,3 +75,12 @@ def test_a_sample_that_is_too_small_grows_and_repeats(spark, small_data, exact_s
         exact = exact_sizes["mean"][row.feature]
         assert row.n_explained > 200
         assert abs(row.mean_abs - exact) <= 0.05 * exact + 0.0002 and (row.mean_abs == 0) == (exact == 0)
+
+
+def test_a_true_sample_stays_within_the_stated_error(spark, medium_data):
+    data = Dataset(spark, medium_data)
+    exact = mean_attribution_sizes(with_attributions(data.features, data.model("live")))
+    exact = dict(rows_of(exact, "feature", "mean_abs"))
+    for row in explanations.approx_global_importance(spark, medium_data).collect():
+        assert row.n_explained < 0.7 * row.n_rows
+        assert abs(row.mean_abs - exact[row.feature]) <= 0.05 * exact[row.feature] + 0.0002

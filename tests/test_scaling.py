@@ -13,7 +13,7 @@ from termcast.operators.incremental import stored_panel
 from termcast.operators.ordering import with_previous, with_row_number
 from termcast.operators.quantiles import quantiles, value_counts
 from termcast.operators.skew import attach, lookup
-from termcast.plans import evaluation, explanations, features, history, risk, uploads
+from termcast.plans import evaluation, explanations, features, forecasts, history, risk, uploads
 from termcast.plans.dataset import Dataset
 from termcast.sources.scratch import small_table
 from tests.compare import rows_of
@@ -142,7 +142,20 @@ def test_the_as_of_join_reuses_the_shuffle_by_student(spark, small_data, plan_of
     assert "hashpartitioning(_student" not in plan_of(features.asof_features(spark, small_data))
 
 
-@pytest.mark.parametrize("job", [evaluation.batch_score, explanations.top_contributions, risk.risk_bands])
+def test_fresh_and_snapshot_forecasts_need_no_join_by_request(spark, small_data, plan_of):
+    assert "hashpartitioning(request_id" not in plan_of(forecasts.asof_forecast(spark, small_data))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        evaluation.batch_score,
+        explanations.top_contributions,
+        forecasts.asof_forecast,
+        risk.risk_bands,
+        risk.credit_load_advice,
+    ],
+)
 def test_models_cost_one_trip_to_python(spark, small_data, plan_of, job):
     plan = plan_of(job(spark, small_data))
     assert plan.count("ArrowEvalPython") == 1

@@ -9,10 +9,12 @@ from termcast.operators import explanation_store
 from termcast.operators.explanation_store import ExplanationStore
 from termcast.operators.features import build_features
 from termcast.operators.fingerprint import fingerprint_of
+from termcast.operators.follow_up import ForecastBook
 from termcast.operators.incremental import refresh_features, store_features, stored_panel
 from termcast.operators.panel import build_panel
 from termcast.plans import explanations, features, maintenance, preparation
 from termcast.plans.dataset import Dataset
+from termcast.sources.keyed_table import KeyedTable
 from termcast.sources.scratch import materialize, small_table
 from termcast.sources.tables import Inputs
 from tests import samples
@@ -68,12 +70,55 @@ def test_new_changed_and_withdrawn_admission_entries_renew_their_students(spark,
     features.feature_table(spark, worked_example, str(tmp_path))
     entries = samples.entries(("SV2", 2023, "999", "D01", 23.0, 20.0), ("SV3", 2021, "5", None, None, None))
     corrected = samples.write_tables(tmp_path / "corrected", {**samples.WORKED_EXAMPLE, "admission": entries})
-    assert maintenance.refresh_admission(spark, worked_example, str(tmp_path)).isEmpty()
-    assert maintenance.refresh_admission(spark, corrected, str(tmp_path)).count() == 7
+    assert maintenance.reconcile_admission(spark, worked_example, str(tmp_path)).isEmpty()
+    assert maintenance.reconcile_admission(spark, corrected, str(tmp_path)).count() == 7
     stored = stored_panel(spark, str(tmp_path / "feature_table")).read()
     assert rows_of(stored) == rows_of(Dataset(spark, corrected).features)
 
 
+def test_a_late_admission_entry_counts_only_if_it_is_newer(spark, tmp_path, worked_example):
+    features.feature_table(spark, worked_example, str(tmp_path))
+    late = [(0, "SV1", 2019, "1", "B00", 1.0, 1.0), (8, "SV2", None, None, None, None, None), (9, "SV3", 2021, *[None] * 4)]
+    folder = samples.write_tables(tmp_path / "late", {"admission": late})
+    renewed = maintenance.refresh_admission(spark, folder, str(tmp_path))
+    expected = [("SV2", "replaced", 8, None), ("SV2", "replaced", 8, None), ("SV3", "admitted", 9, 2)]
+    assert rows_of(renewed, "ma_so_sv", "change", "admission_id", "so_nam_hoc") == expected
+    assert maintenance.refresh_admission(spark, folder, str(tmp_path)).isEmpty()
+    whole = samples.write_tables(tmp_path / "whole", {"admission": late, "academic_records": []}, worked_example)
+    assert rows_of(stored_panel(spark, str(tmp_path / "feature_table")).read()) == rows_of(Dataset(spark, whole).features)
+
+
+def test_a_stopped_refresh_of_forecasts_completes_and_repeats_harmlessly(spark, tmp_path, worked_example, monkeypatch):
+    news = [
+        (20, "SV1", "HK2 2023-2024", 3.0, 3.0, 25, 25, day(50)),
+        (21, "SV2", "HK1 2024-2025", 2.0, 2.0, 10, 5, day(50)),
+        (22, "SV3", "HK1 2022-2023", 2.0, 2.0, 10, 10, day(50)),
+        (23, "SV4", "HK3 2023-2024", 1.0, 1.0, 10, 0, day(50)),
+    ]
+    folder = samples.write_tables(tmp_path / "news", {**samples.WORKED_EXAMPLE, "academic_records": news})
+    maintenance.store_forecasts(spark, worked_example, str(tmp_path))
+    upsert = KeyedTable.upsert
+
+    def stop_after(table, rows):
+        upsert(table, rows)
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(KeyedTable, "upsert", stop_after)
+        maintenance.refresh_forecasts(spark, folder, str(tmp_path))
+    assert rows_of(maintenance.refresh_forecasts(spark, folder, str(tmp_path))) == approx_rows(
+        [
+            (1, "SV1", 1, 0.3, "high", 1, 18, "low", "better"),
+            (3, "SV3", 1, 1, "low", 1, 14, "low", "same"),
+            (4, "SV4", 1, 0.8, "low", 0.3, 6, "high", "worse"),
+        ]
+    )
+    assert maintenance.refresh_forecasts(spark, folder, str(tmp_path)).isEmpty()
+    assert sorted(row["MA_SO_SV"] for row in read_export(tmp_path / "band_changes.csv")) == ["SV1", "SV4"]
+    stored = ForecastBook(spark, str(tmp_path)).forecasts.read()
+    assert rows_of(stored, "request_id", "band") == [(1, "low"), (2, "medium"), (3, "low"), (4, "high")]
+
+
 def test_stored_vocabularies_keep_indicators_stable(spark, tmp_path, worked_example):
     preparation.one_hot_fitted(spark, worked_example, str(tmp_path))
     later = samples.entries(("x", 2020, "999", None, 1.0, 1.0), ("y", 2020, "007", "A00", 1.0, 1.0))

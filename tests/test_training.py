@@ -1,16 +1,20 @@
 """Fitting, tuning and publishing the pass-rate model."""
 
 import json
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressionModel
 
-from termcast.models import tuning
+from termcast.functions.credits import within_load
+from termcast.models import boosting, tuning
 from termcast.models.boosting import fit_boosted, fit_with_early_stopping, rmse_after_each_tree, with_vector
 from termcast.models.scoring import with_raw_rate
 from termcast.models.settings import BASELINE, COMPARISON, DIRECT, TUNED, BoostSettings, read_settings
-from termcast.plans import training, uploads
+from termcast.operators.encoding import Vocabularies
+from termcast.operators.warning_features import WARNING_FEATURES, WarningFeatures
+from termcast.plans import risk, training, uploads
 from termcast.plans.dataset import Dataset
 from termcast.sources.csv_files import write_csv
 from termcast.sources.scratch import small_table
@@ -61,6 +65,38 @@ def test_early_stopping_ends_when_validation_gets_worse(spark):
     assert fit_with_early_stopping(examples.where("split != 'valid'"), settings, "y").getNumTrees == 4
 
 
+def test_patience_outlasts_a_tree_that_does_harm(spark, monkeypatch):
+    """The second tree learns b, which misleads on the validation rows. The third learns c, which helps more."""
+    grid = list(product([0.0, 1.0], repeat=3))
+    rows = [(a, b, c, 10 * a + 2 * b + c, "train") for a, b, c in grid]
+    rows += [(a, b, c, 10 * a + 5 * c, "valid") for a, b, c in grid]
+    examples = with_vector(small_table(spark, rows, "a double, b double, c double, y double, split string"), list("abc"))
+    settings = BoostSettings(n_estimators=20, learning_rate=1.0, max_depth=1)
+    monkeypatch.setattr(boosting, "_TREES_PER_REWRITE", 2)
+    model, errors = boosting.fit_with_patience(examples, settings, "y", patience=2)
+    assert [error**2 for error in errors] == pytest.approx([7.25, 8.25, 6, 6, 6]) and model.getNumTrees == 3
+    assert all(row.prediction == row.y for row in model.transform(examples.where("split = 'train'")).collect())
+    assert fit_with_early_stopping(examples, settings, "y").getNumTrees == 1
+
+
+def test_the_early_warning_run(spark, odd_data, tmp_path):
+    found = risk.train_and_flag_risk(spark, odd_data, str(tmp_path), max_trees=3).toPandas()
+    data, curve = Dataset(spark, odd_data), json.loads((tmp_path / "holdout_metrics.json").read_text())["rmse_by_tree"]
+    assert len(found) == data.requests.count() == len(read_export(tmp_path / "submission.csv"))
+    assert set(zip(found.trees_fitted, found.trees_kept, found.valid_rmse)) == {(3, np.argmin(curve) + 1, min(curve))}
+    assert (found.band.isna() == (found.tc_dangky <= 0)).all()
+    flagged = [float(row["PRED_COMPLETION_RATE"]) for row in read_export(tmp_path / "high_risk.csv")]
+    assert flagged == sorted(found.pred_completion_rate[found.pred_completion_rate < 0.5]) != []
+    assert "TC_DANGKY" in list(json.loads((tmp_path / "feature_gains.json").read_text()))[:2]
+
+    methods = Vocabularies(spark.read.parquet(str(tmp_path / "method_indexes")))
+    rows = WarningFeatures(data.panel, data.students, methods).of_requests(data.requests, "HK1 2024-2025")
+    again = GBTRegressionModel.load(str(tmp_path / "model")).transform(with_vector(rows, WARNING_FEATURES))
+    assert dict(again.select("request_id", within_load("prediction")).collect()) == dict(
+        zip(found.request_id, found.pred_tc_hoanthanh)
+    )
+
+
 def test_drawn_settings_are_in_range_distinct_and_repeatable():
     drawn = [tuning.draw_settings(trial) for trial in range(300)]
     assert len(set(drawn)) == 300 and drawn[7] == tuning.draw_settings(7) != tuning.draw_settings(7, seed=1)
