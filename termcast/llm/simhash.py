@@ -20,7 +20,7 @@ from termcast.llm.batches import per_slice, slices
 from termcast.llm.columns import utf8
 from termcast.llm.components import connected_components
 from termcast.llm.rows import numbered, row_identity, salted_join, whole_rows
-from termcast.sources.scratch import keeps_only_result, materialize, small_table
+from termcast.sources.scratch import keeps_only_result, materialize
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -113,12 +113,11 @@ def hamming_links(distinct: DataFrame, radius: int, bucket_size: int = BUCKET_SI
     bucket = ["mask", "shown"]
     entries, masks, levels = distinct.select("fingerprint", F.lit(0).cast("long").alias("coarse")), [0], []
     while masks:
-        # The masks follow from the radius alone, so what is collected and broadcast doesn't grow with the data.
-        family = {(mask, finer) for mask in masks for finer in covering_masks(radius, mask)}
-        tables = F.broadcast(small_table(distinct.sparkSession, family, "coarse bigint, mask bigint"))
-        hashed = entries.join(tables, "coarse").selectExpr("fingerprint", "mask", "fingerprint & mask AS shown")
+        hashed = entries.select("fingerprint", F.explode(_finer_masks(masks, radius)).alias("mask"))
+        hashed = hashed.withColumn("shown", F.expr("fingerprint & mask"))
         crowded = materialize(hashed.groupBy(*bucket).count().where(F.col("count") > bucket_size))
         levels.append(hashed.join(crowded, bucket, "left_anti").groupBy(*bucket).agg(F.collect_list("fingerprint")))
+        # The masks follow from the radius alone, so what is collected doesn't grow with the data.
         if masks := [row.mask for row in crowded.select("mask").distinct().collect()]:
             overflow = hashed.join(crowded, bucket, "left_semi").selectExpr("fingerprint", "mask AS coarse")
             entries = materialize(overflow.distinct())
@@ -131,6 +130,12 @@ def hamming_links(distinct: DataFrame, radius: int, bucket_size: int = BUCKET_SI
     return buckets.where(F.size("members") > 1).mapInArrow(link, "a bigint, b bigint")
 
 
+def _finer_masks(masks: list[int], radius: int) -> Column:
+    """The covering family that splits the buckets of a row's `coarse` mask, which is one of `masks`."""
+    families = {mask: ", ".join(f"{finer}L" for finer in set(covering_masks(radius, mask))) for mask in masks}
+    return F.expr(f"map({', '.join(f'{mask}L, array({family})' for mask, family in families.items())})[coarse]")
+
+
 def _close_pairs(buckets: pa.ListArray, radius: int) -> np.ndarray:
     """The pairs within the radius in each bucket, as two rows."""
     members, sizes = buckets.flatten().to_numpy(), buckets.value_lengths().to_numpy()
