@@ -8,7 +8,6 @@ Hashes travel in blocks, one per slice of input and shard, so a shuffle carries
 """
 
 import os
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -25,7 +24,7 @@ from termcast.llm.batches import first_of_runs, offsets_of, slices
 from termcast.llm.rows import numbered
 from termcast.llm.words import extended
 from termcast.session import configured
-from termcast.sources import files
+from termcast.sources.task_files import open_store, whole_file
 
 CELL_BITS = 16
 
@@ -68,7 +67,7 @@ class HashArrays:
     def file_of(self, shard: int) -> tuple[fs.FileSystem, str]:
         if self.copied:
             return fs.LocalFileSystem(), os.path.join(SparkFiles.get(os.path.basename(self.folder)), f"{shard}.arrow")
-        return fs.FileSystem.from_uri(quote(f"{self.folder}/{shard}.arrow", safe=":/@").replace("s3a://", "s3://", 1))
+        return open_store(f"{self.folder}/{shard}.arrow")
 
     def blocks(self, hashes: np.ndarray, values: Sequence[np.ndarray]) -> pa.RecordBatch:
         """Rows of `BLOCKS` with the sums of each array of values by hash."""
@@ -117,11 +116,8 @@ def _write_shard(store: fs.FileSystem, path: str, cells: np.ndarray, tails: np.n
     directory = offsets_of(np.bincount(cells, minlength=2**CELL_BITS)).astype(np.int32)
     arrays = {"directory": directory, "tails": tails, "codes": codes, "rows": values[one_of_each].ravel()}
     batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
-    draft = f"{path}.{uuid.uuid4().hex}"
-    store.create_dir(os.path.dirname(path))
-    with store.open_output_stream(draft) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
+    with whole_file(store, path) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
         writer.write(batch)
-    store.move(draft, path)
     return batch.nbytes
 
 
@@ -175,16 +171,10 @@ def is_mounted(folder: str) -> bool:
     return urlsplit(folder).scheme == "file"
 
 
-def qualified(spark: SparkSession, folder: str) -> str:
-    """The URI that Spark takes a path to mean."""
-    file_system, location = files.locate(spark, folder)
-    return file_system.makeQualified(location).toString()
-
-
 def _on_every_executor(spark: SparkSession, table: HashArrays) -> HashArrays:
     if is_mounted(table.folder):
         return table
-    spark.sparkContext.addFile(table.folder, recursive=True)
+    spark.sparkContext.addFile(quote(table.folder, safe=":/@"), recursive=True)
     return replace(table, copied=True)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termcast.llm.columns import utf8
-from termcast.llm.hash_arrays import BLOCKS, HashArrays, map_with_lookups, qualified, write_sums
+from termcast.llm.hash_arrays import BLOCKS, HashArrays, map_with_lookups, write_sums
 from termcast.llm.words import Words
 from termcast.sources import files
 from termcast.sources.scratch import scratch_folder
@@ -81,7 +81,7 @@ def train_language_model(
     if order < 1:
         raise ValueError("order must be at least 1")
     spark, texts = docs.sparkSession, docs.select(utf8().alias("text"))
-    folder = qualified(spark, folder or scratch_folder(spark, "language-model"))
+    folder = files.qualified(spark, folder or scratch_folder(spark, "language-model"))
     n_bytes = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0
     shard_bits = math.ceil(math.log2(max(n_bytes / text_bytes_per_shard, 1)))
 
