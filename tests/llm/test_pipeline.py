@@ -4,25 +4,20 @@ import pytest
 
 import corpus_pipeline
 from termcast.llm import jobs
+from termcast.llm.__main__ import JOBS, main
 from termcast.sources.scratch import materialize
 from tests.compare import rows_of
 from tests.llm.corpus import documents, prose, read_rows
 
-JOBS = [
-    jobs.exact_dedup,
-    jobs.simhash_dedup,
-    jobs.hilbert_shards,
-    jobs.lm_scores,
-    jobs.document_sketches,
-    jobs.source_mix,
-    jobs.quality_scores,
-    jobs.secret_scan,
-    jobs.bpe_round_trip,
-    corpus_pipeline.run,
-]
-
-
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+DOCUMENT_JOBS = [job for job in (*JOBS, corpus_pipeline.run) if job is not jobs.html_extraction]
+
+
+def test_the_command_line_runs_a_job_with_its_options(spark, small_data, tmp_path):
+    main(["document_sketches", small_data, "--fraction", "0.5", "--save", str(tmp_path / "saved")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "saved"))) == rows_of(jobs.document_sketches(spark, small_data, 0.5))
+
+
+@pytest.mark.parametrize("job", DOCUMENT_JOBS, ids=lambda job: job.__name__)
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 
