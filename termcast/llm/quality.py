@@ -24,7 +24,7 @@ from termcast.sources.scratch import materialize, scratch_scope
 
 FEATURE_BITS = 18
 N_FEATURES = 2**FEATURE_BITS
-WORD_NGRAMS, SHAPE_NGRAMS = 2, 3
+WORD_NGRAMS, SHAPE_NGRAMS = 2, 5
 
 MAX_EXAMPLES = 20_000
 MAX_EXAMPLE_FEATURES = 6_000_000
