@@ -26,15 +26,14 @@ def measure_drift(training: DataFrame, frames: Mapping[str, DataFrame]) -> DataF
     ]
     own = [F.when(F.col("side") == side, F.col("exact")) for side in sides]
     by_value = reduce(DataFrame.union, parts).groupBy("position", settled("exact").alias("value"))
+    counted = by_value.agg(F.array(*map(F.count, own)).alias("n"), F.array(*map(F.sum, own)).alias("total"))
     n, total = F.col("n"), F.col("total")
 
     with scratch_scope(spark):
-        counts = materialize(by_value.agg(F.array(*map(F.count, own)).alias("n"), F.array(*map(F.sum, own)).alias("total")))
+        counts = materialize(counted)
         sizes = [size or 0 for size in counts.where("position = 0").agg(*(F.sum(n[side]) for side in sides)).first()]
-        running = with_totals_before(counts, ["position", "value"], {f"before{side}": n[side] for side in sides})
-
-        # Every feature has a value in every row, so the earlier features account for a known part of the totals.
-        below = [F.col(f"before{side}") - F.col("position").cast("long") * sizes[side] for side in sides]
+        running = with_totals_before(counts, ["value"], {f"below{side}": n[side] for side in sides}, ["position"])
+        below = [F.col(f"below{side}") for side in sides]
         reached = [F.try_divide(below[side] + n[side], F.lit(sizes[side])) for side in sides]
         outside = (below[0] + n[0] == 0) | (below[0] == sizes[0])
         figures = [

@@ -35,17 +35,23 @@ def with_previous(rows: DataFrame, order: Sequence[ColumnOrName], column: str, n
     return numbered.join(moved_on, "_number", "left").drop("_number")
 
 
-def with_totals_before(rows: DataFrame, order: Sequence[ColumnOrName], amounts: Mapping[str, Column]) -> DataFrame:
-    """Add the sum of each amount over all earlier rows of the table. `order` must leave no ties.
+def with_totals_before(
+    rows: DataFrame, order: Sequence[ColumnOrName], amounts: Mapping[str, Column], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of each amount over the earlier rows of the table, or of the group `within`, however large.
 
-    Each range of the order sums its own rows and is shifted by the totals of the ranges before it. Only those
-    totals, one row per partition, meet in one task. The rows are read twice, so they should be cheap to scan.
+    Each range of the order sums its own rows, and is shifted by what the ranges before it hold of its first group.
+    Only one row per range meets in one task. `order` must leave no ties, and the rows are read twice.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_ranges, earlier_rows = earlier.orderBy("_range"), earlier.partitionBy("_range").orderBy(*order)
-
-    totals = ranged.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    shifts = totals.withColumns({name: or_else(F.sum(name).over(earlier_ranges), 0) for name in amounts})
-    shifted = {name: F.col(name) + or_else(F.sum(amount).over(earlier_rows), 0) for name, amount in amounts.items()}
-    return ranged.join(F.broadcast(shifts), "_range").withColumns(shifted).drop("_range")
+    places = {"_range": F.spark_partition_id(), "_group": F.struct(F.lit(0), *within)}
+    ranged = materialize(rows.repartitionByRange(*within, *order).withColumns(places))
+
+    totals = ranged.groupBy(*places).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    of_last_groups = totals.groupBy("_range").agg(F.max(F.struct("_group", *amounts)).alias("last"))
+    handed_on = {name: F.sum(name).over(Window.partitionBy("_group").orderBy("_range")) for name in amounts}
+    next_range = F.lead("_range").over(Window.orderBy("_range"))
+    shifts = of_last_groups.select("_range", "last.*").withColumns({**handed_on, "_range": next_range})
+
+    earlier = Window.partitionBy(*places).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    shifted = {name: or_else(name, 0) + or_else(F.sum(amount).over(earlier), 0) for name, amount in amounts.items()}
+    return ranged.join(F.broadcast(shifts), list(places), "left").withColumns(shifted).drop(*places)

@@ -5,12 +5,13 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from termcast.operators import skew
 from termcast.operators.importance import sample_students
 from termcast.operators.incremental import stored_panel
-from termcast.operators.ordering import with_previous, with_row_number
+from termcast.operators.ordering import with_previous, with_row_number, with_totals_before
 from termcast.operators.quantiles import quantiles, value_counts
 from termcast.operators.skew import attach, lookup
 from termcast.plans import evaluation, explanations, features, forecasts, history, risk, uploads
@@ -71,6 +72,15 @@ def test_row_numbers_run_through_all_partitions(spark):
     assert with_row_number(rows.where("x < 0"), ["x"], "n").collect() == []
 
 
+@pytest.mark.parametrize("within", [[], ["group"]])
+def test_running_totals_carry_over_from_partition_to_partition(spark, within):
+    group = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 3 = 1 THEN 7 ELSE id % 50 END AS group"
+    rows = spark.range(3000).selectExpr("id", group, "id % 11 AS amount")
+    earlier = Window.partitionBy(*within).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    expected = rows.withColumn("before", F.sum("amount").over(earlier)).fillna({"before": 0})
+    assert rows_of(with_totals_before(rows, ["id"], {"before": F.col("amount")}, within)) == rows_of(expected)
+
+
 def test_quantiles_are_exact(spark):
     draw = np.random.default_rng(5)
     groups = {
