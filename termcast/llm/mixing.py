@@ -35,7 +35,7 @@ def plan_mix(
     """Decide how many copies of each document make the sources' words follow their weights.
 
     A source's target stops at `max_copies` times its words, and the excess goes to the others by weight. Its
-    copies miss the target by no more than its longest document and the tolerance. Reruns agree.
+    copies miss the target by at most half a document, mostly a short one. Reruns agree.
 
     Returns for each row `doc_id`, `source`, `size` (its words), `source_size`, `target`, `rate`, `copies` and
     `row_hash`. Null is a source like any other, and one without a positive weight gets no copies. Otherwise a
@@ -61,7 +61,7 @@ def plan_mix(
     rate = F.when(F.col("weight") > 0, _rate(max_copies)).otherwise(0.0).alias("rate")
     described = ["doc_id", "source", "size", "source_size", "target"]
     rated = materialize(join(rows, tilts).select(*described, rate, "row_hash", "serial"))
-    return _with_copies(rated, seed).select(*described, "rate", "copies", "row_hash")
+    return _with_copies(rated, join, seed).select(*described, "rate", "copies", "row_hash")
 
 
 def mix_sources(
@@ -139,13 +139,19 @@ def _solve_tilts(lengths: DataFrame, targets: DataFrame, join: _SourceJoin, max_
     raise ArithmeticError(f"The sources weren't balanced within {MAX_NEWTON_STEPS} steps")
 
 
-def _with_copies(rated: DataFrame, seed: int) -> DataFrame:
+def _with_copies(rated: DataFrame, join: _SourceJoin, seed: int) -> DataFrame:
     """Systematic rounding: a rate goes up where the running total of the fractions passes a whole number.
 
-    In order of size the errors of neighbours cancel, and a source's total error is at most its longest document.
+    In order of size the errors of neighbours cancel, which leaves a source off by at most its longest document.
+    Its shortest documents are then rounded the other way for as long as that narrows the gap.
     """
+    order = ["size", F.xxhash64("doc_id", F.lit(seed)), "row_hash", "serial"]
     units = f"CAST(round(rate * {_RATE_UNIT}) AS BIGINT)"
-    order = ["source", "size", F.xxhash64("doc_id", F.lit(seed)), "row_hash", "serial"]
-    running = with_totals_before(rated, order, {"carried": F.expr(f"{units} % {_RATE_UNIT}")})
+    running = with_totals_before(rated, order, {"carried": F.expr(f"{units} % {_RATE_UNIT}")}, within=["source"])
     copies = F.expr(f"((carried + {_RATE_UNIT // 2}) % {_RATE_UNIT} + {units}) div {_RATE_UNIT}")
-    return running.withColumn("copies", copies.cast("int"))
+    rounded = materialize(running.withColumn("copies", copies))
+
+    gaps = materialize(rounded.groupBy("source").agg(F.expr("max(target) - sum(size * copies) AS gap")))
+    movable = join(rounded, gaps).withColumn("step", F.expr("IF(gap > 0, ceil(rate), floor(rate)) - copies"))
+    running = with_totals_before(movable, order, {"moved": F.expr("abs(step) * size")}, within=["source"])
+    return running.withColumn("copies", F.expr("int(copies + IF(moved + size / 2 < abs(gap), step, 0))"))

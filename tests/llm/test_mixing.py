@@ -36,7 +36,7 @@ def test_the_job_meets_each_target_with_tilted_rates(spark, odd_corpus):
         own = by_source[source]
         assert all(row.source_size == sizes[source] and row.target == pytest.approx(target) for row in own)
         assert sum(row.rate * row.size for row in own) == pytest.approx(target, abs=0.5)
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own)
+        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
         assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 3 for row in own)
         tilts = [math.log(row.rate) / row.size for row in own if row.size and 1e-200 < row.rate < 3]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
