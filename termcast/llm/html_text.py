@@ -8,7 +8,6 @@ from unicodedata import combining, east_asian_width
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from termcast.functions.numbers import ColumnOrName
 from termcast.llm.batches import per_slice
@@ -53,8 +52,9 @@ def visible_text(html: ColumnOrName = "html") -> Column:
 
 
 def render(html: str) -> str:
+    """The body itself is never hidden: pages that hide it do so only until a script has run."""
     page, flow = Page(html), _Flow()
-    _Layout(_style_rules(page.style_sheets)).add(flow, page.body, _Inherited())
+    _Layout(_style_rules(page.style_sheets)).add_children(flow, page.body, _Inherited())
     return "\n".join(flow.finished())
 
 
@@ -148,7 +148,7 @@ class _Layout:
         self._rules = rules
         self._next_numbers: list[int | None] = []
 
-    def add(self, flow: _Flow, element: Element, inherited: _Inherited) -> None:
+    def _add(self, flow: _Flow, element: Element, inherited: _Inherited) -> None:
         if (style := self._style(element)) is None:
             return
         tag, attributes = element.tag, element.attributes
@@ -159,7 +159,7 @@ class _Layout:
         elif tag == "input" and inherited.visible and attributes.get("type", "").lower() not in _INPUTS_WITHOUT_TEXT:
             flow.write(f" {attributes.get('value') or attributes.get('placeholder', '')} ")
         elif display.startswith(("inline", "contents")) and tag != "table":
-            self._add_children(flow, element, inherited)
+            self.add_children(flow, element, inherited)
         else:
             spaced = tag in SPACED and not (tag in LISTS and self._next_numbers)
             flow.end_block(spaced)
@@ -184,24 +184,24 @@ class _Layout:
             flow.place(_aligned(list(self._rows(flow, block, inherited))))
         elif block.tag in LISTS:
             self._next_numbers.append(_number(block, "start", 1) if block.tag == "ol" else None)
-            self._add_children(flow, block, inherited)
+            self.add_children(flow, block, inherited)
             self._next_numbers.pop()
         elif block.tag in ("blockquote", "dd", "li"):
             marker = self._marker(block) if block.tag == "li" else INDENT
             for number, line in enumerate(self._lines(block, inherited)):
                 flow.place([line and (" " * len(marker) if number else marker) + line])
         else:
-            self._add_children(flow, block, inherited)
+            self.add_children(flow, block, inherited)
 
-    def _add_children(self, flow: _Flow, parent: Element, inherited: _Inherited) -> None:
+    def add_children(self, flow: _Flow, parent: Element, inherited: _Inherited) -> None:
         for child in _unfolded_children(parent):
             if isinstance(child, Element):
-                self.add(flow, child, inherited)
+                self._add(flow, child, inherited)
             else:
                 flow.write(child if inherited.visible else " ", inherited.preformatted)
 
     def _lines(self, parent: Element, inherited: _Inherited) -> list[str]:
-        self._add_children(flow := _Flow(), parent, inherited)
+        self.add_children(flow := _Flow(), parent, inherited)
         return flow.finished()
 
     def _marker(self, item: Element) -> str:
@@ -215,7 +215,7 @@ class _Layout:
         """The displayed children with these tags and what they inherit. The others, such as captions, flow on."""
         for child in parent.children:
             if not (isinstance(child, Element) and child.tag in tags):
-                self._add_children(flow, Element("div", children=[child]), inherited)
+                self.add_children(flow, Element("div", children=[child]), inherited)
                 flow.end_block(spaced=False)
             elif (style := self._style(child)) is not None:
                 yield child, inherited.under(child.tag, style)
@@ -240,7 +240,8 @@ def _unfolded_children(parent: Element) -> list:
     if parent.tag == "details" and "open" not in parent.attributes:
         return _children_with(parent, "summary")[:1]
     if parent.tag == "select" and "multiple" not in parent.attributes:
-        options = [one for group in (parent, *_children_with(parent, "optgroup")) for one in _children_with(group, "option")]
+        groups = [parent, *_children_with(parent, "optgroup")]
+        options = [option for group in groups for option in _children_with(group, "option")]
         return [option for option in options if "selected" in option.attributes][-1:] or options[:1]
     return parent.children
 

@@ -15,8 +15,8 @@ CELLS = {"td", "th"}
 ROW_GROUPS = {"tbody", "tfoot", "thead"}
 TABLE_PARTS = {"caption", "colgroup", "tr", *CELLS, *ROW_GROUPS}
 BLOCKS = {
-    *"address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form".split(),
-    *"header hgroup hr li listing main nav p pre search section summary table xmp".split(),
+    *"address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer".split(),
+    *"form header hgroup hr li listing main nav p pre search section summary table xmp".split(),
     *HEADINGS,
     *LISTS,
 }
@@ -85,7 +85,8 @@ class Page:
                 if tag in RAW_TEXT and self._open[-1].tag == tag:
                     start, at = at, _END_OF_RAW_TEXT[tag].search(html, at).start()
                     self._add_text(decoded(html[start:at]) if tag in ("textarea", "title") else html[start:at])
-                    self.style_sheets += [html[start:at]] * (tag == "style")
+                    if tag == "style":
+                        self.style_sheets.append(html[start:at])
         self._add_text(decoded(html[at:]))
 
     def _add_text(self, text: str) -> None:
@@ -93,12 +94,7 @@ class Page:
             self._parent(for_part=False).children.append(text)
 
     def _start_tag(self, tag: str, source: str) -> None:
-        found = _ATTRIBUTE.findall(source)
-        attributes = {name.lower(): decoded("".join(value)) for name, *value in reversed(found)}
-        if tag in _FRAME:
-            self.body.attributes = attributes | self.body.attributes
-            return
-        if tag in TABLE_PARTS and not self._prepare_table_for(tag):
+        if tag in _FRAME or (tag in TABLE_PARTS and not self._prepare_table_for(tag)):
             return
         if tag == "table" and self._open[-1].tag in _HOLDS_ONLY_PARTS:
             self._close(["table"], _TABLE_SCOPES)
@@ -108,7 +104,8 @@ class Page:
             self._close(["p"], _SCOPES)
         if tag in HEADINGS and self._open[-1].tag in HEADINGS:
             self._close(HEADINGS, _SCOPES)
-        self._push(Element(tag, attributes))
+        first_wins = reversed(_ATTRIBUTE.findall(source))
+        self._push(Element(tag, {name.lower(): decoded("".join(value)) for name, *value in first_wins}))
         if tag in VOID or (source.endswith("/") and self._nearest(["math", "svg"])):
             self._pop_to(len(self._open) - 1)
 
@@ -122,8 +119,9 @@ class Page:
         elif tag == "table" or tag in TABLE_PARTS:
             self._close([tag], _TABLE_SCOPES)
         elif tag in BLOCKS or tag in _SCOPES:
-            if not self._close(HEADINGS if tag in HEADINGS else [tag], () if tag == "template" else _SCOPES):
-                self._parent(for_part=False).children += [Element("p")] * (tag == "p")
+            was_open = self._close(HEADINGS if tag in HEADINGS else [tag], () if tag == "template" else _SCOPES)
+            if tag == "p" and not was_open:
+                self._parent(for_part=False).children.append(Element("p"))
         elif (place := self._nearest([tag])) > self._block_places[-1]:
             self._pop_to(place)
         elif place > self._nearest(_SCOPES):
