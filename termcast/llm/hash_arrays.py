@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from termcast.llm.batches import first_of_runs, offsets_of, slices
 from termcast.llm.rows import numbered

@@ -21,7 +21,7 @@ from termcast.llm.sharding import assign_shards
 from termcast.llm.simhash import RADIUS, SHINGLE_WORDS, near_duplicates
 from termcast.llm.sketches import FRACTION, scaled_sketch
 from termcast.operators.ordering import with_totals_before
-from termcast.sources.scratch import materialize
+from termcast.sources.scratch import keeps_only_result, materialize
 
 QUALITY_THRESHOLD = 0.3
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -76,14 +76,14 @@ def hilbert_shards(spark: SparkSession, folder: str, n_shards: int = 8) -> DataF
     `law` names what the shards have in common. They are cut anew when their number changes, so there is no
     `grown_shard`. A null text has the size and the checksum of an empty one.
     """
-    described = read_table(spark, folder).select(
-        "doc_id", (F.length(utf8()).cast("long") + 1).alias("size"), F.crc32(utf8()).alias("text_crc32"), "lang", "source"
-    )
+    figures = {"size": F.length(utf8()).cast("long") + 1, "text_crc32": F.crc32(utf8())}
+    described = read_table(spark, folder).withColumns(figures).select("doc_id", *figures, "lang", "source")
     return assign_shards(described, ["lang", "source", "size"], n_shards).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "curve_index"
     )
 
 
+@keeps_only_result
 def lm_scores(spark: SparkSession, folder: str, order: int = ORDER) -> DataFrame:
     """Each document's probability and perplexity under an n-gram model of four fifths of them."""
     docs = read_table(spark, folder)

@@ -152,8 +152,8 @@ def _occurrences(texts: DataFrame, table: HashArrays, length: int, higher: Seque
             if longer is None:
                 return table.blocks(ngrams[length - 1], [predicted])
             share = predicted / np.maximum(longer[:, _COUNT], 1)
-            as_context = [np.roll(share * value, -1) for value in (higher[0].adjusted(longer), higher[0].discount(longer))]
-            return table.blocks(ngrams[length - 1], [predicted, share, *as_context])
+            total, mass = share * higher[0].adjusted(longer), share * higher[0].discount(longer)
+            return table.blocks(ngrams[length - 1], [predicted, share, np.roll(total, -1), np.roll(mass, -1)])
 
         return ngrams[length:], blocks
 

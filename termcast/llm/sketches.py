@@ -23,7 +23,9 @@ SHINGLE_WORDS = 5
 FRACTION = 1 / 8
 
 
-def scaled_sketch(text: ColumnOrName = "text", fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:
+def scaled_sketch(
+    text: ColumnOrName = "text", fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS
+) -> Column:
     """The sketch of a whole text, as an array of 63-bit hashes.
 
     A-Z count as a-z, and white space only separates words. A text with too few words is one shingle. Null, empty

@@ -69,4 +69,5 @@ def write_corpus(folder: Path, rows, labels=()) -> str:
 
 
 def read_rows(folder: str, table: str = "documents", columns=("doc_id", "text", "lang", "source")) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in rows.to_pylist()]

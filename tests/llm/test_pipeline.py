@@ -14,7 +14,8 @@ DOCUMENT_JOBS = [job for job in (*JOBS, corpus_pipeline.run) if job is not jobs.
 
 def test_the_command_line_runs_a_job_with_its_options(spark, small_data, tmp_path):
     main(["document_sketches", small_data, "--fraction", "0.5", "--save", str(tmp_path / "saved")])
-    assert rows_of(spark.read.parquet(str(tmp_path / "saved"))) == rows_of(jobs.document_sketches(spark, small_data, 0.5))
+    saved = spark.read.parquet(str(tmp_path / "saved"))
+    assert rows_of(saved) == rows_of(jobs.document_sketches(spark, small_data, 0.5))
 
 
 @pytest.mark.parametrize("job", DOCUMENT_JOBS, ids=lambda job: job.__name__)
@@ -27,7 +28,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_corpus):
     rows = read_rows(odd_corpus)
     long_text = "\n".join(text for doc_id, text, *_ in rows if labels.get(doc_id) == 1)
     junk = prose(7, 200).upper().replace(" ", "!! ")
-    planted = [(20_001, long_text), (20_002, long_text.replace(" ", "\n")), (20_003, f"{long_text} Fin."), (20_004, junk)]
+    planted = list(enumerate([long_text, long_text.replace(" ", "\n"), f"{long_text} Fin.", junk], start=20_001))
     docs = documents(spark, [*rows, *planted])
     columns, present = docs.columns, []
     for _, stage in corpus_pipeline.STAGES:

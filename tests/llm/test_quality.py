@@ -48,7 +48,8 @@ def test_descent_reaches_the_minimum_of_the_hinge_loss():
 
 def test_a_bounded_sample_with_odd_labels_still_separates(spark):
     rows = [(number, prose(number, 80).replace(" ", " " if number % 3 else " ### ")) for number in range(150)]
-    labels = [*((number, int(number % 3 > 0)) for number in range(100)), (1, 1), (2, 0), (None, 1), (120, None), (121, 7)]
+    labels = [(number, int(number % 3 > 0)) for number in range(100)]
+    labels += [(1, 1), (2, 0), (None, 1), (120, None), (121, 7)]
     docs = documents(spark, [*rows, *ODD_ROWS])
     model = fit_quality_model(docs, small_table(spark, labels, LABELS), max_examples=40)
     assert all(0 <= score <= 1 for (score,) in rows_of(model.with_score(docs), "score"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from termcast.llm import jobs
 from termcast.llm.secret_scan import ENCODINGS, with_secrets, z_scores
-from tests.compare import rows_of
 from tests.llm.corpus import documents, read_rows, write_corpus
 
 RULES = [
