@@ -63,7 +63,8 @@ class ForecastBook:
         n_changed = {"n_changed_terms": F.count_if(is_changed).over(AFTER_TERM.rows()).cast("int")}
         renewed = with_forecast(with_fresh_features(touched, histories, students, more_history=n_changed), model)
 
-        gain = F.array_position(F.lit(list(BANDS)), risk_band()) - F.array_position(F.lit(list(BANDS)), F.col("old_band"))
+        riskiest_first = F.lit(list(BANDS))
+        gain = F.array_position(riskiest_first, risk_band()) - F.array_position(riskiest_first, F.col("old_band"))
         movement = F.when(gain < 0, "worse").when(gain > 0, "better").otherwise("same")
         renewed = renewed.withColumns({"band": risk_band(), "movement": movement, "history_version": F.lit(version)})
         return histories.where(is_changed), materialize(renewed.select(*_STORED, *n_changed, "movement"))

@@ -81,11 +81,12 @@ def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFram
     """Make a function of a frame or a session materialize its result and remove its other scratch tables."""
 
     @wraps(build)
-    def tidy(first: DataFrame | SparkSession, *args, **options) -> DataFrame:
-        spark = first if isinstance(first, SparkSession) else first.sparkSession
+    def tidy(*args, **options) -> DataFrame:
+        given = next(value for value in (*args, *options.values()) if isinstance(value, (DataFrame, SparkSession)))
+        spark = given if isinstance(given, SparkSession) else given.sparkSession
         path = scratch_folder(spark, "stage")
         with scratch_scope(spark):
-            return _stored(build(first, *args, **options), path)
+            return _stored(build(*args, **options), path)
 
     return tidy
 

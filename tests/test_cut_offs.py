@@ -89,7 +89,8 @@ def test_load_advice(spark, ladder):
 
 
 def test_routing(spark, ladder):
-    assert rows_of(forecasts.routed_forecast(spark, ladder), "request_id", "source", "pred_tc_hoanthanh") == approx_rows(
+    routed = forecasts.routed_forecast(spark, ladder)
+    assert rows_of(routed, "request_id", "source", "pred_tc_hoanthanh") == approx_rows(
         [
             (1, "model", 8),
             (2, "model", 8.4),

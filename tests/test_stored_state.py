@@ -78,14 +78,15 @@ def test_new_changed_and_withdrawn_admission_entries_renew_their_students(spark,
 
 def test_a_late_admission_entry_counts_only_if_it_is_newer(spark, tmp_path, worked_example):
     features.feature_table(spark, worked_example, str(tmp_path))
-    late = [(0, "SV1", 2019, "1", "B00", 1.0, 1.0), (8, "SV2", None, None, None, None, None), (9, "SV3", 2021, *[None] * 4)]
+    late = [(0, "SV1", 2019, "1", "B00", 1.0, 1.0), (8, "SV2", *[None] * 5), (9, "SV3", 2021, *[None] * 4)]
     folder = samples.write_tables(tmp_path / "late", {"admission": late})
     renewed = maintenance.refresh_admission(spark, folder, str(tmp_path))
     expected = [("SV2", "replaced", 8, None), ("SV2", "replaced", 8, None), ("SV3", "admitted", 9, 2)]
     assert rows_of(renewed, "ma_so_sv", "change", "admission_id", "so_nam_hoc") == expected
     assert maintenance.refresh_admission(spark, folder, str(tmp_path)).isEmpty()
     whole = samples.write_tables(tmp_path / "whole", {"admission": late, "academic_records": []}, worked_example)
-    assert rows_of(stored_panel(spark, str(tmp_path / "feature_table")).read()) == rows_of(Dataset(spark, whole).features)
+    stored = stored_panel(spark, str(tmp_path / "feature_table")).read()
+    assert rows_of(stored) == rows_of(Dataset(spark, whole).features)
 
 
 def test_a_stopped_refresh_of_forecasts_completes_and_repeats_harmlessly(spark, tmp_path, worked_example, monkeypatch):

@@ -70,7 +70,8 @@ def test_patience_outlasts_a_tree_that_does_harm(spark, monkeypatch):
     grid = list(product([0.0, 1.0], repeat=3))
     rows = [(a, b, c, 10 * a + 2 * b + c, "train") for a, b, c in grid]
     rows += [(a, b, c, 10 * a + 5 * c, "valid") for a, b, c in grid]
-    examples = with_vector(small_table(spark, rows, "a double, b double, c double, y double, split string"), list("abc"))
+    examples = small_table(spark, rows, "a double, b double, c double, y double, split string")
+    examples = with_vector(examples, ["a", "b", "c"])
     settings = BoostSettings(n_estimators=20, learning_rate=1.0, max_depth=1)
     monkeypatch.setattr(boosting, "_TREES_PER_REWRITE", 2)
     model, errors = boosting.fit_with_patience(examples, settings, "y", patience=2)
