@@ -79,9 +79,9 @@ def fit_quality_model(
 
     The log-count ratios cover all labelled documents. The hinge-loss model is fitted on a bounded sample of them,
     chosen by a hash so that reruns agree. Null ids, other labels and ids with contradictory labels are left out.
-    Repeated rows of `labels` count once, those of `docs` each time. Null and blank texts have no features and
-    score by the bias. Without examples of both classes, every text gets the smoothed share of good ones: 0.5 if
-    there are none.
+    A repeated label counts once; a repeated document counts each time in the ratios, and once in the sample. Null
+    and blank texts have no features and score by the bias. Without examples of both classes, every text gets the
+    smoothed share of good ones: 0.5 if there are none.
 
     Args:
         cost: the weight of the hinge loss against the size of the weights.
@@ -91,10 +91,7 @@ def fit_quality_model(
     with scratch_scope(docs.sparkSession):
         examples = materialize(_examples(docs, labels))
         counts = _class_counts(examples)
-        order = [F.xxhash64("doc_id", "features"), "doc_id"]
-        running = F.sum(F.size("features")).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-        sample = examples.orderBy(*order).limit(max_examples).withColumn("running", running)
-        sample = sample.where(F.col("running") <= max_example_features).select("good", "features").toArrow()
+        sample = _bounded_sample(examples, counts.sum(), max_examples, max_example_features)
 
     good = sample["good"].to_numpy()
     rows = [row for chunk in sample["features"].chunks for row in _split(chunk)]
@@ -127,6 +124,15 @@ def _class_counts(examples: DataFrame) -> np.ndarray:
     return counts
 
 
+def _bounded_sample(examples: DataFrame, n_features: float, max_examples: int, max_features: int) -> pa.Table:
+    """The distinct examples with the lowest hashes. A filter first leaves about as many as the bounds allow."""
+    fraction = min(max_examples / (examples.count() or 1), max_features / float(n_features or 1))
+    draw = F.xxhash64("doc_id", "features")
+    lowest = examples.where(draw / 2.0**64 + 0.5 <= fraction).distinct().orderBy(draw).limit(max_examples)
+    running = lowest.withColumn("running", F.sum(F.size("features")).over(Window.orderBy(draw)))
+    return running.where(F.col("running") <= max_features).select("good", "features").toArrow()
+
+
 def _features(texts: pa.Array) -> pa.ListArray:
     """The distinct features of each text. A word that repeats the one before it has a shape of its own."""
     raw = texts.to_pylist()
