@@ -7,9 +7,10 @@ per node, for all the words that share the prefix.
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,11 @@ from termcast.sources import files
 
 # The text rules of the tokenizer files that are supported, as such a file states them.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
@@ -43,8 +48,8 @@ _BYTE_OF_CHARACTER = {
 _WORD_END = 256
 
 TEXT_BYTES_PER_TRIE = 2**21
-REMEMBERED_BYTES = 48 * 2**20
-_BYTES_PER_ENTRY = 120
+REMEMBERED_BYTES = 96 * 2**20
+_BYTES_PER_ENTRY = 100
 _ID_BYTES = array("i").itemsize
 
 
@@ -149,23 +154,29 @@ class Codec:
     ) -> None:
         self._symbols, self._lengths, self._right_parts, self._merges = symbols, lengths, right_parts, merges
         self._spellings = spellings
-        self._special_ids = {token: array("i", [number]).tobytes() for token, number in specials.items()}
-        self._splitter = _WordSplitter(text_rules, specials)
-        self._remembered: dict[bytes, bytes] = {}
-        self._remembered_bytes = 0
+        self._special_ids = {token.encode(): array("i", [number]).tobytes() for token, number in specials.items()}
+        longest_first = sorted(self._special_ids, key=len, reverse=True)
+        self._around_specials = re.compile(b"(%b)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)")).split
+        self._splitter = _WordSplitter(text_rules)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._ids_of_piece, self._ids_of_word, self._remembered_bytes = dict(self._special_ids), {}, 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """No word or special token spans white space, so only the distinct pieces between it are looked at."""
+        """No word spans white space or a special token, so only the new pieces between those are looked at."""
         if self._remembered_bytes > REMEMBERED_BYTES:
-            self._remembered, self._remembered_bytes = {}, 0
-        ids_of_piece = self._remembered
-        pieces = [text.split() for text in texts.to_pylist()]
-        new = {piece: self._splitter.words(piece) for piece in set().union(*pieces).difference(ids_of_piece)}
-        distinct = set().union(*new.values()).difference(self._special_ids)
-        ids_of_word = {**self._special_ids, **self._walk(_trie_of(distinct))}
-        for piece, words in new.items():
-            ids_of_piece[piece] = ids = b"".join(map(ids_of_word.get, words))
-            self._remembered_bytes += len(piece) + len(ids) + _BYTES_PER_ENTRY
+            self._forget()
+        ids_of_piece, ids_of_word = self._ids_of_piece, self._ids_of_word
+        pieces = [b" ".join(self._around_specials(text)).split() for text in texts.to_pylist()]
+        new_pieces = list(set().union(*pieces).difference(ids_of_piece))
+        words = list(map(self._splitter.words, new_pieces))
+        new_words = self._walk(_trie_of(set().union(*words).difference(ids_of_word)))
+        ids_of_word.update(new_words)
+        new_ids = [b"".join(map(ids_of_word.get, own)) for own in words]
+        ids_of_piece.update(zip(new_pieces, new_ids))
+        self._remembered_bytes += sum(map(len, chain(new_pieces, new_words, new_ids)))
+        self._remembered_bytes += _BYTES_PER_ENTRY * (len(new_pieces) + len(new_words))
 
         encoded = [b"".join(map(ids_of_piece.get, own)) for own in pieces]
         offsets = offsets_of([len(ids) // _ID_BYTES for ids in encoded])
@@ -226,30 +237,25 @@ def _trie_of(words: Iterable[bytes]) -> dict:
 
 
 class _WordSplitter:
-    """Normalises a piece of text and cuts it into words, as bytes, and special tokens, as strings.
+    """Normalises a piece of text and cuts it into words.
 
     Latin text is handled here. Other scripts go to the file's own, slower rules, because their letters and
     compositions depend on the version of Unicode.
     """
 
-    _FIRST_BEYOND_LATIN = "ɐ"
+    # The lowest byte that starts a character from U+0240 on.
+    _BEYOND_LATIN = 0xC9
 
-    def __init__(self, text_rules: str, specials: Iterable[str]) -> None:
+    def __init__(self, text_rules: str) -> None:
         rules = Tokenizer.from_str(text_rules)
         self._normalize, self._cut = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         self._latin_words = regex.compile(WORD_PATTERN).findall
-        longest_first = "|".join(map(regex.escape, sorted(specials, key=len, reverse=True)))
-        self._around_specials = regex.compile(f"({longest_first or '(?!)'})").split
 
-    def words(self, piece: bytes) -> list[bytes | str]:
+    def words(self, piece: bytes) -> tuple[bytes, ...]:
         if piece.isalpha():
-            return [piece.lower()]
-        found: list[bytes | str] = []
-        for place, part in enumerate(self._around_specials(piece.decode(errors="replace"))):
-            if place % 2:
-                found.append(part)
-            elif part.isascii() or max(part) < self._FIRST_BEYOND_LATIN:
-                found += map(str.encode, self._latin_words(part.lower()))
-            else:
-                found += (bytes(map(_BYTE_OF_CHARACTER.get, word)) for word, _ in self._cut(self._normalize(part)))
-        return found
+            return (piece if piece.islower() else piece.lower(),)
+        text = piece.decode(errors="replace")
+        if piece.isascii() or max(piece) < self._BEYOND_LATIN:
+            text = text.lower()
+            return (text.encode(),) if text.isalpha() else tuple(map(str.encode, self._latin_words(text)))
+        return tuple(bytes(map(_BYTE_OF_CHARACTER.get, word)) for word, _ in self._cut(self._normalize(text)))
