@@ -73,7 +73,7 @@ def test_patience_outlasts_a_tree_that_does_harm(spark, monkeypatch):
     examples = small_table(spark, rows, "a double, b double, c double, y double, split string")
     examples = with_vector(examples, ["a", "b", "c"])
     settings = BoostSettings(n_estimators=20, learning_rate=1.0, max_depth=1)
-    monkeypatch.setattr(boosting, "_TREES_PER_REWRITE", 2)
+    monkeypatch.setattr(boosting, "_GROWTH_PER_ATTEMPT", 2)
     model, errors = boosting.fit_with_patience(examples, settings, "y", patience=2)
     assert [error**2 for error in errors] == pytest.approx([7.25, 8.25, 6, 6, 6]) and model.getNumTrees == 3
     assert all(row.prediction == row.y for row in model.transform(examples.where("split = 'train'")).collect())
@@ -224,5 +224,6 @@ def test_a_fresh_model_explains_all_uploads(spark, odd_data, tmp_path):
 
 def test_a_fresh_models_answers_follow_the_students_grades(spark, medium_data):
     found = uploads.train_and_explain_uploads(spark, medium_data, max_trees=2).toPandas()
-    known = found.merge(sql_frame("upload_frame", medium_data), on=["upload_id", "row_no"]).query("hist_avg_gpa > 0")
+    terms = sql_frame("resolve_term", medium_data).rename(columns={"resolved_term": "hoc_ky"})
+    known = found.merge(terms).merge(sql_frame("gpa_history", medium_data)).query("hist_avg_gpa > 0")
     assert len(known) >= 1000 and known.raw_rate.corr(known.hist_avg_gpa) >= 0.3
