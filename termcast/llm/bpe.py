@@ -10,7 +10,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, count
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -198,10 +198,14 @@ class Codec:
         """
         symbols, lengths, right_parts, merges = self._symbols, self._lengths, self._right_parts, self._merges
         encoded, never = {}, len(lengths)
-        last, branches = [None], [iter(trie.items())]
-        while branches:
-            for symbol, child in branches[-1]:
-                depth, grown = len(last), symbols[symbol]
+        last, pending = [None], list(zip(repeat(1), trie.items()))
+        while pending:
+            start, (first, child) = pending.pop()
+            is_leaf = type(child) is bytes
+            edge = (*child[start - 1 : -1], child[-1] + _WORD_END) if is_leaf else (first,)
+            del last[start:]
+            for depth, symbol in enumerate(edge, start):
+                grown = symbols[symbol]
                 while grown is not None:
                     token, grown, merged_away = grown, None, never
                     neighbour, partners = last[depth - lengths[token]], merges[token]
@@ -209,30 +213,28 @@ class Codec:
                         if neighbour in partners and partners[neighbour] < merged_away:
                             grown = partners[neighbour]
                         neighbour, merged_away = right_parts[neighbour], neighbour
-                if symbol < _WORD_END:
-                    last.append(token)
-                    branches.append(iter(child.items()))
-                    break
+                last.append(token)
+            if is_leaf:
                 backwards = [token]
                 while depth := depth - lengths[token]:
                     backwards.append(token := last[depth])
                 encoded[child] = array("i", backwards[::-1]).tobytes()
             else:
-                last.pop()
-                branches.pop()
+                pending += zip(repeat(start + 1), child.items())
         return encoded
 
 
-def _trie_of(words: Iterable[bytes]) -> dict:
-    """Nested dictionaries by symbol. A word's last symbol leads to the word."""
+def _trie_of(distinct: Iterable[bytes]) -> dict:
+    """Nested dictionaries by symbol. Where a word shares no more of its path, it stands as a leaf for the rest."""
     root: dict = {}
-    for word in words:
+    for word in distinct:
         node = root
-        for byte in word[:-1]:
-            if byte not in node:
-                node[byte] = {}
-            node = node[byte]
-        node[word[-1] + _WORD_END] = word
+        for depth, symbol in enumerate((*word[:-1], word[-1] + _WORD_END), start=1):
+            if (child := node.setdefault(symbol, word)) is word:
+                break
+            if type(child) is bytes:
+                child = node[symbol] = {child[depth] + _WORD_END * (depth + 1 == len(child)): child}
+            node = child
     return root
 
 
