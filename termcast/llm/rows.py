@@ -22,8 +22,13 @@ def whole_rows(docs: DataFrame, chosen: DataFrame, adding: Sequence[str] = ()) -
 
     Repeated rows collapse before the one shuffle of the texts, which the join reuses.
     """
-    keyed = docs.select(F.struct(*row_identity(docs)).alias("identity"), F.struct("*").alias("document"))
-    wanted = chosen.select(F.struct("doc_id", "row_hash").alias("identity"), *adding)
+
+    def identity(*parts: Column | str) -> Column:
+        """If the two sides' types differed even in nullability, the join would shuffle the texts again."""
+        return F.struct(*parts).cast("struct<doc_id: bigint, row_hash: bigint>").alias("identity")
+
+    keyed = docs.select(identity(*row_identity(docs)), F.struct("*").alias("document"))
+    wanted = chosen.select(identity("doc_id", "row_hash"), *adding)
     own = [F.col("document")[name].alias(name) for name in docs.columns if name.lower() not in adding]
     return keyed.dropDuplicates(["identity"]).join(wanted, "identity").select(*own, *adding)
 
