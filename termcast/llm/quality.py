@@ -22,9 +22,12 @@ from termcast.llm.columns import utf8
 from termcast.llm.words import Words, scrambled
 from termcast.sources.scratch import materialize, scratch_scope
 
-FEATURE_BITS = 18
+FEATURE_BITS = 19
 N_FEATURES = 2**FEATURE_BITS
-WORD_NGRAMS, SHAPE_NGRAMS = 2, 5
+WORD_NGRAMS, SHAPE_NGRAMS = 2, 3
+
+# Shapes are hashed into a half of their own, where the countless word n-grams can't collide with them.
+_FIRST_SHAPE_FEATURE = N_FEATURES // 2
 
 MAX_EXAMPLES = 20_000
 MAX_EXAMPLE_FEATURES = 6_000_000
@@ -142,7 +145,9 @@ def _features(texts: pa.Array) -> pa.ListArray:
     shapes = Words(scrambled(shapes.hashes + is_new), shapes.offsets)
 
     ngrams = np.stack([*words.ngrams(WORD_NGRAMS), *shapes.ngrams(SHAPE_NGRAMS)])
-    owned = np.sort((ngrams >> (64 - FEATURE_BITS)).view(np.int64) + (owners << FEATURE_BITS), axis=None)
+    features = ngrams.view(np.int64) & (_FIRST_SHAPE_FEATURE - 1)
+    features[WORD_NGRAMS:] += _FIRST_SHAPE_FEATURE
+    owned = np.sort(features + (owners << FEATURE_BITS), axis=None)
     owned = owned[first_of_runs(owned)]
     offsets = np.searchsorted(owned, np.arange(len(raw) + 1) << FEATURE_BITS)
     return pa.ListArray.from_arrays(offsets, (owned & (N_FEATURES - 1)).astype(np.int32))
