@@ -7,17 +7,19 @@ and the sketch of a collection is the union of its documents' sketches.
 A text with no hash below the threshold keeps its smallest one, so that short texts can still be told apart.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termcast.functions.numbers import ColumnOrName, as_column, or_else
+from termcast.functions.numbers import ColumnOrName, as_column, or_else, quoted
 from termcast.llm.batches import first_of_runs, per_slice
 from termcast.llm.columns import utf8
+from termcast.llm.rows import numbered, salted_join
 from termcast.llm.words import Words
+from termcast.sources.scratch import keeps_only_result
 
 SHINGLE_WORDS = 5
 FRACTION = 1 / 8
@@ -58,11 +60,43 @@ def resemblance(first: ColumnOrName, second: ColumnOrName) -> Column:
     return or_else(F.try_divide(shared, F.size(first) + F.size(second) - shared), 1.0)
 
 
+def collection_sketch(docs: DataFrame, by: Sequence[str] = (), fraction: float = FRACTION) -> DataFrame:
+    """The merged sketch of all texts, or of each group of the columns `by`, with one row per `hash`.
+
+    No group is gathered in one place. A group's rows over `fraction` estimate its distinct shingles, and the
+    distinct union of two results is the sketch of both collections. Only hashes below the threshold count, so a
+    group without any has no rows. Null is a group like any other, and repeated texts add nothing.
+    """
+    if "hash" in map(str.lower, by):
+        raise ValueError("The result has its own column hash, so rename the one to group by")
+    return docs.select(*map(quoted, by), F.explode(_sample(fraction)).alias("hash")).distinct()
+
+
+@keeps_only_result
+def containment_in(docs: DataFrame, collection: DataFrame, fraction: float = FRACTION) -> DataFrame:
+    """For each row `doc_id`, `n_hashes` and the estimated `containment` of its text in a collection of any size.
+
+    `collection` holds rows of a `collection_sketch` of the same fraction. A text without a hash below the threshold
+    has a null containment. Repeated rows and null ids get a row each, other columns are ignored, and an empty
+    table gives no rows. The join is salted, since a passage may be in a large share of the documents.
+    """
+    sampled = numbered(docs.select("doc_id", _sample(fraction).alias("hashes")))
+    known = collection.select("hash").distinct().withColumn("known", F.lit(True))
+    looked_up = salted_join(sampled.select("serial", F.explode("hashes").alias("hash")), known, "hash")
+    shares = looked_up.groupBy("serial").agg((F.count("known") / F.count("*")).alias("containment"))
+    return sampled.join(shares, "serial", "left").select("doc_id", F.size("hashes").alias("n_hashes"), "containment")
+
+
 def as_hex(sketch: ColumnOrName) -> Column:
     """The sketch as text, with 16 lowercase hex digits for each hash."""
     return F.lower(F.array_join(F.transform(as_column(sketch), lambda value: F.lpad(F.hex(value), 16, "0")), ""))
 
 
+def _sample(fraction: float) -> Column:
+    """A text's sketch without the smallest hash that stands in for an empty one."""
+    return F.filter(scaled_sketch("text", fraction), lambda value: value <= _highest_hash(fraction))
+
+
 def _highest_hash(fraction: float) -> int:
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be above 0 and at most 1")

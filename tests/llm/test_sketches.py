@@ -3,7 +3,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from termcast.llm import jobs
-from termcast.llm.sketches import as_hex, containment, merged, resemblance, scaled_sketch
+from termcast.llm.sketches import (
+    as_hex,
+    collection_sketch,
+    containment,
+    containment_in,
+    merged,
+    resemblance,
+    scaled_sketch,
+)
 from termcast.llm.words import Words
 from termcast.sources.scratch import small_table
 from tests.compare import rows_of
@@ -51,6 +59,30 @@ def test_merged_sketches_are_the_sketch_of_all_shingles(spark):
     assert tiny.select(merged("a", "b")).first()[0] == tiny.first().both
 
 
+def test_a_collection_is_sketched_as_the_union_of_its_texts(spark):
+    docs = documents(spark, ODD_ROWS)
+    own = docs.select("source", scaled_sketch()).collect()
+    expected = {(source, value) for source, sketch in own for value in sketch if value < 2**60}
+    found = collection_sketch(docs, ["source"]).collect()
+    assert len(found) == len(expected) and set(map(tuple, found)) == expected
+
+
+def test_containment_in_a_collection_is_exact_when_every_hash_is_kept(spark, like_large_data):
+    books = documents(spark, [(1, counting(0, 104)), (2, counting(100, 204)), (3, None)])
+    rows = [(1, counting(50, 154)), *[(2, counting(150, 254))] * 2, (3, "unrelated"), (4, None), (None, counting(0, 5))]
+    found = containment_in(documents(spark, rows), collection_sketch(books, fraction=1), fraction=1).collect()
+    expected = [(1, 100, 1.0), (2, 100, 0.5), (2, 100, 0.5), (3, 1, 0.0), (4, 0, None), (None, 1, 1.0)]
+    assert sorted(map(tuple, found), key=str) == expected
+
+
+def test_containment_in_a_far_larger_or_an_empty_collection(spark):
+    books = documents(spark, [(start, counting(start, start + 10_004)) for start in range(0, 100_000, 10_000)])
+    page, nothing = documents(spark, [(1, counting(99_000, 101_000))]), documents(spark, [])
+    assert containment_in(page, collection_sketch(books)).first().containment == pytest.approx(0.5, abs=0.1)
+    assert containment_in(page, collection_sketch(nothing)).first().containment == 0
+    assert containment_in(nothing, collection_sketch(books)).isEmpty()
+
+
 def test_texts_without_words_resemble_only_each_other(spark):
     row = sketched(spark, none=None, blank=" ", word="Hello", same="hello\n")
     measures = [resemblance("none", "blank"), resemblance("none", "word"), resemblance("word", "same")]
