@@ -13,7 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termcast.functions.numbers import ColumnOrName
@@ -53,6 +53,19 @@ class QualityModel:
     weights: np.ndarray
     bias: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new Parquet table with a row per feature, so that other runs can score with it."""
+        by_feature = pa.table({"feature": np.arange(N_FEATURES), "ratio": self.ratios, "weight": self.weights})
+        spark.createDataFrame(by_feature).withColumn("bias", F.lit(float(self.bias))).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        saved = spark.read.parquet(path)
+        if saved.count() != N_FEATURES:
+            raise ValueError(f"{path} does not hold a quality model of {N_FEATURES} features")
+        by_feature = saved.toArrow().sort_by("feature")
+        return cls(by_feature["ratio"].to_numpy(), by_feature["weight"].to_numpy(), by_feature["bias"][0].as_py())
+
     def with_score(self, docs: DataFrame, text: ColumnOrName = "text") -> DataFrame:
         """Add or replace `score`, the probability that the whole text is good. No row is shuffled."""
         return docs.withColumn("score", self._score(docs, text))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from termcast.llm import jobs
-from termcast.llm.quality import dual_coordinate_descent, fit_quality_model
+from termcast.llm.quality import QualityModel, dual_coordinate_descent, fit_quality_model
 from termcast.sources.scratch import small_table
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, read_rows, write_corpus
@@ -28,6 +28,16 @@ def test_only_texts_and_training_labels_bear_on_scores(spark, odd_corpus, tmp_pa
     assert rows_of(jobs.quality_scores(spark, altered)) == rows_of(jobs.quality_scores(spark, odd_corpus))
 
 
+def test_a_saved_model_scores_alike(spark, odd_corpus, tmp_path):
+    docs, path = jobs.read_table(spark, odd_corpus), str(tmp_path / "model")
+    model = jobs.quality_model(docs, odd_corpus)
+    model.save(spark, path)
+    loaded = QualityModel.load(spark, path)
+    assert rows_of(loaded.with_score(docs), "doc_id", "score") == rows_of(model.with_score(docs), "doc_id", "score")
+    with pytest.raises(ValueError, match="does not hold a quality model"):
+        QualityModel.load(spark, f"{odd_corpus}/labels.parquet")
+
+
 def test_descent_reaches_the_minimum_of_the_hinge_loss():
     draw = np.random.default_rng(2)
     present, ratios, good = draw.random((60, 8)) < 0.5, draw.normal(size=8), draw.random(60) < 0.5
