@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from termcast.functions.numbers import ColumnOrName
 from termcast.llm.batches import per_slice
 from termcast.llm.columns import utf8
+from termcast.llm.html_style import Styles
 from termcast.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, Page
 
 # What a browser's default style sheet does: show nothing, keep white space, or leave a blank line around.
@@ -32,8 +33,6 @@ MAX_CELL_WIDTH = 80
 MAX_ALIGNED_COLUMNS = 64
 
 _SPACES = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([\w-]+)")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 
 def visible_text(html: ColumnOrName = "html") -> Column:
@@ -54,28 +53,10 @@ def visible_text(html: ColumnOrName = "html") -> Column:
 def render(html: str) -> str:
     """The body itself is never hidden: pages that hide it do so only until a script has run."""
     page, flow = Page(html), _Flow()
-    _Layout(_style_rules(page.style_sheets)).add_children(flow, page.body, _Inherited())
+    _Layout(Styles(page)).add_children(flow, page.body, _Inherited())
     return "\n".join(flow.finished())
 
 
-def _style_rules(sheets: Iterable[str]) -> dict[str, dict[str, str]]:
-    """The declarations that matter here, by selector. Rules within conditions such as @media are passed over."""
-    rules: dict[str, dict[str, str]] = {}
-    for sheet in sheets:
-        depth, selectors = 0, ""
-        pieces = re.split(r"([{}])", _CSS_COMMENT.sub("", sheet))
-        for text, brace in zip(pieces[::2], pieces[1::2]):
-            if brace == "{":
-                depth, selectors = depth + 1, "" if depth else text.rpartition(";")[2]
-                continue
-            depth = max(depth - 1, 0)
-            if selectors and (declared := dict(_DECLARATION.findall(text.lower()))):
-                for selector in selectors.split(","):
-                    rules.setdefault(selector.strip(), {}).update(declared)
-            selectors = ""
-    return rules
-
-
 class _Flow:
     """Lines of text in the making. Gaps between blocks collapse into the largest, as margins do."""
 
@@ -144,8 +125,8 @@ class _Cell:
 class _Layout:
     """Lays out the elements of one page."""
 
-    def __init__(self, rules: dict[str, dict[str, str]]) -> None:
-        self._rules = rules
+    def __init__(self, styles: Styles) -> None:
+        self._styles = styles
         self._next_numbers: list[int | None] = []
 
     def _add(self, flow: _Flow, element: Element, inherited: _Inherited) -> None:
@@ -167,16 +148,10 @@ class _Layout:
             flow.end_block(spaced)
 
     def _style(self, element: Element) -> dict[str, str] | None:
-        """The element's declarations, the more specific winning; None if it isn't displayed."""
-        tag, attributes, style = element.tag, element.attributes, {}
+        """The element's declared properties; None if it isn't displayed."""
+        tag, attributes, style = element.tag, element.attributes, self._styles.of(element)
         if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
-            style["display"] = "none"
-        if self._rules:
-            names = [*(f".{name}" for name in attributes.get("class", "").split()), f"#{attributes.get('id', '')}"]
-            for selector in (tag, *(start + name for name in names for start in ("", tag))):
-                style.update(self._rules.get(selector, ()))
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
+            style.setdefault("display", "none")
         return None if tag in NOT_SHOWN or style.get("display") == "none" else style
 
     def _add_block(self, flow: _Flow, block: Element, inherited: _Inherited) -> None:

@@ -62,12 +62,18 @@ def decoded(text: str) -> str:
     return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
+def _attributes(source: str) -> dict[str, str]:
+    first_wins = reversed(_ATTRIBUTE.findall(source))
+    return {name.lower(): decoded("".join(value)) for name, *value in first_wins}
+
+
 class Page:
-    """The tree of a page, under `body`, and its `style_sheets`. What belongs in the head stays where it is."""
+    """The tree of a page, with all content under `body`, and its `style_sheets`, each with the media it is for."""
 
     def __init__(self, html: str) -> None:
         self.body = Element("body")
-        self.style_sheets: list[str] = []
+        self.root = Element("html", children=[self.body])
+        self.style_sheets: list[tuple[str, str]] = []
         self._open = [self.body]
         self._places: dict[str, list[int]] = defaultdict(list)
         self._block_places = [0]
@@ -85,8 +91,8 @@ class Page:
                 if tag in RAW_TEXT and self._open[-1].tag == tag:
                     start, at = at, _END_OF_RAW_TEXT[tag].search(html, at).start()
                     self._add_text(decoded(html[start:at]) if tag in ("textarea", "title") else html[start:at])
-                    if tag == "style":
-                        self.style_sheets.append(html[start:at])
+                    if tag == "style" and not self._nearest(["template"]):
+                        self.style_sheets.append((self._open[-1].attributes.get("media", ""), html[start:at]))
         self._add_text(decoded(html[at:]))
 
     def _add_text(self, text: str) -> None:
@@ -94,6 +100,10 @@ class Page:
             self._parent(for_part=False).children.append(text)
 
     def _start_tag(self, tag: str, source: str) -> None:
+        if tag in ("body", "html"):
+            implied = self.body if tag == "body" else self.root
+            for name, value in _attributes(source).items():
+                implied.attributes.setdefault(name, value)
         if tag in _FRAME or (tag in TABLE_PARTS and not self._prepare_table_for(tag)):
             return
         if tag == "table" and self._open[-1].tag in _HOLDS_ONLY_PARTS:
@@ -104,8 +114,7 @@ class Page:
             self._close(["p"], _SCOPES)
         if tag in HEADINGS and self._open[-1].tag in HEADINGS:
             self._close(HEADINGS, _SCOPES)
-        first_wins = reversed(_ATTRIBUTE.findall(source))
-        self._push(Element(tag, {name.lower(): decoded("".join(value)) for name, *value in first_wins}))
+        self._push(Element(tag, _attributes(source)))
         if tag in VOID or (source.endswith("/") and self._nearest(["math", "svg"])):
             self._pop_to(len(self._open) - 1)
 
@@ -154,7 +163,7 @@ class Page:
     def _push(self, element: Element) -> None:
         siblings = self._parent(for_part=element.tag in TABLE_PARTS).children
         if element.tag == "table":
-            siblings.append(self._before_table.setdefault(element, Element("span")))
+            siblings.append(self._before_table.setdefault(element, Element(tag="")))
         siblings.append(element)
         if element.tag in BLOCKS:
             self._block_places.append(len(self._open))

@@ -48,6 +48,23 @@ HIDDEN = [
     "<ul><li hidden>no</ul><table><tr hidden><td>no<tr><td hidden>no</table>",
 ]
 
+STYLED = [
+    "<style media=print>p{display:none}</style><p>yes",
+    "<template><style>p{display:none}</style></template><p>yes",
+    "<style>.a{display:none} .b{display:block}</style><p class='b a'>yes",
+    "<style>#a{display:block} p.b{display:none} .b{display:block}</style><p id=a class=b>yes<p class=b>no",
+    "<style>p{display:none} .a{display:none ! important}</style><p style=display:block>yes"
+    "<p class=a style=display:block>no",
+    "<style>.a.b{display:none}</style><p class=a>yes<p class='b c a'>no",
+    "<style>.menu{display:none} BODY.home nav .menu{display:block}</style><body class=home>"
+    "<nav><div><p class=menu>yes</nav><p class=menu>no",
+    "<style>main>div b{display:none}</style><main><div><div><b>no</b></div></div><nav><div><b>yes</main>",
+    "<style>.wide{display:none} @media screen and (min-width: 48em){.wide{display:block} .narrow{display:none}}"
+    " @media (max-width:600px){p{display:none!important}}</style><p class=wide>yes<p class=narrow>no",
+    "<style><!-- i:is(a, p, b), [x='a, p, b'], a + p, .a{display:none} --></style><p>yes<p class=a>no",
+    "<style>span{display:none}</style><table>yes</table><p style='/* ad */ display:none'>no",
+]
+
 
 @pytest.mark.parametrize("html", LAYOUTS)
 def test_layout(html):
@@ -59,6 +76,16 @@ def test_hidden_content_is_left_out_and_hides_nothing_after_it(html):
     assert render(f"{html}yes") == "yes"
 
 
+@pytest.mark.parametrize("html", STYLED)
+def test_the_cascade_decides_what_shows(html):
+    assert render(html) == "yes"
+
+
+@given(st.lists(st.sampled_from([*"{}();,>*.#[]! ", "@media", "i", "/*", "display:none"]), max_size=30))
+def test_no_style_sheet_raises(pieces):
+    assert render(f"<style>{''.join(pieces)}</style><p>yes") in ("yes", "")
+
+
 def test_parts_of_a_hidden_element_can_show():
     assert render("<p style='visibility:hidden'>no <b style='visibility:visible'>yes</b> no") == "yes"
     assert render("<details><summary>yes</summary>no</details><details open>too</details>") == "yes\ntoo"
@@ -68,7 +95,7 @@ def test_parts_of_a_hidden_element_can_show():
 @pytest.mark.parametrize("unit", ["<div>w ", "<b><p>w </b>", "<ul><li>w ", "<table><td>w ", "<td>w ", "w </i>", "w < "])
 def test_endless_nesting_keeps_all_text_in_linear_time(unit):
     started = time.process_time()
-    assert render("<table>" + unit * 20_000).count("w") == 20_000
+    assert render("<style>i * > *{display:none}</style><table>" + unit * 20_000).count("w") == 20_000
     assert time.process_time() - started < 10
 
 
