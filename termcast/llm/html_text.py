@@ -122,12 +122,26 @@ class _Cell:
     lines: list[str]
 
 
+@dataclass
+class _Counter:
+    """The number of an ordered list's next item."""
+
+    number: int
+    step: int
+
+    @classmethod
+    def of(cls, ordered: Element) -> "_Counter":
+        if "reversed" in ordered.attributes:
+            return cls(_number(ordered, "start", len(_children_with(ordered, "li"))), -1)
+        return cls(_number(ordered, "start", 1), 1)
+
+
 class _Layout:
     """Lays out the elements of one page."""
 
     def __init__(self, styles: Styles) -> None:
         self._styles = styles
-        self._next_numbers: list[int | None] = []
+        self._open_lists: list[_Counter | None] = []
 
     def _add(self, flow: _Flow, element: Element, inherited: _Inherited) -> None:
         if (style := self._style(element)) is None:
@@ -142,7 +156,7 @@ class _Layout:
         elif display.startswith(("inline", "contents")) and tag != "table":
             self.add_children(flow, element, inherited)
         else:
-            spaced = tag in SPACED and not (tag in LISTS and self._next_numbers)
+            spaced = tag in SPACED and not (tag in LISTS and self._open_lists)
             flow.end_block(spaced)
             self._add_block(flow, element, inherited)
             flow.end_block(spaced)
@@ -158,9 +172,9 @@ class _Layout:
         if block.tag == "table":
             flow.place(_aligned(list(self._rows(flow, block, inherited))))
         elif block.tag in LISTS:
-            self._next_numbers.append(_number(block, "start", 1) if block.tag == "ol" else None)
+            self._open_lists.append(_Counter.of(block) if block.tag == "ol" else None)
             self.add_children(flow, block, inherited)
-            self._next_numbers.pop()
+            self._open_lists.pop()
         elif block.tag in ("blockquote", "dd", "li"):
             marker = self._marker(block) if block.tag == "li" else INDENT
             for number, line in enumerate(self._lines(block, inherited)):
@@ -180,10 +194,10 @@ class _Layout:
         return flow.finished()
 
     def _marker(self, item: Element) -> str:
-        if not self._next_numbers or self._next_numbers[-1] is None:
+        if not self._open_lists or (counter := self._open_lists[-1]) is None:
             return BULLET
-        number = _number(item, "value", self._next_numbers[-1])
-        self._next_numbers[-1] = number + 1
+        number = _number(item, "value", counter.number)
+        counter.number = number + counter.step
         return f"{number}. "
 
     def _parts(self, flow: _Flow, parent: Element, inherited: _Inherited, tags: Iterable[str]) -> Iterator[tuple]:

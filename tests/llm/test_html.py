@@ -17,6 +17,7 @@ LAYOUTS = {
     "<ul><li>a<li>b<ol start=9><li>c<li>d<br>e<li value=1>f</ol><li>g</ul>": (
         "* a\n* b\n  9. c\n  10. d\n      e\n  1. f\n* g"
     ),
+    "<ol reversed><li>a<li>b</ol><ol reversed start=10><li>c<li>d</ol>": "2. a\n1. b\n\n10. c\n9. d",
     "<dl><dt>term<dd>meaning<dt>next</dl>": "term\n  meaning\nnext",
     "<p>said<blockquote><p>one<p>two</blockquote>": "said\n\n  one\n\n  two",
     "x<pre>\n  if a:\n\n    <b>b</b></pre>y": "x\n\n  if a:\n\n    b\n\ny",
