@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,6 +33,19 @@ def for_each_batch(
         return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
+def without_nearby_repeats(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows in each Arrow batch, without state or a shuffle.
+
+    On a stream, `dropDuplicates` reduces nothing before its shuffle, so all copies of a row would meet in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema.toNullable())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that a batch uses several times, and free them before the next batch."""

@@ -9,7 +9,7 @@ from termcast.functions.numbers import finite
 from termcast.operators.incremental import next_term_history, renewed_histories, stored_panel
 from termcast.operators.panel import POSTING_ORDER, build_panel, faulty_postings, posting_fault, with_term
 from termcast.sources.keyed_table import KeyedTable
-from termcast.streaming.batches import append_batch, cached, for_each_batch
+from termcast.streaming.batches import append_batch, cached, for_each_batch, without_nearby_repeats
 
 
 def panel_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -70,7 +70,8 @@ def watch_posting_quality(records: DataFrame, folder: str, every: str | None = N
     week = F.trunc(F.to_date("posted_at"), "week").alias("week_start")
     checked = with_term(records).select("record_id", week, *(fault.alias(name) for name, fault in faults.items()))
     weekly = (
-        checked.dropDuplicates(["record_id"])
+        without_nearby_repeats(checked)
+        .dropDuplicates(["record_id"])
         .groupBy("week_start")
         .agg(F.count("*").alias("n_postings"), *(F.count_if(name).alias(name) for name in faults))
     )

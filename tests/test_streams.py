@@ -16,6 +16,7 @@ from termcast.sources.schemas import RECORDS, REQUESTS, UPLOADS
 from termcast.sources.tables import Inputs
 from termcast.streaming import requests, uploads
 from termcast.streaming.batches import STATE_PROVIDER, read_appended
+from termcast.streaming.postings import quality_table, watch_posting_quality
 from tests import samples
 from tests.compare import approx_rows, rows_of, sql_frame
 from tests.samples import day
@@ -145,3 +146,15 @@ def test_every_upload_gets_one_receipt(spark, tmp_path, worked_example, run_with
     assert read_appended(spark, f"{landing.output}/forecasts").count() == 2
     quarantine = read_appended(spark, f"{landing.output}/quarantine")
     assert rows_of(quarantine, "reason", "csv_text") == [("empty", None), ("unreadable", '"cut off')]
+
+
+def test_copies_of_one_posting_collapse_before_they_reach_the_state(spark, tmp_path):
+    first, second = samples.postings(("A", "HK1 2023-2024", 2.0, None, 10, 5), ("B", "HK1 2023-2024", 2.0, 2.0, 10, 12))
+    inbox = samples.write_tables(tmp_path / "inbox", {"academic_records": [*[first] * 5000, second]})
+    records = spark.readStream.schema(RECORDS.ddl).parquet(inbox)
+    query = watch_posting_quality(records, str(tmp_path / "out"))
+    query.awaitTermination()
+    (state,) = (step for step in query.recentProgress[0].stateOperators if step.operatorName == "dedupe")
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+    weeks = quality_table(spark, str(tmp_path / "out")).read()
+    assert rows_of(weeks, "n_postings", "n_missing_gpa", "n_over_completed") == [(2, 1, 1)]
