@@ -48,7 +48,7 @@ def test_pattern_spans_equal_those_of_python(spark, odd_corpus, tmp_path):
     expected = Counter()
     for doc_id, text, *_ in rows:
         spans = sorted(
-            (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
             for number, (kind, pattern, group, least) in enumerate(RULES)
             for match in re.finditer(pattern, text or "", re.ASCII)
             if len(match[group]) >= least
@@ -61,6 +61,12 @@ def test_pattern_spans_equal_those_of_python(spark, odd_corpus, tmp_path):
     assert all(sum(row[column] for row in found) > 10 for column in (1, 2, 3))
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    texts = ["😀 Token = 'abcdef'", "password=abcde", "secret:" + "f" * 24]
+    found = sorted(with_secrets(documents(spark, list(enumerate(texts)))).select("doc_id", "secrets").collect())
+    assert [row.secrets for row in found] == [[("assign", 2, 17)], [], [("assign", 0, 31), ("hex", 7, 31)]]
+
+
 def test_each_test_is_standard_normal_on_random_tokens(spark):
     rows = [(number, key(number, list(ENCODINGS.values())[number % 8], 200)) for number in range(800)]
     scores = np.array(documents(spark, rows).select(z_scores(F.col("text")).alias("z")).select("z.*").collect())
