@@ -10,16 +10,17 @@ from termcast.functions.terms import term_label
 from termcast.operators import profiling, quality
 from termcast.operators.history import student_spans
 from termcast.operators.panel import labelled
+from termcast.operators.skew import in_small_tasks
 from termcast.plans.dataset import Dataset, Source
 
 
 def profile_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Missing values, distinct values and numeric range of every column of the three raw deliveries."""
+    tables = Dataset(spark, source).deliveries
     profiles = [
-        profiling.profile_columns(table).select(F.lit(name).alias("table_name"), "*")
-        for name, table in Dataset(spark, source).deliveries.items()
+        profiling.profile_columns(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()
     ]
-    return reduce(DataFrame.unionByName, profiles)
+    return in_small_tasks(reduce(DataFrame.unionByName, profiles), list(tables.values()))
 
 
 def term_labels(spark: SparkSession, source: Source) -> DataFrame:

@@ -35,3 +35,12 @@ def test_many_answers_are_read_by_few_tasks(spark, tmp_path):
     answers = upload_desk.read_answers(spark, out.folder)
     assert rows_of(answers) == [(number, f"﻿Kỳ {number}\n") for number in range(1000)]
     assert answers.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_an_aggregation_gets_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SMALL_TASK_BYTES", 50_000)
+    scan, split_size = materialize(spark.range(200_000).select(F.xxhash64("id").alias("x"))), "files.maxPartitionBytes"
+    before = spark.conf.get(f"spark.sql.{split_size}")
+    counted = skew.in_small_tasks(scan.distinct().withColumn("task", F.spark_partition_id()), [scan])
+    sizes = [size for _, size in counted.groupBy("task").count().collect()]
+    assert sum(sizes) == 200_000 and max(sizes) < 10_000 and spark.conf.get(f"spark.sql.{split_size}") == before
