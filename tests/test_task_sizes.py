@@ -44,3 +44,9 @@ def test_an_aggregation_gets_more_tasks_rather_than_larger_ones(spark, monkeypat
     counted = skew.in_small_tasks(scan.distinct().withColumn("task", F.spark_partition_id()), [scan])
     sizes = [size for _, size in counted.groupBy("task").count().collect()]
     assert sum(sizes) == 200_000 and max(sizes) < 10_000 and spark.conf.get(f"spark.sql.{split_size}") == before
+
+
+def test_a_large_partition_becomes_several_csv_files(spark, tmp_path):
+    write_csv(spark.range(0, 250_001, numPartitions=1), str(tmp_path / "ids"))
+    parts = [file.read_text().split() for file in sorted(tmp_path.glob("ids/*.csv"))]
+    assert parts == [["ID", *map(str, range(250_000))], ["ID", "250000"]]
