@@ -52,7 +52,7 @@ def keep_histories_current(records: DataFrame, folder: str, every: str | None =
             # The panel comes last: until it is written, a repeated batch finds the same changes again.
             histories = next_term_history(rows, "change")
             history_table(spark, folder).upsert(histories.dropna(subset="change").drop("change"))
-            panel.upsert(rows.dropna(subset="change").drop("change"))
+            panel.upsert(rows.where("change != 'downstream'").drop("change"))
 
     return for_each_batch(records, merge, folder, every)
 

@@ -50,3 +50,11 @@ def test_a_large_partition_becomes_several_csv_files(spark, tmp_path):
     write_csv(spark.range(0, 250_001, numPartitions=1), str(tmp_path / "ids"))
     parts = [file.read_text().split() for file in sorted(tmp_path.glob("ids/*.csv"))]
     assert parts == [["ID", *map(str, range(250_000))], ["ID", "250000"]]
+
+
+def test_new_and_stored_rows_share_one_shuffle(spark, stored, capsys):
+    new = spark.range(1, 3).selectExpr("id AS key", "0L AS step", "'new' AS value")
+    both = stored.alongside(new, matching=new)
+    both.groupBy("key").count().explain()
+    assert len(re.findall("Exchange hashpartitioning.key.*REPARTITION", capsys.readouterr().out)) == 1
+    assert rows_of(both) == [(1, 0, "new", False), (1, 0, "second", True), (1, 1, "second", True), (2, 0, "new", False)]
