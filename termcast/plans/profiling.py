@@ -66,7 +66,8 @@ def quality_flags(spark: SparkSession, source: Source) -> DataFrame:
 def key_integrity(spark: SparkSession, source: Source) -> DataFrame:
     """Student ids that repeat in a raw delivery or have no admission entry."""
     data = Dataset(spark, source)
-    return quality.key_problems(data.records, data.admission, data.requests)
+    tables = [data.records, data.admission, data.requests]
+    return in_small_tasks(quality.key_problems(*tables), tables)
 
 
 def request_validation(spark: SparkSession, source: Source, max_load: int = quality.MAX_LOAD) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termcast.models import batches
 from termcast.operators import skew
-from termcast.plans import upload_desk
+from termcast.plans import profiling, upload_desk
 from termcast.sources import keyed_table
 from termcast.sources.csv_files import write_csv
 from termcast.sources.keyed_table import KeyedTable
@@ -58,3 +58,8 @@ def test_new_and_stored_rows_share_one_shuffle(spark, stored, capsys):
     both.groupBy("key").count().explain()
     assert len(re.findall("Exchange hashpartitioning.key.*REPARTITION", capsys.readouterr().out)) == 1
     assert rows_of(both) == [(1, 0, "new", False), (1, 0, "second", True), (1, 1, "second", True), (2, 0, "new", False)]
+
+
+def test_ids_are_counted_in_small_tasks(spark, worked_example, monkeypatch):
+    monkeypatch.setattr(skew, "materialize", lambda _: int(spark.conf.get("spark.sql.files.maxPartitionBytes")))
+    assert profiling.key_integrity(spark, worked_example) == skew.SMALL_TASK_BYTES
