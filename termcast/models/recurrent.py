@@ -12,13 +12,14 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termcast.domain import COHORT, SCORES, SEED
 from termcast.functions.credits import real_load, term_rate
 from termcast.functions.numbers import or_else
-from termcast.models.batches import collect_sum, with_computed
+from termcast.models.batches import cached_batches, with_computed
 from termcast.operators.encoding import CODE_PREFIXES, Scaler, with_category_figures
 from termcast.operators.group_means import GroupMeans
 from termcast.operators.sequences import SEQUENCE_COLUMNS, SEQUENCE_LENGTH
@@ -143,19 +144,24 @@ def fit_recurrent(
     """Learn from materialized rows with earlier sequences, admission values and non-null `tc_hoanthanh`."""
     encoding = InputEncoding.fit(train)
     rows, inputs = encoding.inputs(train)
-    examples, net = rows.select(*inputs, "tc_hoanthanh"), RecurrentNet.initial(hidden, seed)
-    for epoch in range(epochs):
-        net = _averaged_epoch(examples, encoding.scales(), net, step_size * (1 - epoch / epochs))
+    scales, net = encoding.scales(), RecurrentNet.initial(hidden, seed)
+
+    def prepare(columns: np.ndarray) -> np.ndarray:
+        return np.vstack([_scaled(columns[:-1], scales), columns[-1]], dtype=np.float32)
+
+    with cached_batches(rows.select(*inputs, "tc_hoanthanh"), prepare) as batches:
+        for epoch in range(epochs):
+            net = _averaged_epoch(batches, net, step_size * (1 - epoch / epochs))
     return encoding, net
 
 
-def _averaged_epoch(examples: DataFrame, scales: np.ndarray, net: RecurrentNet, step_size: float) -> RecurrentNet:
+def _averaged_epoch(batches: RDD, net: RecurrentNet, step_size: float) -> RecurrentNet:
     def weighted_copy(columns: np.ndarray) -> np.ndarray:
-        trained = net.trained_on(np.float32(_scaled(columns[:-1], scales)), np.float32(columns[-1]), step_size)
+        trained = net.trained_on(columns[:-1], columns[-1], step_size)
         return np.append(trained.weights, 1.0) * columns.shape[1]
 
-    total = collect_sum(examples, weighted_copy)
-    if not len(total):
+    total = batches.map(weighted_copy).sum()
+    if not np.ndim(total):
         raise ValueError("There are no rows to fit on")
     return replace(net, weights=total[:-1] / total[-1])
 

@@ -60,6 +60,13 @@ def test_new_and_stored_rows_share_one_shuffle(spark, stored, capsys):
     assert rows_of(both) == [(1, 0, "new", False), (1, 0, "second", True), (1, 1, "second", True), (2, 0, "new", False)]
 
 
+def test_repeated_passes_convert_each_row_once(spark):
+    converted = spark.sparkContext.accumulator(0)
+    with batches.cached_batches(spark.range(100), lambda columns: converted.add(columns.size) or columns) as kept:
+        assert [kept.map(lambda columns: columns.sum()).sum() for _ in range(3)] == [4950] * 3
+    assert converted.value == 100 and not kept.is_cached
+
+
 def test_ids_are_counted_in_small_tasks(spark, worked_example, monkeypatch):
     monkeypatch.setattr(skew, "materialize", lambda _: int(spark.conf.get("spark.sql.files.maxPartitionBytes")))
     assert profiling.key_integrity(spark, worked_example) == skew.SMALL_TASK_BYTES
