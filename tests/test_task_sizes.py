@@ -67,6 +67,12 @@ def test_repeated_passes_convert_each_row_once(spark):
     assert converted.value == 100 and not kept.is_cached
 
 
+def test_many_changes_are_overlaid_in_one_shuffle(stored, capsys):
+    stored.read().explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert dict(stored.read().groupBy("value").count().collect()) == {"first": 996, "second": 2}
+
+
 def test_ids_are_counted_in_small_tasks(spark, worked_example, monkeypatch):
     monkeypatch.setattr(skew, "materialize", lambda _: int(spark.conf.get("spark.sql.files.maxPartitionBytes")))
     assert profiling.key_integrity(spark, worked_example) == skew.SMALL_TASK_BYTES
