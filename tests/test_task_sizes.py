@@ -73,6 +73,13 @@ def test_many_changes_are_overlaid_in_one_shuffle(stored, capsys):
     assert dict(stored.read().groupBy("value").count().collect()) == {"first": 996, "second": 2}
 
 
+def test_many_wanted_keys_narrow_a_stored_table_at_its_scan(spark, stored, capsys):
+    theirs = stored.read(matching=spark.range(1, 4).selectExpr("id AS key"))
+    theirs.explain()
+    assert re.search("BroadcastHashJoin.*LeftSemi", capsys.readouterr().out)
+    assert rows_of(theirs) == [(1, 0, "second"), (1, 1, "second"), (3, 0, "first"), (3, 1, "first")]
+
+
 def test_ids_are_counted_in_small_tasks(spark, worked_example, monkeypatch):
     monkeypatch.setattr(skew, "materialize", lambda _: int(spark.conf.get("spark.sql.files.maxPartitionBytes")))
     assert profiling.key_integrity(spark, worked_example) == skew.SMALL_TASK_BYTES
