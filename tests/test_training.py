@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressionModel
 
 from termcast.functions.credits import within_load
-from termcast.models import boosting, tuning
+from termcast.models import boosting, large_fits, tuning
 from termcast.models.boosting import fit_boosted, fit_with_early_stopping, rmse_after_each_tree, with_vector
 from termcast.models.scoring import with_raw_rate
 from termcast.models.settings import BASELINE, COMPARISON, DIRECT, TUNED, BoostSettings, read_settings
@@ -16,7 +16,9 @@ from termcast.operators.encoding import Vocabularies
 from termcast.operators.warning_features import WARNING_FEATURES, WarningFeatures
 from termcast.plans import risk, training, uploads
 from termcast.plans.dataset import Dataset
+from termcast.plans.training_run import TrainingRun
 from termcast.sources.csv_files import write_csv
+from termcast.sources.output import Output
 from termcast.sources.scratch import small_table
 from termcast.sources.tables import Inputs
 from tests.compare import read_export, rmse, sql_frame
@@ -227,3 +229,10 @@ def test_a_fresh_models_answers_follow_the_students_grades(spark, medium_data):
     terms = sql_frame("resolve_term", medium_data).rename(columns={"resolved_term": "hoc_ky"})
     known = found.merge(terms).merge(sql_frame("gpa_history", medium_data)).query("hist_avg_gpa > 0")
     assert len(known) >= 1000 and known.raw_rate.corr(known.hist_avg_gpa) >= 0.3
+
+
+def test_the_training_matrix_is_stored_in_small_files(spark, worked_example, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_fits, "ROWS_PER_FILE", 2)
+    run = TrainingRun(Dataset(spark, worked_example), Output(spark, str(tmp_path), "test"))
+    sizes = [spark.read.parquet(file).count() for file in run.matrix.inputFiles()]
+    assert sum(sizes) == 7 and max(sizes) == 2
