@@ -236,3 +236,9 @@ def test_the_training_matrix_is_stored_in_small_files(spark, worked_example, tmp
     run = TrainingRun(Dataset(spark, worked_example), Output(spark, str(tmp_path), "test"))
     sizes = [spark.read.parquet(file).count() for file in run.matrix.inputFiles()]
     assert sum(sizes) == 7 and max(sizes) == 2
+
+
+def test_holdout_forecasts_build_vectors_only_for_their_own_term(spark, worked_example, tmp_path, capsys):
+    training.holdout_evaluate(spark, worked_example, str(tmp_path), max_trees=1).explain()
+    later_steps, scan = capsys.readouterr().out.split("Filter ")
+    assert "UDF" in later_steps and "UDF" not in scan and "features" not in scan
