@@ -41,7 +41,7 @@ def feature_table(spark: SparkSession, source: Source, output: str | None = None
     Later jobs use the stored table when it is named as their `Inputs.feature_store`.
     """
     table = stored_panel(spark, Output(spark, output, "feature_table").path("feature_table"))
-    store_features(table, Dataset(spark, source).features)
+    store_features(table, Dataset(spark, source).whole_features)
     return labelled(table.read(), "cpa", "gpa", "tc_hoanthanh", "tohop_xt", *FEATURES, "pass_rate")
 
 

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from termcast.models import batches
-from termcast.operators import skew
-from termcast.plans import profiling, upload_desk
+from termcast.operators import panel, skew
+from termcast.plans import features, profiling, upload_desk
+from termcast.plans.dataset import Dataset
 from termcast.sources import keyed_table
 from termcast.sources.csv_files import write_csv
 from termcast.sources.keyed_table import KeyedTable
@@ -83,3 +84,26 @@ def test_many_wanted_keys_narrow_a_stored_table_at_its_scan(spark, stored, capsy
 def test_ids_are_counted_in_small_tasks(spark, worked_example, monkeypatch):
     monkeypatch.setattr(skew, "materialize", lambda _: int(spark.conf.get("spark.sql.files.maxPartitionBytes")))
     assert profiling.key_integrity(spark, worked_example) == skew.SMALL_TASK_BYTES
+
+
+def test_postings_are_shuffled_once_on_their_way_into_the_feature_table(
+    spark, odd_data, tmp_path, monkeypatch, capsys, like_large_data
+):
+    monkeypatch.setattr(panel, "FEW_POSTINGS", -1)
+    store = features.store_features
+    monkeypatch.setattr(features, "store_features", lambda table, rows: rows.explain() or store(table, rows))
+    features.feature_table(spark, odd_data, str(tmp_path))
+    # The other shuffle is that of the admission entries.
+    assert capsys.readouterr().out.count("Exchange") == 2
+    stored = KeyedTable(spark, str(tmp_path / "feature_table"), ["ma_so_sv", "term"])
+    assert rows_of(stored.read()) == rows_of(Dataset(spark, odd_data).features)
+
+
+def test_postings_of_a_frequent_id_are_reduced_before_they_meet(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(panel, "FEW_POSTINGS", -1)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 400)
+    records = Dataset(spark, odd_data).records.withColumn("ma_so_sv", F.expr("IF(record_id % 2 = 0, 'x', ma_so_sv)"))
+    expected, reduced = panel.build_panel(records), []
+    monkeypatch.setattr(panel, "latest_per_key", lambda *args: reduced.append(args[0]) or skew.latest_per_key(*args))
+    assert rows_of(panel.panel_by_student(records)) == rows_of(expected)
+    assert reduced[-1].where("ma_so_sv = 'x'").count() == expected.where("ma_so_sv = 'x'").count() < 400
